@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DoubleType, FloatType, NumericType, StringType
 
-from riskframe.functions.sql_text import quoted, text_literal
+from riskframe.functions.sql_text import array_literal, array_of, quoted, text_literal
 
 MISSING_LEVEL = "NULL"
 
@@ -41,6 +41,23 @@ def as_double(column: str) -> str:
     return f"CAST({quoted(column)} AS DOUBLE)"
 
 
+def number_array(columns: Iterable[str]) -> str:
+    """Numeric columns as one ``array<double>``; a null stays a null element."""
+    return array_of(map(quoted, columns), "double")
+
+
+def code_array(levels: Mapping[str, Iterable[str]]) -> str:
+    """For each text column, its value's place among its levels, or their number if it has none.
+
+    One lambda serves all columns. An expression per column would be generated into a single
+    method that is too large for the JVM to compile, and run several times slower.
+    """
+    values = array_of(map(level_of, levels), "string")
+    known = array_literal(map(list, levels.values()), "array<string>")
+    code = "CAST(pmod(array_position(_known, _level) - 1, size(_known) + 1) AS INT)"
+    return f"zip_with({values}, {known}, (_level, _known) -> {code})"
+
+
 def seeded_hash(column: str, seed: int) -> str:
     """A random 64-bit number that depends only on the value and the seed, not on the layout."""
     return f"xxhash64({seed}L, {quoted(column)})"
@@ -57,6 +74,12 @@ def with_expressions(df: DataFrame, expressions: Mapping[str, str]) -> DataFrame
     return project(df, (), {**{name: quoted(name) for name in df.columns}, **expressions})
 
 
+def with_elements(df: DataFrame, array: str, columns: Iterable[str]) -> DataFrame:
+    """Replace each of the columns by the matching element of a SQL array, computed once."""
+    elements = {name: f"get(_elements, {slot})" for slot, name in enumerate(columns)}
+    return with_expressions(df.selectExpr("*", f"{array} AS _elements"), elements).drop("_elements")
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Read NaN as missing. Left alone, it would poison sums and count as a value."""
     floating = columns_of_type(df, (DoubleType, FloatType))

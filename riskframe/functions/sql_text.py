@@ -36,8 +36,3 @@ def array_of(expressions: Iterable[str], element_type: str) -> str:
     """An array of the given expressions, typed even when there are none."""
     elements = ", ".join(f"CAST({expression} AS {element_type})" for expression in expressions)
     return f"CAST(array({elements}) AS array<{element_type}>)"
-
-
-def concat_arrays(arrays: Iterable[str], element_type: str) -> str:
-    """The given array expressions end to end, typed even when there are none."""
-    return f"concat({', '.join([array_of((), element_type), *arrays])})"

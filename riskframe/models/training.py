@@ -4,19 +4,29 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import Protocol
 
 from pyspark.ml import Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.sql_text import quoted
 from riskframe.operators.preparation import FEATURES
+from riskframe.sources.scratch import checkpointed
 
 SCORE = "score"
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 500_000
 
 
+class Scorer(Protocol):
+    """A fitted model that brings its own preparation."""
+
+    def score(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The ``keep`` columns and the probability of class 1, as ``score``."""
+
+
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Partitions for iterative training.
 
@@ -27,18 +37,23 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
 
 
-def laid_out(df: DataFrame, key: str, n_rows: int) -> DataFrame:
-    """Rows placed by key alone. MLlib samples by position, so this makes its fits repeatable."""
-    return df.repartition(task_count(df.sparkSession, n_rows), key).sortWithinPartitions(key)
+def training_matrix(matrix: DataFrame, key: str, n_rows: int) -> DataFrame:
+    """A checkpoint of the rows, with vectors, placed by key alone.
+
+    MLlib samples rows by their position, so a fixed layout is what makes its fits repeatable.
+    """
+    placed = matrix.repartition(task_count(matrix.sparkSession, n_rows), key)
+    return checkpointed(with_vector(placed.sortWithinPartitions(key)))
 
 
-def with_vector(df: DataFrame, metadata: dict | None = None) -> DataFrame:
-    """Turn the feature array into the vector that MLlib takes."""
-    vector = array_to_vector(FEATURES).alias(FEATURES, metadata=metadata or {})
-    return df.select(*(quoted(name) for name in df.columns if name != FEATURES), vector)
+def with_vector(matrix: DataFrame) -> DataFrame:
+    """Turn the feature array into the vector that MLlib takes, unless it is one already."""
+    if isinstance(matrix.schema[FEATURES].dataType, VectorUDT):
+        return matrix
+    return matrix.withColumn(FEATURES, array_to_vector(FEATURES))
 
 
 def with_score(model: Transformer, matrix: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """The ``keep`` columns of a table with a feature array, and the probability of class 1."""
+    """The ``keep`` columns of a table with features, and the probability of class 1."""
     probability = vector_to_array("probability")[1].alias(SCORE)
     return model.transform(with_vector(matrix)).select(*map(quoted, keep), probability)

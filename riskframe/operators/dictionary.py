@@ -8,8 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import level_of, project, with_expressions
-from riskframe.functions.sql_text import array_literal, quoted
+from riskframe.functions.columns import code_array, level_of, project, with_elements
+from riskframe.functions.sql_text import quoted
 from riskframe.operators import ordering
 from riskframe.operators.joins import lookup_join
 from riskframe.operators.reshape import melt_levels
@@ -28,6 +28,8 @@ def count_few_levels(
     ``levels`` holds rows ``(column_name, category)``. Spark applies the rank limit in every task
     before the window's shuffle, so a free-text column never gathers in one place.
     """
+    if not columns:
+        return {}
     rank = F.row_number().over(Window.partitionBy("column_name").orderBy("category"))
     counted = levels.groupBy("column_name", "category").count().withColumn("rank", rank)
     found: dict[str, dict[str, int]] = {name: {} for name in columns}
@@ -45,12 +47,6 @@ def number_levels(levels: DataFrame) -> DataFrame:
     return numbered.selectExpr("column_name", "category", "CAST(position - 1 AS INT) AS code")
 
 
-def code_among(column: str, levels: Sequence[str]) -> str:
-    """SQL for a value's position in a short list of levels, or their number if it is not there."""
-    position = f"array_position({array_literal(levels, 'string')}, {level_of(column)})"
-    return f"CAST(pmod({position} - 1, {len(levels) + 1}) AS INT)"
-
-
 @dataclass(frozen=True)
 class Dictionary:
     """Codes 0 to k-1 for the k levels of each text column, in code point order.
@@ -111,8 +107,7 @@ class Dictionary:
 
     def encode(self, df: DataFrame) -> DataFrame:
         """Replace each of the dictionary's columns by its codes, in place."""
-        codes = {name: code_among(name, levels) for name, levels in self.inline.items()}
-        encoded = with_expressions(df, codes)
+        encoded = with_elements(df, code_array(self.inline), self.inline)
         for name in self.columns:
             if name not in self.inline:
                 encoded = self._join_codes(encoded, name)

@@ -2,83 +2,120 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from riskframe.functions.columns import with_expressions
 from riskframe.functions.sql_text import quoted
 from riskframe.operators.dictionary import Dictionary
-from riskframe.operators.joins import suffix_clashes
-from riskframe.operators.rollups import Modes, Rollup
+from riskframe.operators.joins import key_filter, suffix_clashes
+from riskframe.operators.rollups import Measure, Modes, Rollup, roll_up
+
+Tables = Mapping[str, DataFrame]
 
 
 @dataclass(frozen=True)
-class FeatureGroup:
-    """One step of a recipe: a rollup of a history table, and the suffix for names that clash.
+class History:
+    """What one history table adds to each entity, and the suffixes for names that are taken.
 
-    With ``coded``, modes are given as their dictionary codes, written as text. That keeps "mostly
+    The modes of ``coded_modes`` are given as dictionary codes, written as text. That keeps "mostly
     missing" apart from "no history" when a later step reads null as the level ``NULL``.
     """
 
-    name: str
     table: str
-    rollup: Rollup | Modes
+    measures: Sequence[Measure]
     suffix: str = ""
-    coded: bool = False
+    coded_modes: Sequence[str] = ()
+    mode_suffix: str = ""
+
+    @property
+    def levels_table(self) -> str:
+        """The name of the summary that counts levels."""
+        return f"{self.table}_levels"
 
-    def compute(self, history: DataFrame) -> DataFrame:
-        """The group's features for every key of ``history``."""
-        features = self.rollup.apply(history)
-        if not self.coded:
-            return features
-        return as_coded_text(features, Dictionary.fit(history, self.rollup.names))
+    def column_names(self, taken: Sequence[str]) -> list[str]:
+        """The columns that it adds to a table that already has the ``taken`` ones."""
+        measures = suffix_clashes(taken, [measure.name for measure in self.measures], self.suffix)
+        return measures + suffix_clashes([*taken, *measures], self.coded_modes, self.mode_suffix)
 
 
 @dataclass(frozen=True)
 class Recipe:
-    """Feature groups that share an entity key. Their order decides which names get a suffix."""
+    """Histories that share an entity key. Their order decides which names get a suffix.
 
-    key: str
-    groups: Sequence[FeatureGroup]
+    Each history is reduced in one aggregation before it is joined, and all joins share the key.
+    So the wide side is shuffled once, and no join ever sees a hot key.
+    """
 
-    def column_names(self, taken: Iterable[str]) -> dict[str, list[str]]:
-        """The columns that each group adds to a table that already has the ``taken`` ones."""
-        used = list(taken)
-        added = {}
-        for group in self.groups:
-            added[group.name] = list(suffix_clashes(used, group.rollup.names, group.suffix).values())
-            used += added[group.name]
-        return added
+    key: str
+    histories: Sequence[History]
 
     def widths(self, taken: Sequence[str]) -> dict[str, int]:
-        """The number of columns once all groups of each history table are attached."""
-        added = accumulate(len(group.rollup.names) for group in self.groups)
-        return {group.table: len(taken) + n for group, n in zip(self.groups, added, strict=True)}
+        """The number of columns once each history is attached."""
+        columns, widths = list(taken), {}
+        for history in self.histories:
+            columns += history.column_names(columns)
+            widths[history.table] = len(columns)
+        return widths
+
+    def build(self, entities: DataFrame, tables: Tables, reserved: Sequence[str] = ()) -> DataFrame:
+        """Append all features to ``entities``, keeping their rows. ``reserved`` names count as taken."""
+        for history in self.histories:
+            rows, modes = tables[history.table], history.coded_modes
+            dictionary = Dictionary.fit(rows, modes)
+            features = roll_up(rows, self.key, history.measures, modes, dictionary=dictionary)
+            entities = self._attach(entities, history, _coded(features, dictionary), reserved)
+        return entities
 
-    def build(
-        self, entities: DataFrame, histories: Mapping[str, DataFrame], reserved: Sequence[str] = ()
-    ) -> DataFrame:
-        """Append every group to ``entities``, keeping exactly their rows.
+    def summarize(self, tables: Tables) -> dict[str, DataFrame]:
+        """The partial aggregates of those histories that are given, by name, to be stored."""
+        summaries = {}
+        for history in self.histories:
+            if history.table in tables:
+                rollups = self._rollups(history).items()
+                summaries |= {name: rollup.summarize(tables[history.table]) for name, rollup in rollups}
+        return summaries
+
+    def build_from_summaries(self, entities: DataFrame, summaries: Tables) -> DataFrame:
+        """Like :meth:`build`, from the stacked summaries of any number of portions of history."""
+        wanted = key_filter(entities, self.key)
+        for history in self.histories:
+            finished = {
+                name: rollup.finish(rollup.merge(wanted(summaries[name])))
+                for name, rollup in self._rollups(history).items()
+            }
+            features = finished[history.table]
+            if history.coded_modes:
+                levels = history.levels_table
+                dictionary = Dictionary.from_levels(summaries[levels], history.coded_modes)
+                features = features.join(_coded(finished[levels], dictionary), self.key)
+            entities = self._attach(entities, history, features)
+        return entities
 
-        Histories are reduced before they are joined and all joins share the key, so the wide side
-        is shuffled once and no join sees a hot key. ``reserved`` names count as taken.
-        """
-        features = {group.name: group.compute(histories[group.table]) for group in self.groups}
-        return self.attach(entities, features, reserved)
+    def brings_new_levels(self, old: Tables, new: Tables) -> bool:
+        """Whether new summaries hold a level that the old ones lack, which renumbers all codes."""
+        level = ["column_name", "category"]
+        names = (history.levels_table for history in self.histories if history.levels_table in new)
+        return any(not new[n].select(level).subtract(old[n].select(level)).isEmpty() for n in names)
 
-    def attach(
-        self, entities: DataFrame, features: Mapping[str, DataFrame], reserved: Sequence[str] = ()
+    def _rollups(self, history: History) -> dict[str, Rollup | Modes]:
+        rollups = {history.table: Rollup([self.key], history.measures)}
+        if history.coded_modes:
+            return {**rollups, history.levels_table: Modes([self.key], history.coded_modes)}
+        return rollups
+
+    def _attach(
+        self, entities: DataFrame, history: History, features: DataFrame, reserved: Sequence[str] = ()
     ) -> DataFrame:
-        """Append groups that are already computed, given by group name."""
-        for group, names in self.column_names([*entities.columns, *reserved]).items():
-            entities = entities.join(features[group].toDF(self.key, *names), self.key, "left")
-        return entities
+        names = history.column_names([*entities.columns, *reserved])
+        return entities.join(features.toDF(self.key, *names), self.key, "left")
 
 
-def as_coded_text(df: DataFrame, dictionary: Dictionary) -> DataFrame:
+def _coded(df: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Replace levels by their codes, kept as text so that they stay categorical."""
+    if not dictionary.columns:
+        return df
     casts = {name: f"CAST({quoted(name)} AS STRING)" for name in dictionary.columns}
     return with_expressions(dictionary.encode(df), casts)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +15,11 @@ HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 10_000
 
 
-def suffix_clashes(taken: Iterable[str], added: Iterable[str], suffix: str) -> dict[str, str]:
-    """The name under which each added column joins a table: suffixed only if it is taken."""
+def suffix_clashes(taken: Iterable[str], added: Iterable[str], suffix: str) -> list[str]:
+    """The names under which columns join a table: suffixed only if taken, in whatever case."""
     used = {name.lower() for name in taken}
-    names = {name: name + suffix if name.lower() in used else name for name in added}
-    for name in names.values():
+    names = [name + suffix if name.lower() in used else name for name in added]
+    for name in names:
         if name.lower() in used:
             raise ValueError(f"column {name!r} would appear twice; choose another suffix")
         used.add(name.lower())
@@ -28,8 +28,8 @@ def suffix_clashes(taken: Iterable[str], added: Iterable[str], suffix: str) -> d
 
 def enrich(base: DataFrame, rollup: DataFrame, key: str, suffix: str = "") -> DataFrame:
     """Attach a per-key rollup to entities. Those without history get nulls, even for counts."""
-    names = suffix_clashes(base.columns, [name for name in rollup.columns if name != key], suffix)
-    return base.join(rollup.toDF(*(names.get(name, name) for name in rollup.columns)), key, "left")
+    taken = [name for name in base.columns if name != key]
+    return base.join(rollup.toDF(*suffix_clashes(taken, rollup.columns, suffix)), key, "left")
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -38,9 +38,16 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.selectExpr(size).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def broadcast_if_small(df: DataFrame) -> DataFrame:
-    """``df`` with a broadcast hint if its measured size allows one."""
-    return F.broadcast(df) if fits_broadcast(df) else df
+def key_filter(entities: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+    """A step that spares a later join with ``entities`` the rows that cannot match.
+
+    Few keys are broadcast, and filter a table before it is shuffled. With many, filtering would
+    take a shuffle of its own, so the step does nothing and the join drops those rows itself.
+    """
+    keys = entities.select(key)
+    if fits_broadcast(keys):
+        return lambda table: table.join(F.broadcast(keys), key, "left_semi")
+    return lambda table: table
 
 
 def lookup_join(facts: DataFrame, lookup: DataFrame, on: str) -> DataFrame:

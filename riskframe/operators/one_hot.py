@@ -8,9 +8,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from riskframe.functions.columns import with_expressions
-from riskframe.functions.sql_text import array_literal, concat_arrays, quoted
-from riskframe.operators.dictionary import code_among, count_few_levels
+from riskframe.functions.columns import code_array
+from riskframe.functions.sql_text import array_literal
+from riskframe.operators.dictionary import count_few_levels
 from riskframe.operators.profiling import MAX_LEVELS
 from riskframe.operators.reshape import melt_levels
 
@@ -19,8 +19,8 @@ from riskframe.operators.reshape import melt_levels
 class OneHot:
     """The rows per level, in code point order, of each column that gets indicators.
 
-    Indicators are built as one array, with an expression per column instead of per level, which
-    keeps plans small. A level that was not seen when fitting sets none of its column's indicators.
+    Indicators are built as one array, so the plan does not grow with their number. A level that
+    was not seen when fitting sets none of its column's indicators.
     """
 
     counts: dict[str, dict[str, int]]
@@ -37,23 +37,27 @@ class OneHot:
         """The indicators as ``<column>_<code>``, in array order."""
         return [f"{c}_{code}" for c, levels in self.counts.items() for code in range(len(levels))]
 
-    def with_indicators(self, df: DataFrame, output: str) -> DataFrame:
-        """Replace the kept columns by one array of their 0/1 indicators."""
-        values = {c: [(0, 1)] * len(levels) for c, levels in self.counts.items()}
-        return self._expand(df, values, "int", output)
+    def indicators(self) -> str:
+        """SQL for all 0/1 indicators of a row, as one array."""
+        return self._expand([[(0, 1)] * len(levels) for levels in self.counts.values()], "int")
 
-    def with_scaled_indicators(self, df: DataFrame, output: str) -> DataFrame:
+    def scaled_indicators(self) -> str:
         """The same, standardized. An indicator's moments follow from its level's row count."""
-        values = {c: _standardized(list(levels.values())) for c, levels in self.counts.items()}
-        return self._expand(df, values, "double", output)
-
-    def _expand(
-        self, df: DataFrame, values: dict[str, list[tuple]], element_type: str, output: str
-    ) -> DataFrame:
-        codes = {name: code_among(name, list(levels)) for name, levels in self.counts.items()}
-        pieces = (_switched(quoted(name), pairs, element_type) for name, pairs in values.items())
-        indicators = f"{concat_arrays(pieces, element_type)} AS {quoted(output)}"
-        return with_expressions(df, codes).selectExpr("*", indicators).drop(*codes)
+        values = [_standardized(list(levels.values())) for levels in self.counts.values()]
+        return self._expand(values, "double")
+
+    def _expand(self, values: list[list[tuple]], element_type: str) -> str:
+        """Each column's "off" values, with the "on" value in the slot of the row's level."""
+        table = array_literal(
+            ({"low": [off for off, _ in pairs], "high": [on for _, on in pairs]} for pairs in values),
+            f"struct<low: array<{element_type}>, high: array<{element_type}>>",
+        )
+        switched = """concat(
+            slice(_values.low, 1, _code),
+            slice(_values.high, _code + 1, 1),
+            slice(_values.low, _code + 2, size(_values.low))
+        )"""
+        return f"flatten(zip_with({code_array(self.counts)}, {table}, (_code, _values) -> {switched}))"
 
 
 def _standardized(counts: list[int]) -> list[tuple[float, float]]:
@@ -65,11 +69,3 @@ def _standardized(counts: list[int]) -> list[tuple[float, float]]:
         deviation = math.sqrt(share * rest) or 1.0
         pairs.append((-share / deviation, rest / deviation))
     return pairs
-
-
-def _switched(code: str, pairs: list[tuple], element_type: str) -> str:
-    """SQL for an array of the "off" values, with the "on" value in the slot ``code``."""
-    off = array_literal((pair[0] for pair in pairs), element_type)
-    on = array_literal((pair[1] for pair in pairs), element_type)
-    before, after = f"slice({off}, 1, {code})", f"slice({off}, {code} + 2, {len(pairs)})"
-    return f"concat({before}, slice({on}, {code} + 1, 1), {after})"

@@ -9,11 +9,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.columns import numeric_columns, project, text_columns
-from riskframe.functions.sql_text import array_of
 from riskframe.operators.one_hot import OneHot
 from riskframe.operators.profiling import MAX_LEVELS, MAX_NULL_RATIO, WARN_LEVELS
 from riskframe.operators.reshape import melt_array
-from riskframe.operators.scaling import Scale, fit_scales
+from riskframe.operators.scaling import Scale, fit_scales, scaled_array
 from riskframe.session import run_together
 from riskframe.sources import files
 
@@ -72,9 +71,8 @@ class Preparation:
 
     def transform(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns, and all features as one ``array<double>``."""
-        numbers = array_of((s.applied_to(name) for name, s in self.scales.items()), "double")
-        expanded = self.one_hot.with_scaled_indicators(df, "_indicators")
-        return project(expanded, keep, {FEATURES: f"concat({numbers}, _indicators)"})
+        features = f"concat({scaled_array(self.scales)}, {self.one_hot.scaled_indicators()})"
+        return project(df, keep, {FEATURES: features})
 
     def as_rows(self, matrix: DataFrame, key: Sequence[str]) -> DataFrame:
         """A transformed table as one row ``(*key, feature, scaled)`` per cell."""

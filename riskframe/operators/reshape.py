@@ -8,8 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import as_double, level_of, project
-from riskframe.functions.sql_text import array_literal, quoted, text_literal
+from riskframe.functions.columns import level_of, number_array, project
+from riskframe.functions.sql_text import array_literal, array_of, quoted, text_literal
 
 ORIGIN = "is_train"
 
@@ -47,37 +47,26 @@ def split_by_origin(stacked: DataFrame, label: str) -> tuple[DataFrame, DataFram
 
 def melt_levels(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row ``(*keep, column_name, category)`` per row and text column."""
-    return _melt(df, keep, {name: level_of(name) for name in columns}, "category", "string")
+    levels = array_of(map(level_of, columns), "string")
+    return melt_array(df, keep, levels, columns, ("column_name", "category"))
 
 
 def melt_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row ``(*keep, column_name, value)`` per row and numeric column, nulls included."""
-    return _melt(df, keep, {name: as_double(name) for name in columns}, "value", "double")
+    return melt_array(df, keep, number_array(columns), columns, ("column_name", "value"))
 
 
 def melt_array(
     df: DataFrame, keep: Sequence[str], array: str, names: Sequence[str], output: tuple[str, str]
 ) -> DataFrame:
-    """One row ``(*keep, *output)`` per element of an array whose slots are called ``names``."""
+    """One row ``(*keep, *output)`` per element of a SQL array whose slots are called ``names``."""
     name_column, value_column = output
     # An inner explode would make Catalyst add a size filter that builds each array a second time.
-    exploded = f"posexplode_outer({quoted(array)}) AS (_slot, _value)"
-    elements = df.selectExpr(*map(quoted, keep), exploded).where("_slot IS NOT NULL")
-    slot_name = f"{array_literal(names, 'string')}[_slot]"
-    return project(elements, keep, {name_column: slot_name, value_column: "_value"})
+    elements = df.selectExpr(*map(quoted, keep), f"posexplode_outer({array}) AS (_slot, _value)")
+    columns = {name_column: f"{array_literal(names, 'string')}[_slot]", value_column: "_value"}
+    return project(elements.where("_slot IS NOT NULL"), keep, columns)
 
 
 def aggregate_rows(df: DataFrame, structs: Iterable[str]) -> DataFrame:
     """One row per struct of aggregates, all from the same single pass over ``df``."""
-    return df.selectExpr(f"array({', '.join(structs)}) AS _rows").selectExpr("inline(_rows)")
-
-
-def _melt(
-    df: DataFrame, keep: Sequence[str], values: Mapping[str, str], output: str, data_type: str
-) -> DataFrame:
-    if not values:
-        nothing = {"column_name": "''", output: f"CAST(NULL AS {data_type})"}
-        return project(df, keep, nothing).where("false")
-    pairs = ", ".join(f"{text_literal(name)}, {value}" for name, value in values.items())
-    rows = f"stack({len(values)}, {pairs}) AS (column_name, {output})"
-    return df.selectExpr(*map(quoted, keep), rows)
+    return df.selectExpr(f"array({', '.join(structs)}) AS _rows").selectExpr("inline_outer(_rows)")

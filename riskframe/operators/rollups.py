@@ -16,10 +16,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import as_double, project
-from riskframe.functions.sql_text import array_literal, quoted, text_literal
+from riskframe.functions.columns import as_double, level_of, project
+from riskframe.functions.sql_text import array_literal, array_of, quoted, text_literal
+from riskframe.operators.dictionary import Dictionary, count_few_levels
 from riskframe.operators.reshape import melt_levels
 
+MAX_COUNTED_LEVELS = 32
+
 
 @dataclass(frozen=True)
 class Part:
@@ -47,6 +50,11 @@ def row_count(name: str) -> Measure:
     return Measure(name, (Part("count", "1"),))
 
 
+def distinct_count(column: str, name: str) -> Measure:
+    """The number of different values. Its summaries merge only if they share no value."""
+    return Measure(name, (Part("count", f"DISTINCT {quoted(column)}"),))
+
+
 def total(column: str, name: str) -> Measure:
     """The sum of a column; 0 if all of its values are null."""
     return Measure(name, (Part("sum", as_double(column)),), "coalesce({0}, 0D)")
@@ -90,6 +98,19 @@ def latest(column: str, time: str, ties: Sequence[str], name: str | None = None)
     return Measure(name or column, (newest,), "{0}.value")
 
 
+def mode_among(column: str, levels: Sequence[str], weight: str | None = None) -> Measure:
+    """The most frequent of a few known ``levels``, with one counter each. The first wins ties."""
+    function, amount = ("sum", quoted(weight)) if weight else ("count", "1")
+    counters = tuple(
+        Part(function, f"IF({level_of(column)} = {text_literal(level)}, {amount}, NULL)")
+        for level in levels
+    )
+    counts = array_of((f"{{{slot}}}" for slot in range(len(levels))), "bigint")
+    names = array_literal(levels, "string").replace("{", "{{").replace("}", "}}")
+    winner = f"CAST(array_position({counts}, array_max({counts})) AS INT)"
+    return Measure(column, counters, f"get({names}, {winner} - 1)")
+
+
 @dataclass(frozen=True)
 class Rollup:
     """Any number of measures per key, in a single aggregation."""
@@ -168,6 +189,33 @@ def leading_level(column: str) -> Part:
     return Part("min", f"IF(column_name = {text_literal(column)}, {candidate}, NULL)")
 
 
+def roll_up(
+    history: DataFrame,
+    key: str,
+    measures: Sequence[Measure],
+    modes: Sequence[str] = (),
+    weight: str | None = None,
+    dictionary: Dictionary | None = None,
+) -> DataFrame:
+    """The measures per key, followed by the most frequent level of each column in ``modes``.
+
+    A first look at the levels, or a ``dictionary`` that has had it, picks the way. A column with
+    few levels is counted within the measures' own aggregation. Any other goes through
+    :class:`Modes`, which has no limit but costs two more shuffles. The results are the same.
+    """
+    if dictionary is not None:
+        known = dictionary.inline
+    else:
+        known = count_few_levels(melt_levels(history, modes), modes, MAX_COUNTED_LEVELS)
+    few = {name: list(levels) for name, levels in known.items() if len(levels) <= MAX_COUNTED_LEVELS}
+    counted = [mode_among(name, few[name], weight) for name in modes if name in few]
+    features = Rollup([key], [*measures, *counted]).apply(history)
+    many = [name for name in modes if name not in few]
+    if many:
+        features = features.join(Modes([key], many, weight).apply(history), key)
+    return project(features, [key, *(measure.name for measure in measures), *modes], {})
+
+
 def latest_rows(history: DataFrame, key: str, time: str, ties: Sequence[str]) -> DataFrame:
     """Each key's whole row with the greatest integer ``time``; the lowest ``ties`` win."""
     row = f"struct({', '.join(quoted(name) for name in history.columns if name != key)})"

@@ -7,7 +7,9 @@ depend on row order or partitioning, and a recomputed partition comes out the sa
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -16,15 +18,21 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import seeded_hash
 from riskframe.functions.sql_text import quoted
 from riskframe.operators import ordering
+from riskframe.sources.scratch import cached, checkpointed
 
 SPLIT = "split"
+TRAINING_ROWS = f"{SPLIT} = 'train'"
+HELD_OUT_ROWS = f"{SPLIT} = 'valid'"
 FOLD = "fold"
+
 HOLDOUT_FRACTION = 0.2
 HOLDOUT_SEED = 666
 N_FOLDS = 5
 FOLD_SEED = 42
 MAX_BROADCAST_DRAWS = 1_000_000
 
+_POSITION = "_position"
+
 
 def holdout_split(
     df: DataFrame, key: str, fraction: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED
@@ -60,7 +68,7 @@ def stratified_folds(
 ) -> DataFrame:
     """Add ``fold``: each class is shuffled and dealt out, so its fold sizes differ by at most 1."""
     numbered = _number_within_classes(df, key, label, seed)
-    fold = f"CAST((_position - 1) % {n_folds} AS INT) AS {FOLD}"
+    fold = f"CAST(({_POSITION} - 1) % {n_folds} AS INT) AS {FOLD}"
     return numbered.selectExpr(*map(quoted, df.columns), fold)
 
 
@@ -94,23 +102,26 @@ class BalancedSampler:
         sizes = dict(df.where(F.col(label).isin(0, 1)).groupBy(label).count().collect())
         return cls(_number_within_classes(df, key, label, seed=0), label, sizes)
 
+    def checkpointed(self) -> BalancedSampler:
+        """The same sampler with its numbering stored, for drawing many epochs."""
+        return replace(self, numbered=checkpointed(self.numbered))
+
     def batches(self, shape: EpochShape, seed: int) -> DataFrame:
-        """One row per draw, led by ``batch_no`` and ``draw_no``."""
-        picked = self._pick(self._draws(shape, seed), shape)
-        others = [name for name in picked.columns if name not in ("batch_no", "draw_no")]
-        return picked.select("batch_no", "draw_no", *map(quoted, others))
-
-    def sample(self, shape: EpochShape, seed: int, n_partitions: int) -> DataFrame:
-        """The same rows without batch numbers. A row is shuffled once and only then repeated."""
-        tally = self._draws(shape, seed).groupBy(self.label, "_position")
-        counts = tally.agg(F.expr("count(1) AS _copies"), F.expr("_position AS _place"))
-        spread = (
-            self._pick(counts, shape)
-            .repartition(n_partitions, "_place")
-            .sortWithinPartitions("_place", self.label)
-        )
-        repeated = spread.selectExpr("*", "explode(sequence(1L, _copies)) AS _copy")
-        return repeated.drop("_copies", "_copy", "_place")
+        """One row per draw, with its ``batch_no`` and ``draw_no``."""
+        return self._pick(self._draws(shape, seed), shape).drop(_POSITION)
+
+    @contextmanager
+    def epoch(self, shape: EpochShape, seed: int, n_partitions: int) -> Iterator[DataFrame]:
+        """The rows of :meth:`batches` without their numbers, to be read many times in a block.
+
+        A row is shuffled and cached once, however often it was drawn, and only then repeated.
+        """
+        tally = self._draws(shape, seed).groupBy(self.label, _POSITION).count()
+        picked = self._pick(tally.withColumnRenamed("count", "_copies"), shape)
+        spread = picked.repartition(n_partitions, _POSITION).sortWithinPartitions(_POSITION, self.label)
+        with cached(spread):
+            repeated = spread.selectExpr("*", "explode(sequence(1L, _copies)) AS _copy")
+            yield repeated.drop(_POSITION, "_copies", "_copy")
 
     def _draws(self, shape: EpochShape, seed: int) -> DataFrame:
         positives = round(shape.batch_size * shape.positive_share)
@@ -124,17 +135,17 @@ class BalancedSampler:
             "batch_no",
             "draw_no",
             f"IF(draw_no < {positives}, 1, 0) AS {quoted(self.label)}",
-            f"1 + pmod(chance, IF(draw_no < {positives}, {n_pos}L, {n_neg}L)) AS _position",
+            f"1 + pmod(chance, IF(draw_no < {positives}, {n_pos}L, {n_neg}L)) AS {_POSITION}",
         )
 
     def _pick(self, draws: DataFrame, shape: EpochShape) -> DataFrame:
         if shape.n_draws <= MAX_BROADCAST_DRAWS:
             draws = F.broadcast(draws)
-        return self.numbered.join(draws, [self.label, "_position"]).drop("_position")
+        return self.numbered.join(draws, [self.label, _POSITION])
 
 
 def _number_within_classes(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:
-    return ordering.by_hash(df, [label], key, seed).running_sums({"_position": "1L"}).rows
+    return ordering.by_hash(df, [label], key, seed).running_sums({_POSITION: "1L"}).rows
 
 
 def _with_split(df: DataFrame, is_valid: str) -> DataFrame:

@@ -6,17 +6,15 @@ import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from riskframe.functions.columns import nan_to_null, project
-from riskframe.operators.dictionary import Dictionary
-from riskframe.operators.features import FeatureGroup, Recipe, as_coded_text
+from riskframe.functions.columns import project
 from riskframe.operators.reshape import stack_train_test, union_all
 from riskframe.plans.recipe import APPLICATION_TABLES, FEATURE_SOURCES, ROW_KEY, applicant_recipe
 from riskframe.sources import files
 from riskframe.sources.keyed_table import Commit, KeyedTable
 from riskframe.sources.schemas import APPLICANT, SCHEMAS
-from riskframe.sources.scratch import scratch_folder
+from riskframe.sources.scratch import materialize, scratch_folder
 from riskframe.sources.tables import local_table, read_tables, table_path, write_table, write_tables
 
 BUILD_LABEL = "build"
@@ -40,16 +38,15 @@ class FeatureStore:
 
     def read(self) -> DataFrame:
         """The current feature table. Raises ``FileNotFoundError`` if none was built."""
-        return nan_to_null(self.table.read())
+        return self.table.read()
 
     def build(self, sources: Mapping[str, DataFrame], refreshable: bool = False) -> DataFrame:
         """Build the table from the seven source tables, replacing an earlier one, and return it."""
         recipe, applications = applicant_recipe(sources), _applications(sources)
         folder = self.table.new_folder()
         if refreshable:
-            summaries = write_tables(_summaries(recipe, sources), folder)
-            groups = {g.name: _finish(g, summaries[g.name], summaries[g.name]) for g in recipe.groups}
-            features = recipe.attach(applications, groups)
+            summaries = write_tables(recipe.summarize(sources), folder)
+            features = recipe.build_from_summaries(applications, summaries)
         else:
             features = recipe.build(applications, sources)
         self.table.replace(features, BUILD_LABEL, folder)
@@ -80,22 +77,19 @@ class FeatureStore:
         sources = self._padded(delivery)
         recipe, arrivals = applicant_recipe(sources), _applications(sources)
         folder = self.table.new_folder()
-        old = {g.name: self._read_summaries(g, sources[g.table], commits) for g in recipe.groups}
-        new = write_tables(_summaries(recipe, delivery), folder)
+        layouts = recipe.summarize(sources).items()
+        old = {name: self._stored_summary(name, layout.schema, commits) for name, layout in layouts}
+        new = write_tables(recipe.summarize(delivery), folder)
 
         saved = project(self.read(), arrivals.columns, {})
-        touched = [saved] if _shifts_codes(recipe, old, new) else [arrivals, *new.values()]
+        touched = [saved] if recipe.brings_new_levels(old, new) else list(new.values())
         actions = write_table(_actions(saved, arrivals, touched), folder, ACTIONS)
 
-        affected = actions.select(APPLICANT)
-        groups = {}
-        for group in recipe.groups:
-            summary = union_all(part[group.name] for part in (old, new) if group.name in part)
-            merged = group.rollup.merge(summary.join(affected, APPLICANT, "left_semi"))
-            groups[group.name] = _finish(group, merged, summary)
         key = list(ROW_KEY)
         updated = saved.join(actions, key, "left_semi").join(arrivals, key, "left_anti")
-        self.table.upsert(recipe.attach(arrivals.unionByName(updated), groups), label, folder)
+        affected = materialize(arrivals.unionByName(updated), "affected")
+        summaries = old | {name: old[name].unionByName(rows) for name, rows in new.items()}
+        self.table.upsert(recipe.build_from_summaries(affected, summaries), label, folder)
         return actions
 
     def _commits_since_build(self) -> list[Commit]:
@@ -113,14 +107,12 @@ class FeatureStore:
         absent = (name for name in FEATURE_SOURCES if name not in delivery)
         return {**delivery, **{name: local_table(self.spark, [], SCHEMAS[name]) for name in absent}}
 
-    def _read_summaries(
-        self, group: FeatureGroup, history: DataFrame, commits: list[Commit]
-    ) -> DataFrame:
-        paths = [table_path(self.table.folder_of(commit), group.name) for commit in commits]
-        if not files.exists(self.spark, paths[0]):
+    def _stored_summary(self, name: str, schema: StructType, commits: list[Commit]) -> DataFrame:
+        paths = [table_path(self.table.folder_of(commit), name) for commit in commits]
+        present = [path for path in paths if files.exists(self.spark, path)]
+        if paths[0] not in present:
             raise ValueError(f"the feature table at {self.table.path} was not built as refreshable")
-        reader = self.spark.read.schema(group.rollup.summarize(history).schema)
-        return reader.parquet(*(path for path in paths if files.exists(self.spark, path)))
+        return self.spark.read.schema(schema).parquet(*present)
 
 
 def save_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
@@ -133,31 +125,12 @@ def _applications(sources: Mapping[str, DataFrame]) -> DataFrame:
     return stack_train_test(*(sources[name] for name in APPLICATION_TABLES), APPLICANT)
 
 
-def _summaries(recipe: Recipe, histories: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    present = (group for group in recipe.groups if group.table in histories)
-    return {group.name: group.rollup.summarize(histories[group.table]) for group in present}
-
-
-def _finish(group: FeatureGroup, summary: DataFrame, whole_summary: DataFrame) -> DataFrame:
-    """A group's features for the keys of ``summary``. Codes number the whole history's levels."""
-    features = group.rollup.finish(summary)
-    if not group.coded:
-        return features
-    return as_coded_text(features, Dictionary.from_levels(whole_summary, group.rollup.names))
-
-
-def _shifts_codes(recipe: Recipe, old: Mapping[str, DataFrame], new: Mapping[str, DataFrame]) -> bool:
-    """Whether a delivery brings a new level. That renumbers the modes of all applicants."""
-    level = ["column_name", "category"]
-    coded = (group.name for group in recipe.groups if group.coded and group.name in new)
-    return any(not new[n].select(level).subtract(old[n].select(level)).isEmpty() for n in coded)
-
-
 def _actions(saved: DataFrame, arrivals: DataFrame, touched: list[DataFrame]) -> DataFrame:
+    """The keys of the rows that a merge rewrites, each with its ``merge_action``."""
     key = list(ROW_KEY)
-    touched_ids = union_all(df.select(APPLICANT) for df in touched).distinct()
-    updated = saved.select(key).join(touched_ids, APPLICANT, "left_semi")
-    inserted = arrivals.select(key).join(saved.select(key), key, "left_anti")
-    return updated.withColumn("merge_action", F.lit("updated")).unionByName(
-        inserted.withColumn("merge_action", F.lit("inserted"))
-    )
+    affected = arrivals.select(key)
+    if touched:
+        ids = union_all(df.select(APPLICANT) for df in touched).distinct()
+        affected = affected.unionByName(saved.select(key).join(ids, APPLICANT, "left_semi"))
+    known = project(saved, key, {"merge_action": "'updated'"})
+    return affected.distinct().join(known, key, "left").fillna({"merge_action": "inserted"})

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.functions.columns import numeric_columns, text_columns
 from riskframe.operators import rollups
-from riskframe.operators.features import FeatureGroup, Recipe
+from riskframe.operators.features import History, Recipe
 from riskframe.operators.reshape import ORIGIN, stack_train_test
-from riskframe.operators.rollups import Measure, Modes, Rollup
+from riskframe.operators.rollups import Measure, Rollup
 from riskframe.sources.schemas import APPLICANT, LABEL
 from riskframe.sources.tables import read_tables
 
@@ -66,23 +66,23 @@ def per_applicant(*measures: Measure) -> Rollup:
 
 
 def applicant_recipe(histories: Mapping[str, DataFrame]) -> Recipe:
-    """The feature groups of the applicant table, in the order in which they are appended."""
-    previous, cards, bureau, pos, installments = (histories[name] for name in HISTORY_TABLES)
-    previous_figures = per_applicant(*PREVIOUS_TOTALS, *plain_means(previous))
-    previous_modes = Modes([APPLICANT], text_columns(previous))
-    card_figures = _snapshot_rollup(cards, figures(cards))
-    bureau_figures = per_applicant(*plain_means(bureau))
-    pos_figures = _snapshot_rollup(pos, POS_FIGURES)
-    payment_figures = per_applicant(*plain_means(installments))
-    groups = [
-        FeatureGroup("previous", "previous_application", previous_figures, "_pavg"),
-        FeatureGroup("previous_modes", "previous_application", previous_modes, "_bavg", coded=True),
-        FeatureGroup("cards", "credit_card_balance", card_figures, "_ccavg"),
-        FeatureGroup("bureau", "bureau", bureau_figures, "_bavg"),
-        FeatureGroup("pos", "pos_cash_balance", pos_figures, "_cavg"),
-        FeatureGroup("payments", "installments_payments", payment_figures, "_iavg"),
+    """What each history adds to the applicant table, in the order in which it is appended."""
+    previous, cards, bureau, pos, payments = (histories[name] for name in HISTORY_TABLES)
+    earlier_applications = History(
+        "previous_application",
+        [*PREVIOUS_TOTALS, *plain_means(previous)],
+        suffix="_pavg",
+        coded_modes=text_columns(previous),
+        mode_suffix="_bavg",
+    )
+    steps = [
+        earlier_applications,
+        History("credit_card_balance", _snapshot_measures(cards, figures(cards)), "_ccavg"),
+        History("bureau", plain_means(bureau), "_bavg"),
+        History("pos_cash_balance", _snapshot_measures(pos, POS_FIGURES), "_cavg"),
+        History("installments_payments", plain_means(payments), "_iavg"),
     ]
-    return Recipe(APPLICANT, groups)
+    return Recipe(APPLICANT, steps)
 
 
 def read_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,5 +91,5 @@ def read_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_train_test(labelled, unlabelled, APPLICANT)
 
 
-def _snapshot_rollup(snapshots: DataFrame, columns: Sequence[str]) -> Rollup:
-    return per_applicant(*monthly_means(columns), *map(latest_snapshot, text_columns(snapshots)))
+def _snapshot_measures(snapshots: DataFrame, columns: Sequence[str]) -> list[Measure]:
+    return [*monthly_means(columns), *map(latest_snapshot, text_columns(snapshots))]

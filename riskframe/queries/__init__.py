@@ -4,3 +4,23 @@ A query that writes files takes an optional ``output_dir``; without one it uses
 that lasts until the Spark application ends. Where plain SQL can state a result, a ``*_SQL``
 constant next to the query does so in DuckDB's dialect, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+
+def named_queries() -> dict[str, Callable]:
+    """Every public function in this package whose parameters begin with ``spark, data_dir``."""
+    modules = (importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__))
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

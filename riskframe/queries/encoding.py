@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.functions.columns import text_columns
+from riskframe.functions.columns import project, text_columns
 from riskframe.operators.assembly import assemble
 from riskframe.operators.dictionary import Dictionary, number_levels
 from riskframe.operators.one_hot import OneHot
@@ -74,7 +74,7 @@ def one_hot_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     applications = read_applications(spark, data_dir)
     one_hot = OneHot.fit(applications, text_columns(applications))
-    expanded = one_hot.with_indicators(applications, "indicators").select(*ROW_KEY, "indicators")
+    expanded = project(applications, ROW_KEY, {"indicators": one_hot.indicators()})
     return expanded.withMetadata("indicators", {"names": one_hot.names})
 
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import level_of, text_columns
 from riskframe.operators import rollups
+from riskframe.operators.dictionary import Dictionary
 from riskframe.operators.joins import enrich
-from riskframe.operators.rollups import Measure, Modes, Part, Rollup
+from riskframe.operators.rollups import Measure, Part, Rollup, roll_up
 from riskframe.plans import recipe
 from riskframe.plans.recipe import ARRIVAL, MONTH, ROW_KEY, STATUS, per_applicant, read_applications
 from riskframe.queries import sql_parts as sql
@@ -56,7 +57,7 @@ PREVIOUS_NUMERIC_MEANS_SQL = _per_applicant_sql("previous_application", "avg(@)"
 def previous_category_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each applicant's most frequent level in every text column of earlier applications."""
     previous = read_table(spark, data_dir, "previous_application")
-    return Modes([APPLICANT], text_columns(previous)).apply(previous)
+    return roll_up(previous, APPLICANT, [], modes=text_columns(previous))
 
 
 PREVIOUS_CATEGORY_MODES_SQL = sql.modes(
@@ -139,26 +140,19 @@ def bureau_balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     Reports are tallied per credit and status before they meet the credits, so the join is small
     and a credit with very many reports cannot unbalance it.
     """
-    credit = "sk_id_bureau"
-    owners = read_table(spark, data_dir, "bureau").select(credit, APPLICANT).dropDuplicates([credit])
-    reports = read_table(spark, data_dir, "bureau_balance").selectExpr(
-        credit, MONTH, f"{level_of('status')} AS status"
-    )
-    last_month = Measure(MONTH, (Part("max", MONTH),))
-    per_status = Rollup([credit, "status"], [rollups.row_count("n_reports"), last_month])
-    tallies = per_status.apply(reports).join(owners, credit)
-    figures = per_applicant(
-        Measure("n_reports", (Part("sum", "n_reports"),)),
+    credit, status = "sk_id_bureau", "usual_status"
+    owners = read_table(spark, data_dir, "bureau").groupBy(credit).agg(F.max(APPLICANT).alias(APPLICANT))
+    reports = read_table(spark, data_dir, "bureau_balance").withColumn(status, F.expr(level_of("status")))
+    tallies = reports.groupBy(credit, status).agg(F.count("*").alias("n"), F.max(MONTH).alias(MONTH))
+    measures = [
+        rollups.distinct_count(credit, "n_credits"),
+        Measure("n_reports", (Part("sum", "n"),)),
         rollups.latest(MONTH, MONTH, [], "latest_month"),
-        rollups.latest("status", MONTH, [credit, "status"], "latest_status"),
-    ).apply(tallies)
-    n_credits = tallies.groupBy(APPLICANT).agg(F.count_distinct(credit).alias("n_credits"))
-    usual = Modes([APPLICANT], ["status"], weight="n_reports").apply(tallies)
-    return (
-        figures.join(n_credits, APPLICANT)
-        .join(usual.withColumnRenamed("status", "usual_status"), APPLICANT)
-        .select(APPLICANT, "n_credits", "n_reports", "usual_status", "latest_month", "latest_status")
-    )
+        rollups.latest(status, MONTH, [credit, status], "latest_status"),
+    ]
+    levels = Dictionary.fit(reports, [status])
+    features = roll_up(tallies.join(owners, credit), APPLICANT, measures, [status], "n", levels)
+    return features.select(APPLICANT, "n_credits", "n_reports", status, "latest_month", "latest_status")
 
 
 BUREAU_BALANCE_FEATURES_SQL = f"""
@@ -263,9 +257,8 @@ def customer_order_features(spark: SparkSession, data_dir: str) -> DataFrame:
         rollups.latest("o_orderstatus", "instant", ["o_orderkey"], "latest_status"),
     ]
     key = "c_custkey"
-    customers = read_table(spark, data_dir, "customer").select(key)
-    customers = enrich(customers, Rollup([key], measures).apply(timed), key)
-    customers = enrich(customers, Modes([key], ["usual_priority"]).apply(orders), key)
+    features = roll_up(timed, key, measures, modes=["usual_priority"])
+    customers = enrich(read_table(spark, data_dir, "customer").select(key), features, key)
     return customers.select(*customers.columns[:-2], "usual_priority", "latest_status")
 
 

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.models.network import NetworkSettings, fit_network
-from riskframe.models.training import SCORE, with_score
+from riskframe.models.network import NetworkModel, NetworkSettings
+from riskframe.models.training import SCORE
 from riskframe.operators import metrics
 from riskframe.operators.preparation import Preparation
-from riskframe.operators.sampling import SPLIT, holdout_split
+from riskframe.operators.sampling import HELD_OUT_ROWS, SPLIT, TRAINING_ROWS, holdout_split
 from riskframe.plans.feature_store import save_features
-from riskframe.plans.neural_job import NetworkRun, run_neural_job
+from riskframe.plans.matrices import with_split
+from riskframe.plans.neural_job import run_neural_job, train_network
+from riskframe.sources import files
 from riskframe.sources.schemas import APPLICANT, LABEL
 from riskframe.sources.scratch import scratch_folder
 from riskframe.sources.tables import read_table, write_table, write_tables
@@ -35,14 +37,16 @@ def neural_validation_report(
 ) -> DataFrame:
     """Train the network, and give its held-out confusion counts and rates at every threshold."""
     output_dir = output_dir or scratch_folder(spark, "validation")
-    run = NetworkRun.train(save_features(spark, data_dir), settings)
-    held_out = write_table(run.held_out_scores(), output_dir, "held_out_scores")
+    applicants = with_split(save_features(spark, data_dir))
+    trained = train_network(applicants, settings)
+    scored = trained.model.score(applicants.where(HELD_OUT_ROWS), [APPLICANT, LABEL])
+    held_out = write_table(scored, output_dir, "held_out_scores")
     reports = {
-        "epoch_history": run.history(),
+        "epoch_history": trained.history_table(spark),
         "confusion_matrix": metrics.confusion_matrix(held_out, LABEL, SCORE),
     }
     write_tables(reports, output_dir)
-    auc = F.lit(run.network.epoch.valid_auc).cast("double")
+    auc = F.lit(trained.epoch.valid_auc).cast("double")
     return metrics.threshold_report(held_out, LABEL, SCORE).drop("point_no").withColumn("auc", auc)
 
 
@@ -53,9 +57,9 @@ def network_epoch_history(
     settings: NetworkSettings = NetworkSettings(),
 ) -> DataFrame:
     """Train and validation AUC after each epoch until the stop. The last epoch's model is saved."""
-    run = NetworkRun.train(save_features(spark, data_dir), settings)
-    run.save_model(output_dir or scratch_folder(spark, "network"))
-    return run.history()
+    trained = train_network(with_split(save_features(spark, data_dir)), settings)
+    trained.model.save(spark, files.child(output_dir or scratch_folder(spark, "epochs"), "model"))
+    return trained.history_table(spark)
 
 
 def network_holdout_scores(
@@ -64,9 +68,8 @@ def network_holdout_scores(
     """A baseline from one fit on the application columns. Unbalanced, so its scores are calibrated."""
     applications = read_table(spark, data_dir, "application_train")
     preparation = Preparation.fit(applications, exclude=(APPLICANT, LABEL))
-    keep = [APPLICANT, LABEL, SPLIT]
-    matrix = preparation.transform(holdout_split(applications, APPLICANT), keep)
-    train = matrix.where(f"{SPLIT} = 'train'")
-    model = fit_network(train, APPLICANT, LABEL, len(preparation.feature_names), settings)
+    split = holdout_split(applications, APPLICANT)
+    train = split.where(TRAINING_ROWS)
+    model = NetworkModel.fit(train, APPLICANT, LABEL, settings, preparation)
     predicted = f"{metrics.predicted_class(SCORE)} AS predicted"
-    return with_score(model, matrix, keep).selectExpr("*", predicted)
+    return model.score(split, [APPLICANT, LABEL, SPLIT]).selectExpr("*", predicted)

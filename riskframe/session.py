@@ -11,11 +11,23 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_JOBS = 8
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Wide rows make generated methods longer than the JVM will compile; split those up instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Streaming rollups hold one entry per applicant, which is more than a heap should.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 
 def get_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the given settings. Master, sizes and folders come from ``spark-submit``."""
-    defaults = {"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    """A session for the jobs here. Master, sizes and folders come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
+    return builder.getOrCreate()
 
 
 def run_together(

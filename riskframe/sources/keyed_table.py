@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,11 +31,11 @@ class Commit:
     @classmethod
     def from_marker(cls, name: str) -> Commit:
         number, kind, folder, label = name.split(".", 3)
-        return cls(int(number), kind, folder, label)
+        return cls(int(number), kind, folder, unquote(label))
 
     @property
     def marker(self) -> str:
-        return f"{self.number:010d}.{self.kind}.{self.folder}.{self.label}"
+        return f"{self.number:010d}.{self.kind}.{self.folder}.{quote(self.label, safe='')}"
 
 
 class KeyedTable:
@@ -75,17 +75,14 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, label: str = "replace", folder: str | None = None) -> None:
         """Make ``rows`` the whole content of the table."""
-        self._publish(rows, SNAPSHOT, label, folder, self.commits())
+        self._publish(rows, SNAPSHOT, label, folder)
 
     def upsert(self, rows: DataFrame, label: str = "upsert", folder: str | None = None) -> None:
         """Insert ``rows`` (one per key), replacing stored rows with the same key."""
-        commits = self.commits()
-        live = _since_last_snapshot(commits)
-        if 0 < len(live) <= MAX_PENDING_CHANGES:
-            self._publish(rows, CHANGES, label, folder, commits)
-        else:
-            merged = self._overlay([*map(self._rows, live), rows])
-            self._publish(merged, SNAPSHOT, label, folder, commits)
+        n_layers = len(_since_last_snapshot(self.commits()))
+        self._publish(rows, CHANGES if n_layers else SNAPSHOT, label, folder)
+        if n_layers >= MAX_PENDING_CHANGES:
+            self.replace(self.read(), "compaction")
 
     def superseded_paths(self) -> list[str]:
         """Row folders that no new reader needs. Removing them is left to a retention policy."""
@@ -93,11 +90,8 @@ class KeyedTable:
         old = commits[: len(commits) - len(_since_last_snapshot(commits))]
         return [files.child(self.folder_of(commit), "rows") for commit in old]
 
-    def _publish(
-        self, rows: DataFrame, kind: str, label: str, folder: str | None, commits: list[Commit]
-    ) -> None:
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a label may hold only letters, digits, '_', '.' and '-': {label!r}")
+    def _publish(self, rows: DataFrame, kind: str, label: str, folder: str | None) -> None:
+        commits = self.commits()
         folder = folder or self.new_folder()
         number = commits[-1].number + 1 if commits else 0
         commit = Commit(number, kind, folder.rsplit("/", 1)[-1], label)

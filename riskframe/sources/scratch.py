@@ -48,6 +48,12 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder, keeping its partitions and their row order."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a block. Lost partitions are recomputed from their lineage."""

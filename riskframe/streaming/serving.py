@@ -7,9 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from riskframe.models.boosting import BoostedModel
-from riskframe.models.training import SCORE
+from riskframe.models.training import SCORE, Scorer
 from riskframe.operators.features import Recipe
-from riskframe.operators.joins import broadcast_if_small
+from riskframe.operators.joins import key_filter
 from riskframe.operators.metrics import predicted_class
 from riskframe.operators.reshape import union_all
 from riskframe.sources import files
@@ -31,8 +31,7 @@ def stream_features(
     table = stored_table(entities, folder, [key])
 
     def store(batch: DataFrame) -> None:
-        wanted = features.join(broadcast_if_small(batch.select(key)), key, "left_semi")
-        table.upsert(batch.join(wanted, key, "left"))
+        table.upsert(batch.join(features.transform(key_filter(batch, key)), key, "left"))
 
     return StreamJob(each_batch(entities, "append", store), folder, table.read)
 
@@ -48,7 +47,7 @@ def pinned_model(stream: DataFrame, folder: str, fit: Callable[[], BoostedModel]
 
 
 def stream_scores(
-    entities: DataFrame, model: BoostedModel, keep: Sequence[str], folder: str
+    entities: DataFrame, model: Scorer, keep: Sequence[str], folder: str
 ) -> StreamJob:
     """Append ``(*keep, score, predicted)`` for each arriving entity, without state or shuffle."""
     scores = model.score(entities, keep).selectExpr("*", f"{predicted_class(SCORE)} AS predicted")
