@@ -11,10 +11,11 @@ from pyspark.sql import SparkSession
 from riskframe.models.cross_validation import MAX_ROUNDS, ValidationSettings
 from riskframe.models.network import NetworkSettings
 from riskframe.models.search import SearchSettings
+from riskframe.operators.raw_lines import read_lines
 from riskframe.operators.reshape import split_by_origin
 from riskframe.plans import live_jobs
 from riskframe.plans.boosted_job import run_boosted_job
-from riskframe.plans.csv_exchange import load_sources
+from riskframe.plans.csv_exchange import load_raw_applications, load_sources
 from riskframe.plans.feature_store import FeatureStore
 from riskframe.plans.neural_job import run_neural_job
 from riskframe.plans.recipe import FEATURE_SOURCES, HISTORY_TABLES
@@ -43,6 +44,11 @@ def load(spark: SparkSession, args: Arguments) -> None:
     tables.write_table(totals, args.data_dir, "control_totals")
 
 
+def parse(spark: SparkSession, args: Arguments) -> None:
+    """Parse raw application files with differing headers, setting unreadable lines aside."""
+    load_raw_applications(read_lines(spark, args.csv_dir), args.output_dir)
+
+
 def build(spark: SparkSession, args: Arguments) -> None:
     """Build and save the feature table."""
     tables.check_tables(spark, args.data_dir, FEATURE_SOURCES)
@@ -124,6 +130,7 @@ def make_parser() -> argparse.ArgumentParser:
         return sub
 
     command(load, "csv_dir", "data_dir")
+    command(parse, "csv_dir", "output_dir")
     sub = command(build, "data_dir", "features_dir")
     sub.add_argument("--refreshable", action="store_true", help="keep what a later merge needs")
     command(merge, "delivery_dir", "delivery_id", "features_dir")

@@ -16,7 +16,8 @@ from riskframe.operators.preparation import FEATURES
 from riskframe.sources.scratch import checkpointed
 
 SCORE = "score"
-MIN_ROWS_PER_TASK = 20_000
+MIN_TASKS = 2
+MIN_ROWS_PER_TASK = 10_000
 MAX_ROWS_PER_TASK = 500_000
 
 
@@ -34,7 +35,7 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     enough rows to be worth that, yet few enough to stay cached.
     """
     worthwhile = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+    return max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK), MIN_TASKS)
 
 
 def training_matrix(matrix: DataFrame, key: str, n_rows: int) -> DataFrame:

@@ -26,8 +26,9 @@ def score_quality(df: DataFrame, label: str, scores: Sequence[str]) -> DataFrame
     The state is one sketch per score and class, so ``df`` may be an endless stream.
     """
     per_score = aggregate_rows(df, (_summary(label, score) for score in scores))
-    # Ranking ties once each way round and averaging makes a tied pair count half.
-    rank_sum = f"({_positive_rank_sum(ties_first=True)} + {_positive_rank_sum(ties_first=False)}) / 2"
+    # Ranking ties both ways and averaging makes a tied pair count half.
+    low, high = _positive_rank_sum(ties_first=True), _positive_rank_sum(ties_first=False)
+    rank_sum = f"({low} + {high}) / 2"
     wins = f"{rank_sum} - {GRID_POINTS * (GRID_POINTS - 1) // 2}"
     auc = f"({wins}) / {GRID_POINTS**2}"
     return project(per_score, ["score_name", "tp", "fp", "fn", "tn"], {"approx_auc": auc})
@@ -82,7 +83,7 @@ def _summary(label: str, score: str) -> str:
 
 
 def _positive_rank_sum(ties_first: bool) -> str:
-    """SQL for the sum of the positive grid's places, from 0, when both grids are sorted together."""
+    """SQL for the sum of the positive grid's places, from 0, in both grids sorted together."""
     side = -1 if ties_first else 1
     both = f"""sort_array(concat(
         transform(positives, x -> struct(x AS score, {side} AS side)),

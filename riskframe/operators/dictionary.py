@@ -93,7 +93,8 @@ class Dictionary:
         for entry in entries.where(is_inline).collect():
             inline[entry.column_name][entry.code] = entry.category
         large = [name for name in columns if name not in inline]
-        return cls(sizes, inline, entries.where(F.col("column_name").isin(large)) if large else None)
+        stored = entries.where(F.col("column_name").isin(large)) if large else None
+        return cls(sizes, inline, stored)
 
     def entries(self, spark: SparkSession) -> DataFrame:
         """The whole dictionary as rows ``(column_name, category, code)``."""

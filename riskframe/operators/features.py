@@ -61,7 +61,7 @@ class Recipe:
         return widths
 
     def build(self, entities: DataFrame, tables: Tables, reserved: Sequence[str] = ()) -> DataFrame:
-        """Append all features to ``entities``, keeping their rows. ``reserved`` names count as taken."""
+        """Append all features to the rows of ``entities``. ``reserved`` names count as taken."""
         for history in self.histories:
             rows, modes = tables[history.table], history.coded_modes
             dictionary = Dictionary.fit(rows, modes)
@@ -74,8 +74,8 @@ class Recipe:
         summaries = {}
         for history in self.histories:
             if history.table in tables:
-                rollups = self._rollups(history).items()
-                summaries |= {name: rollup.summarize(tables[history.table]) for name, rollup in rollups}
+                for name, rollup in self._rollups(history).items():
+                    summaries[name] = rollup.summarize(tables[history.table])
         return summaries
 
     def build_from_summaries(self, entities: DataFrame, summaries: Tables) -> DataFrame:
@@ -107,7 +107,11 @@ class Recipe:
         return rollups
 
     def _attach(
-        self, entities: DataFrame, history: History, features: DataFrame, reserved: Sequence[str] = ()
+        self,
+        entities: DataFrame,
+        history: History,
+        features: DataFrame,
+        reserved: Sequence[str] = (),
     ) -> DataFrame:
         names = history.column_names([*entities.columns, *reserved])
         return entities.join(features.toDF(self.key, *names), self.key, "left")

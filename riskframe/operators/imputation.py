@@ -45,7 +45,9 @@ def fill_nulls(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
 def approx_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, ApproxMedian]:
     """A near-median of each column, from one pass that shuffles only sketches."""
     figures = {
-        name: f"struct(count({quoted(name)}), count_if({quoted(name)} IS NULL), {_sketch(name, '0.5')})"
+        name: f"""struct(
+            count({quoted(name)}), count_if({quoted(name)} IS NULL), {_sketch(name, "0.5")}
+        )"""
         for name in columns
     }
     return {name: ApproxMedian(*found) for name, found in _aggregate_once(df, figures).items()}

@@ -48,13 +48,20 @@ def confusion_matrix(
     )
 
 
-def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(
+    df: DataFrame,
+    label: str,
+    score: str,
+    by: Sequence[str] = (),
+    cuts: Sequence[float] | None = None,
+) -> DataFrame:
     """Rows ``(*by, n_pos, n_neg, auc)``; ``auc`` is null where a class is absent.
 
     It is the share of positive-negative pairs that the positive wins, a tie counting half. Wins
-    add up: first over the scores of each block, then over the blocks of each group.
+    add up: first over the scores of each block, then over the blocks of each group. Known ``cuts``
+    between the blocks save the extra pass that finds them.
     """
-    scores = _counts_per_score(df, label, score, by)
+    scores = _counts_per_score(df, label, score, by, cuts)
     ties = scores.blocked.selectExpr("*", "0.5D * n_pos * n_neg AS wins")
     blocks = _add_up_wins(ties, [*by, ordering.BLOCK], *scores.order)
     return _add_up_wins(blocks, by, F.col(ordering.BLOCK)).selectExpr(
@@ -113,7 +120,11 @@ def _scored(df: DataFrame, score: str) -> DataFrame:
 
 
 def _counts_per_score(
-    df: DataFrame, label: str, score: str, by: Sequence[str] = ()
+    df: DataFrame,
+    label: str,
+    score: str,
+    by: Sequence[str] = (),
+    cuts: Sequence[float] | None = None,
 ) -> ordering.Ordered:
     """Class sizes per distinct score, highest first. Null scores only keep their group listed."""
     scored_label = f"IF({quoted(score)} IS NULL, NULL, {quoted(label)})"
@@ -121,7 +132,8 @@ def _counts_per_score(
     counts = rows.groupBy(*by, "threshold").agg(
         F.expr("count_if(_label = 1) AS n_pos"), F.expr("count_if(_label = 0) AS n_neg")
     )
-    cuts = ordering.number_cuts(rows, "threshold")
+    if cuts is None:
+        cuts = ordering.number_cuts(rows, "threshold")
     return ordering.by_value(counts, by, "threshold", cuts, descending=True)
 
 

@@ -47,9 +47,9 @@ class OneHot:
         return self._expand(values, "double")
 
     def _expand(self, values: list[list[tuple]], element_type: str) -> str:
-        """Each column's "off" values, with the "on" value in the slot of the row's level."""
+        """Of each level's ``(low, high)`` pair, the high value if the row has it, else the low."""
         table = array_literal(
-            ({"low": [off for off, _ in pairs], "high": [on for _, on in pairs]} for pairs in values),
+            ({"low": [p[0] for p in pairs], "high": [p[1] for p in pairs]} for pairs in values),
             f"struct<low: array<{element_type}>, high: array<{element_type}>>",
         )
         switched = """concat(
@@ -57,7 +57,8 @@ class OneHot:
             slice(_values.high, _code + 1, 1),
             slice(_values.low, _code + 2, size(_values.low))
         )"""
-        return f"flatten(zip_with({code_array(self.counts)}, {table}, (_code, _values) -> {switched}))"
+        codes = code_array(self.counts)
+        return f"flatten(zip_with({codes}, {table}, (_code, _values) -> {switched}))"
 
 
 def _standardized(counts: list[int]) -> list[tuple[float, float]]:

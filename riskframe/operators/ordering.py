@@ -80,7 +80,7 @@ class Ordered:
         return self._carried(local, carries, {name: f"greatest({name}, {_carry(name)})"})
 
     def following(self, name: str, value: str, rising: str) -> Ordered:
-        """Add the next row's non-null ``value``; ``rising`` is any expression that rises in order."""
+        """Add the next row's non-null ``value``. ``rising`` is SQL that rises along the order."""
         local = {name: F.lead(F.expr(value)).over(self._within_block)}
         carries = self._per_block({name: f"min_by({value}, {rising})"}).select(
             *self._block_key, F.lead(name).over(self._across_blocks).alias(_carry(name))
@@ -109,7 +109,8 @@ class Ordered:
         self, local: dict[str, Column], carries: DataFrame, combined: Mapping[str, str]
     ) -> Ordered:
         joined = self.blocked.withColumns(local).join(carries, self._block_key)
-        return replace(self, blocked=with_expressions(joined, combined).drop(*map(_carry, combined)))
+        finished = with_expressions(joined, combined).drop(*map(_carry, combined))
+        return replace(self, blocked=finished)
 
 
 def block_count(spark: SparkSession) -> int:

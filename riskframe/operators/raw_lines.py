@@ -9,7 +9,7 @@ from __future__ import annotations
 import string
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions import csv_text
@@ -22,6 +22,21 @@ LINE_KEY = ("file_id", "line_no")
 ACCEPTED = "ok"
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files of a folder in this form, with each file's path as its id.
+
+    A large file is read in splits, and every split is one block of the line numbering.
+    """
+    text = spark.read.text(folder).selectExpr(
+        "_metadata.file_path AS file_id",
+        f"_metadata.file_block_start AS {ordering.BLOCK}",
+        "monotonically_increasing_id() AS arrival",
+        "value AS raw_line",
+    )
+    in_file_order = ordering.Ordered(text, by=("file_id",), order=(F.col("arrival"),))
+    return in_file_order.running_sums({"line_no": "1L"}).rows.select(*LINE_KEY, "raw_line")
+
+
 def head_lines(lines: DataFrame, n_rows: int) -> DataFrame:
     """The first ``n_rows`` data lines of every file, numbered from 1 as ``row_no``."""
     data = lines.where(f"line_no > 1 AND NOT {csv_text.is_blank('raw_line')}")
@@ -31,7 +46,8 @@ def head_lines(lines: DataFrame, n_rows: int) -> DataFrame:
         row_no = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
         numbered = data.withColumn("row_no", row_no)
     else:
-        ordered = ordering.by_step(data, ["file_id"], "line_no", ordering.step_span(lines, "line_no"))
+        span = ordering.step_span(lines, "line_no")
+        ordered = ordering.by_step(data, ["file_id"], "line_no", span)
         numbered = ordered.running_sums({"row_no": "1L"}).rows
     return numbered.where(f"row_no <= {n_rows}").selectExpr(
         "file_id", "CAST(row_no AS INT) AS row_no", "line_no", "raw_line"
@@ -58,7 +74,9 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str], required: str) -> D
 
     sources = dict(zip(fields, slots, strict=True))
     values = {name: csv_text.parsed_as(sources[name], kind) for name, kind in fields.items()}
-    unreadable = " OR ".join(f"({t} IS NOT NULL AND {quoted(c)} IS NULL)" for c, t in sources.items())
+    unreadable = " OR ".join(
+        f"({text} IS NOT NULL AND {quoted(name)} IS NULL)" for name, text in sources.items()
+    )
     outcome = f"""
         CASE WHEN _shape IS NOT NULL THEN _shape
              WHEN {unreadable} THEN 'bad_number'
@@ -73,8 +91,8 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str], required: str) -> D
 def infer_types(lines: DataFrame) -> DataFrame:
     """The narrowest of ``bigint``, ``double`` and ``string`` that holds each field of each file.
 
-    All lines are looked at, but for the blank, badly quoted and overlong ones. Integers with gaps
-    count as ``double``. Lines are tallied by their width first, so only tallies meet the headers.
+    All lines are looked at, but for the blank, badly quoted and overlong ones. They are tallied by
+    their width first, so that only tallies meet the headers.
     """
     cells = (
         _records(lines)
@@ -82,15 +100,10 @@ def infer_types(lines: DataFrame) -> DataFrame:
         .withColumn("text", F.expr(csv_text.unquoted("text")))
         .withColumn("text", F.expr(csv_text.null_if_missing("text")))
     )
-    breadth = f"""
-        CASE WHEN text IS NULL OR {csv_text.parsed_as("text", "bigint")} IS NOT NULL THEN 0
-             WHEN {csv_text.parsed_as("text", "double")} IS NOT NULL THEN 1
-             ELSE 2 END
-    """
     tallies = cells.groupBy("file_id", "n_fields", "slot").agg(
         F.expr("count(1) AS n_lines"),
         F.expr("count(text) AS n_values"),
-        F.expr(f"max({breadth}) AS breadth"),
+        F.expr(f"max({csv_text.breadth('text')}) AS breadth"),
     )
     header_fields = _headers(lines).selectExpr(
         "file_id", "size(names) AS width", "posexplode(names) AS (slot, column_name)"
@@ -107,11 +120,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
         # Every line has a first field, so the fullest field has seen all of the file's lines.
         .withColumn("n_rows", F.max("n_lines").over(Window.partitionBy("file_id")))
     )
-    data_type = """
-        CASE WHEN breadth = 2 THEN 'string'
-             WHEN breadth = 0 AND n_values = n_rows THEN 'bigint'
-             ELSE 'double' END
-    """
+    data_type = csv_text.narrowest_type("breadth", "n_values = n_rows")
     return per_field.selectExpr(
         "file_id",
         "slot + 1 AS field_no",
@@ -133,7 +142,8 @@ def _records(lines: DataFrame) -> DataFrame:
 
 def _headers(lines: DataFrame) -> DataFrame:
     readable = _split(lines.where("line_no = 1")).where("fields IS NOT NULL")
-    return readable.selectExpr("file_id", f"transform(fields, f -> {csv_text.unquoted('f')}) AS names")
+    names = f"transform(fields, field -> {csv_text.unquoted('field')})"
+    return project(readable, ["file_id"], {"names": names})
 
 
 def _layouts(lines: DataFrame, wanted: list[str]) -> DataFrame:
@@ -141,4 +151,4 @@ def _layouts(lines: DataFrame, wanted: list[str]) -> DataFrame:
     folded = f"translate(trim(name), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
     headers = _headers(lines).withColumn("names", F.expr(f"transform(names, name -> {folded})"))
     places = (f"array_position(names, {text_literal(name.lower())}) - 1" for name in wanted)
-    return headers.selectExpr("file_id", "size(names) AS width", f"{array_of(places, 'int')} AS slots")
+    return project(headers, ["file_id"], {"width": "size(names)", "slots": array_of(places, "int")})

@@ -128,11 +128,13 @@ class Rollup:
 
     def summarize(self, history: DataFrame) -> DataFrame:
         parts = self._part_columns().items()
-        return _aggregate(history, self.key, [f"{p.function}({p.argument}) AS {c}" for p, c in parts])
+        aggregates = [f"{part.function}({part.argument}) AS {column}" for part, column in parts]
+        return _aggregate(history, self.key, aggregates)
 
     def merge(self, summaries: DataFrame) -> DataFrame:
         parts = self._part_columns().items()
-        return _aggregate(summaries, self.key, [f"{p.merge_function}({c}) AS {c}" for p, c in parts])
+        aggregates = [f"{part.merge_function}({column}) AS {column}" for part, column in parts]
+        return _aggregate(summaries, self.key, aggregates)
 
     def finish(self, summary: DataFrame) -> DataFrame:
         columns = self._part_columns()
@@ -207,7 +209,7 @@ def roll_up(
         known = dictionary.inline
     else:
         known = count_few_levels(melt_levels(history, modes), modes, MAX_COUNTED_LEVELS)
-    few = {name: list(levels) for name, levels in known.items() if len(levels) <= MAX_COUNTED_LEVELS}
+    few = {name: list(known[name]) for name in known if len(known[name]) <= MAX_COUNTED_LEVELS}
     counted = [mode_among(name, few[name], weight) for name in modes if name in few]
     features = Rollup([key], [*measures, *counted]).apply(history)
     many = [name for name in modes if name not in few]

@@ -99,6 +99,7 @@ class BalancedSampler:
 
     @classmethod
     def over(cls, df: DataFrame, key: str, label: str) -> BalancedSampler:
+        """A sampler of the rows of ``df``, which ``key`` tells apart."""
         sizes = dict(df.where(F.col(label).isin(0, 1)).groupBy(label).count().collect())
         return cls(_number_within_classes(df, key, label, seed=0), label, sizes)
 
@@ -118,8 +119,8 @@ class BalancedSampler:
         """
         tally = self._draws(shape, seed).groupBy(self.label, _POSITION).count()
         picked = self._pick(tally.withColumnRenamed("count", "_copies"), shape)
-        spread = picked.repartition(n_partitions, _POSITION).sortWithinPartitions(_POSITION, self.label)
-        with cached(spread):
+        placed = picked.repartition(n_partitions, _POSITION)
+        with cached(placed.sortWithinPartitions(_POSITION, self.label)) as spread:
             repeated = spread.selectExpr("*", "explode(sequence(1L, _copies)) AS _copy")
             yield repeated.drop(_POSITION, "_copies", "_copy")
 
@@ -153,7 +154,7 @@ def _with_split(df: DataFrame, is_valid: str) -> DataFrame:
 
 
 def _share(fraction: float) -> Fraction:
-    """The fraction as it was written: in floating point, a fifth of 15 would round up to 4."""
+    """The fraction as it was written: the double nearest to 0.2 is a little more than a fifth."""
     if not 0 < fraction < 1:
         raise ValueError(f"the held-out fraction must lie between 0 and 1, not {fraction}")
     return Fraction(str(fraction))

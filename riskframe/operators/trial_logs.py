@@ -35,7 +35,8 @@ def mean_curves(
 ) -> DataFrame:
     """Each trial's mean AUC per boosting round, from ``(trial_id, fold, boost_round, fold_auc)``.
 
-    Repeated rows count once, boosting rounds that lack a fold are ignored, and the rule cuts the rest.
+    Repeated rows count once and boosting rounds that lack a fold are ignored. The rule then cuts
+    each curve.
     """
     results = cv_log.where("fold_auc IS NOT NULL").select(
         "trial_id", "boost_round", "fold", "fold_auc"
@@ -81,7 +82,7 @@ def stage_winners(trials: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def final_parameters(winners: DataFrame, starting: Mapping[str, float]) -> DataFrame:
-    """Per search, the ``starting`` parameters as changed by each stage that improved on the last."""
+    """Per search, the ``starting`` parameters as changed by every stage that improved."""
     last_winner = (
         F.max_by(name, "stage").alias(name) for name in ("trial_id", "best_auc", "best_round")
     )

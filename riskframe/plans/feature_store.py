@@ -73,7 +73,9 @@ class FeatureStore:
             actions = self._apply(delivery, label, commits)
         return self.read().join(actions, list(ROW_KEY), "left").fillna({"merge_action": "kept"})
 
-    def _apply(self, delivery: Mapping[str, DataFrame], label: str, commits: list[Commit]) -> DataFrame:
+    def _apply(
+        self, delivery: Mapping[str, DataFrame], label: str, commits: list[Commit]
+    ) -> DataFrame:
         sources = self._padded(delivery)
         recipe, arrivals = applicant_recipe(sources), _applications(sources)
         folder = self.table.new_folder()

@@ -25,7 +25,7 @@ def installment_means(payments: DataFrame, folder: str) -> StreamJob:
 
 
 def pos_features(snapshots: DataFrame, folder: str) -> StreamJob:
-    """Recency-weighted loan figures and the latest status. A late, older month never displaces it."""
+    """Recency-weighted loan figures and the latest status, which no late, older month displaces."""
     rollup = recipe.per_applicant(
         *recipe.monthly_means(recipe.POS_FIGURES),
         recipe.latest_snapshot(recipe.MONTH, "latest_month"),

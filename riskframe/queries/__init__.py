@@ -15,7 +15,8 @@ from collections.abc import Callable
 
 def named_queries() -> dict[str, Callable]:
     """Every public function in this package whose parameters begin with ``spark, data_dir``."""
-    modules = (importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__))
+    found = pkgutil.iter_modules(__path__, prefix=f"{__name__}.")
+    modules = (importlib.import_module(entry.name) for entry in found)
     return {
         name: function
         for module in modules

@@ -134,7 +134,8 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _null_counts_sql(table: str) -> str:
     return f"""
-        (UNPIVOT (SELECT '{table}' AS table_name, count(*) AS n_rows, count(COLUMNS(*)) FROM {table})
+        (UNPIVOT (SELECT '{table}' AS table_name, count(*) AS n_rows, count(COLUMNS(*))
+                  FROM {table})
          ON COLUMNS(* EXCLUDE (table_name, n_rows)) INTO NAME column_name VALUE n_present)
     """
 

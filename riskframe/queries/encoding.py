@@ -37,7 +37,7 @@ def label_encode_previous(
     """Earlier applications with codes for text. The dictionary that decodes them is stored."""
     previous = read_table(spark, data_dir, "previous_application")
     dictionary = Dictionary.fit(previous, text_columns(previous))
-    write_table(dictionary.entries(spark), output_dir or scratch_folder(spark, "codes"), "dictionary")
+    _store(dictionary.entries(spark), output_dir)
     return dictionary.encode(previous)
 
 
@@ -50,7 +50,7 @@ ENCODED_PREVIOUS_SQL = f"""
 def encode_with_saved_dictionary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """New applications under the labelled ones' saved codes; unseen levels get a code of their own."""
+    """New applications in the saved codes of the labelled ones; unseen levels get an extra code."""
     entries = _save_dictionary(read_table(spark, data_dir, "application_train"), output_dir)
     new = read_table(spark, data_dir, "application_test")
     dictionary = Dictionary.from_entries(entries, text_columns(new))
@@ -81,14 +81,15 @@ def one_hot_applications(spark: SparkSession, data_dir: str) -> DataFrame:
 _CODE_AND_SIZE = f"{sql.CODE} AS @, count(DISTINCT {sql.LEVEL}) OVER () AS n_@"
 _INDICATORS = "[(code = @)::INT FOR code IN range(IF(n_@ <= 100, n_@, 0))]"
 ONE_HOT_APPLICATIONS_SQL = f"""
-    SELECT sk_id_curr, is_train, {sql.each(_INDICATORS, sql.APPLICATION_TEXTS, " || ")} AS indicators
+    SELECT sk_id_curr, is_train,
+           {sql.each(_INDICATORS, sql.APPLICATION_TEXTS, " || ")} AS indicators
     FROM (SELECT sk_id_curr, is_train, {sql.each(_CODE_AND_SIZE, sql.APPLICATION_TEXTS)}
           FROM {sql.APPLICATIONS})
 """
 
 
 def assemble_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled applications as a feature array with declared categoricals, label pair and weight."""
+    """Labelled applications as feature array, categorical slots, label pair and class weight."""
     matrix = TreeMatrix.of(read_applications(spark, data_dir))
     return assemble(matrix.labelled, APPLICANT, LABEL, matrix.dictionary.columns)
 
@@ -111,4 +112,9 @@ TRAINING_SET_SQL = f"""
 
 def _save_dictionary(df: DataFrame, output_dir: str | None) -> DataFrame:
     entries = number_levels(melt_levels(df, text_columns(df)))
-    return write_table(entries, output_dir or scratch_folder(df.sparkSession, "codes"), "dictionary")
+    return _store(entries, output_dir)
+
+
+def _store(entries: DataFrame, output_dir: str | None) -> DataFrame:
+    output_dir = output_dir or scratch_folder(entries.sparkSession, "codes")
+    return write_table(entries, output_dir, "dictionary")

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import level_of, text_columns
+from riskframe.functions.columns import level_of, project, text_columns
 from riskframe.operators import rollups
 from riskframe.operators.dictionary import Dictionary
 from riskframe.operators.joins import enrich
@@ -16,7 +16,7 @@ from riskframe.plans import recipe
 from riskframe.plans.recipe import ARRIVAL, MONTH, ROW_KEY, STATUS, per_applicant, read_applications
 from riskframe.queries import sql_parts as sql
 from riskframe.sources.schemas import APPLICANT, LOAN
-from riskframe.sources.tables import read_table
+from riskframe.sources.tables import read_table, read_tables
 
 CUTOFF_MONTHS = (0, -6, -12, -24)
 CUTOFF_FIGURES = ("amt_balance", "amt_payment_current", "sk_dpd")
@@ -121,7 +121,8 @@ def pos_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 POS_LATEST_STATUS_SQL = f"""
     SELECT sk_id_curr, is_train, months_balance, name_contract_status
-    FROM {sql.APPLICATIONS} LEFT JOIN ({sql.latest_snapshots("pos_cash_balance")}) USING (sk_id_curr)
+    FROM {sql.APPLICATIONS}
+    LEFT JOIN ({sql.latest_snapshots("pos_cash_balance")}) USING (sk_id_curr)
 """
 
 
@@ -141,9 +142,12 @@ def bureau_balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     and a credit with very many reports cannot unbalance it.
     """
     credit, status = "sk_id_bureau", "usual_status"
-    owners = read_table(spark, data_dir, "bureau").groupBy(credit).agg(F.max(APPLICANT).alias(APPLICANT))
-    reports = read_table(spark, data_dir, "bureau_balance").withColumn(status, F.expr(level_of("status")))
-    tallies = reports.groupBy(credit, status).agg(F.count("*").alias("n"), F.max(MONTH).alias(MONTH))
+    bureau, balances = read_tables(spark, data_dir, ["bureau", "bureau_balance"]).values()
+    owners = bureau.groupBy(credit).agg(F.max(APPLICANT).alias(APPLICANT))
+    reports = project(balances, [credit, MONTH], {status: level_of("status")})
+    tallies = reports.groupBy(credit, status).agg(
+        F.count("*").alias("n"), F.max(MONTH).alias(MONTH)
+    )
     measures = [
         rollups.distinct_count(credit, "n_credits"),
         Measure("n_reports", (Part("sum", "n"),)),
@@ -152,7 +156,8 @@ def bureau_balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     levels = Dictionary.fit(reports, [status])
     features = roll_up(tallies.join(owners, credit), APPLICANT, measures, [status], "n", levels)
-    return features.select(APPLICANT, "n_credits", "n_reports", status, "latest_month", "latest_status")
+    counts, latest = ["n_credits", "n_reports"], ["latest_month", "latest_status"]
+    return features.select(APPLICANT, *counts, status, *latest)
 
 
 BUREAU_BALANCE_FEATURES_SQL = f"""
@@ -190,7 +195,8 @@ def loan_level_features(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     loans = read_table(spark, data_dir, "previous_application").select(LOAN, APPLICANT)
     for table, wanted in measures.items():
-        loans = enrich(loans, Rollup([LOAN], wanted).apply(read_table(spark, data_dir, table)), LOAN)
+        history = read_table(spark, data_dir, table)
+        loans = enrich(loans, Rollup([LOAN], wanted).apply(history), LOAN)
     return loans
 
 
@@ -218,7 +224,8 @@ def card_features_at_cutoffs(
     spark: SparkSession, data_dir: str, cutoffs: Sequence[int] = CUTOFF_MONTHS
 ) -> DataFrame:
     """Card features as they stood at earlier months, for training sets without hindsight."""
-    cards = rollups.seen_from_cutoffs(read_table(spark, data_dir, "credit_card_balance"), MONTH, cutoffs)
+    snapshots = read_table(spark, data_dir, "credit_card_balance")
+    cards = rollups.seen_from_cutoffs(snapshots, MONTH, cutoffs)
     measures = [
         rollups.row_count("n_rows"),
         *(rollups.recency_mean(name, MONTH, skip_nulls=True) for name in CUTOFF_FIGURES),

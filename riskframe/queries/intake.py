@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.operators import raw_lines
-from riskframe.operators.raw_lines import ACCEPTED, LINE_KEY
+from riskframe.plans.csv_exchange import load_raw_applications
 from riskframe.plans.recipe import read_applications
 from riskframe.queries import sql_parts as sql
-from riskframe.sources.schemas import APPLICANT, RAW_APPLICATION_FIELDS
-from riskframe.sources.scratch import cached, scratch_folder
-from riskframe.sources.tables import read_table, write_tables
+from riskframe.sources.schemas import RAW_APPLICATION_FIELDS
+from riskframe.sources.scratch import scratch_folder
+from riskframe.sources.tables import read_table
 
 TRIAL_RUN_ROWS = 50
 
@@ -45,24 +44,14 @@ def _parsed_sql(text: str, kind: str) -> str:
 def parse_application_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Parse raw application files with differing headers, and give every line's outcome.
-
-    Accepted rows are written as the typed table ``applications``. The other lines go to
-    ``quarantine`` with their raw text and the reason, so that one bad line never stops a load.
-    """
+    """Parse raw application files with differing headers, and give every line's outcome."""
     lines = read_table(spark, data_dir, "application_csv")
-    is_accepted = F.col("outcome") == ACCEPTED
-    with cached(raw_lines.parse_lines(lines, RAW_APPLICATION_FIELDS, APPLICANT)) as parsed:
-        outputs = {
-            "applications": parsed.where(is_accepted).drop("raw_line", "outcome"),
-            "quarantine": parsed.where(~is_accepted).select(*LINE_KEY, "outcome", "raw_line"),
-        }
-        stored = write_tables(outputs, output_dir or scratch_folder(spark, "intake"))
-    outcome = F.lit(ACCEPTED).alias("outcome")
-    accepted = stored["applications"].select(*LINE_KEY, outcome, *RAW_APPLICATION_FIELDS)
-    return accepted.unionByName(stored["quarantine"].drop("raw_line"), allowMissingColumns=True)
+    return load_raw_applications(lines, output_dir or scratch_folder(spark, "intake"))
 
 
+_PARSED_FIELDS = [
+    f"{_parsed_sql(f'raw_{name}', kind)} AS {name}" for name, kind in RAW_APPLICATION_FIELDS.items()
+]
 PARSED_APPLICATION_FILES_SQL = f"""
     {_WITH_FIELDS},
     texts AS (
@@ -71,10 +60,10 @@ PARSED_APPLICATION_FILES_SQL = f"""
         FROM records),
     judged AS (
         SELECT *,
-            {", ".join(f"{_parsed_sql(f'raw_{c}', t)} AS {c}" for c, t in RAW_APPLICATION_FIELDS.items())},
+            {", ".join(_PARSED_FIELDS)},
             CASE WHEN fields IS NULL THEN 'bad_quoting'
                  WHEN len(fields) > coalesce(len(names), 0) THEN 'too_many_fields'
-                 WHEN {sql.each("(raw_@ IS NOT NULL AND @ IS NULL)", RAW_APPLICATION_FIELDS, " OR ")}
+                 WHEN {sql.each("raw_@ IS NOT NULL AND @ IS NULL", RAW_APPLICATION_FIELDS, " OR ")}
                      THEN 'bad_number'
                  WHEN sk_id_curr IS NULL THEN 'no_id' ELSE 'ok' END AS outcome
         FROM texts)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskframe.models.network import NetworkModel, NetworkSettings
 from riskframe.models.training import SCORE
@@ -46,7 +45,7 @@ def neural_validation_report(
         "confusion_matrix": metrics.confusion_matrix(held_out, LABEL, SCORE),
     }
     write_tables(reports, output_dir)
-    auc = F.lit(trained.epoch.valid_auc).cast("double")
+    auc = metrics.roc_auc(held_out, LABEL, SCORE).select("auc").scalar()
     return metrics.threshold_report(held_out, LABEL, SCORE).drop("point_no").withColumn("auc", auc)
 
 
@@ -65,7 +64,7 @@ def network_epoch_history(
 def network_holdout_scores(
     spark: SparkSession, data_dir: str, settings: NetworkSettings = NetworkSettings()
 ) -> DataFrame:
-    """A baseline from one fit on the application columns. Unbalanced, so its scores are calibrated."""
+    """A baseline from one fit on the application columns. Not balancing keeps it calibrated."""
     applications = read_table(spark, data_dir, "application_train")
     preparation = Preparation.fit(applications, exclude=(APPLICANT, LABEL))
     split = holdout_split(applications, APPLICANT)

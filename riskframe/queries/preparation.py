@@ -72,7 +72,9 @@ def approx_median_fill(
         return [(table, name, *median) for name, median in medians.items()]
 
     reports = run_together(spark, (partial(fill, table) for table in HISTORY_TABLES))
-    schema = "table_name string, column_name string, n_present long, n_filled long, fill_value double"
+    schema = """
+        table_name string, column_name string, n_present bigint, n_filled bigint, fill_value double
+    """
     return local_table(spark, (row for report in reports for row in report), schema)
 
 
@@ -101,8 +103,8 @@ def prepare_with_saved_state(
 
 
 PREPARED_WITH_SAVED_STATE_SQL = sql.scaled_cells(
-    "FROM application_train",
-    "FROM application_test",
+    "application_train",
+    "application_test",
     "sk_id_curr",
     sql.APPLICATION_NUMBERS,
     sql.APPLICATION_TEXTS,

@@ -47,7 +47,7 @@ def modes(rows: str, key: str, columns: list[str]) -> str:
 
 
 def auc(rows: str, by: str) -> str:
-    """Class sizes and ROC AUC of ``score`` against ``target`` per group, by the rank-sum formula."""
+    """Class sizes and ROC AUC of ``score`` against ``target`` per group, from rank sums."""
     return f"""
         SELECT {by}, count(score) FILTER (target = 1) AS n_pos,
                count(score) FILTER (target = 0) AS n_neg,
@@ -63,11 +63,11 @@ def auc(rows: str, by: str) -> str:
 def scaled_cells(
     fitted: str, applied: str, key: str, number_columns: list[str], text_columns: list[str]
 ) -> str:
-    """Every standardized feature of the rows ``applied``, with statistics of the rows ``fitted``."""
+    """Every standardized feature of the table ``applied``, with the statistics of ``fitted``."""
     return f"""
         WITH both_sides AS (
-            SELECT true AS fits, * FROM ({fitted}) UNION ALL BY NAME
-            SELECT false AS fits, * FROM ({applied})),
+            SELECT true AS fits, * FROM {fitted} UNION ALL BY NAME
+            SELECT false AS fits, * FROM {applied}),
         levels AS (
             UNPIVOT (SELECT fits, {key}, {each(f"{LEVEL} AS @", text_columns)} FROM both_sides)
             ON {each("@", text_columns)} INTO NAME source VALUE level),
@@ -80,12 +80,15 @@ def scaled_cells(
                    (levels.level = codes.level)::INT::DOUBLE AS value
             FROM levels JOIN codes USING (source)
             UNION ALL
-            SELECT * FROM (SELECT fits, {key}, {each("@::DOUBLE AS @", number_columns)} FROM both_sides)
+            SELECT *
+            FROM (SELECT fits, {key}, {each("@::DOUBLE AS @", number_columns)} FROM both_sides)
             UNPIVOT INCLUDE NULLS (value FOR feature IN ({each("@", number_columns)}))),
         moments AS (
-            SELECT feature, avg(coalesce(value, 0)) AS mean, stddev_pop(coalesce(value, 0)) AS spread
+            SELECT feature, avg(coalesce(value, 0)) AS mean,
+                   stddev_pop(coalesce(value, 0)) AS spread
             FROM cells WHERE fits GROUP BY feature HAVING 5 * count(value) >= count(*))
-        SELECT {key}, feature, (coalesce(value, 0) - mean) / coalesce(nullif(spread, 0), 1) AS scaled
+        SELECT {key}, feature,
+               (coalesce(value, 0) - mean) / coalesce(nullif(spread, 0), 1) AS scaled
         FROM cells JOIN moments USING (feature) WHERE NOT fits
     """
 

@@ -18,7 +18,8 @@ def _cut_sql(steps: str, run: str, step: str, metric: str, can_stall: str, patie
                 AS stalls
             FROM ({steps})),
         stretches AS (
-            SELECT *, count(*) FILTER (NOT stalls) OVER (PARTITION BY {run} ORDER BY {step}) AS stretch
+            SELECT *, count(*) FILTER (NOT stalls)
+                OVER (PARTITION BY {run} ORDER BY {step}) AS stretch
             FROM flagged),
         counted AS (
             SELECT *, count(*) FILTER (stalls)
@@ -73,14 +74,15 @@ def best_trial_per_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BEST_TRIAL_PER_STAGE_SQL = f"""
-    SELECT *, max(best_auc) OVER (PARTITION BY search_id ORDER BY stage
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS incumbent_auc,
+    SELECT *, max(best_auc) OVER (
+               PARTITION BY search_id ORDER BY stage
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS incumbent_auc,
            incumbent_auc IS NULL OR best_auc > incumbent_auc AS improved
     FROM (
         SELECT search_id, stage, trial_id, best_auc, best_round,
                count(*) OVER (PARTITION BY search_id, stage) AS n_trials
         FROM search_trials JOIN ({BEST_ROUND_PER_TRIAL_SQL}) USING (trial_id)
-        QUALIFY row_number() OVER (PARTITION BY search_id, stage ORDER BY best_auc DESC, trial_id) = 1)
+        QUALIFY rank() OVER (PARTITION BY search_id, stage ORDER BY best_auc DESC, trial_id) = 1)
 """
 
 
@@ -89,10 +91,14 @@ def tuned_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
     return trial_logs.final_parameters(_stage_winners(spark, data_dir), LEAF_WISE_START)
 
 
+_LAST_SET_VALUES = [
+    f"coalesce(arg_max({name}, stage), {start}) AS {name}"
+    for name, start in LEAF_WISE_START.items()
+]
 TUNED_PARAMETERS_SQL = f"""
     SELECT search_id, arg_max(trial_id, stage) AS trial_id, max(best_auc) AS best_auc,
         arg_max(best_round, stage) AS best_round,
-        {", ".join(f"coalesce(arg_max({p}, stage), {v}) AS {p}" for p, v in LEAF_WISE_START.items())}
+        {", ".join(_LAST_SET_VALUES)}
     FROM ({BEST_TRIAL_PER_STAGE_SQL}) JOIN search_trials USING (search_id, stage, trial_id)
     WHERE improved GROUP BY search_id
 """

@@ -27,6 +27,13 @@ def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse an output path that holds anything but an earlier output, finished or interrupted."""
+    was_written = any(exists(spark, child(path, sign)) for sign in ("_SUCCESS", "_temporary"))
+    if not was_written and any(not n.startswith("part-") for n in list_sizes(spark, path)):
+        raise FileExistsError(f"{path} is not the output of an earlier run and is left alone")
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it is either wholly there or not at all."""
     file_system, location = _resolve(spark, path)

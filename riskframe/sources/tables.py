@@ -64,6 +64,7 @@ def require_columns(path: str, declared: Iterable[str], found: Iterable[str]) ->
 def write_table(df: DataFrame, data_dir: str, name: str) -> DataFrame:
     """Write ``df`` as the table ``name``, replacing an earlier one, and return the stored copy."""
     path = table_path(data_dir, name)
+    files.require_replaceable(df.sparkSession, path)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

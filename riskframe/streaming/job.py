@@ -44,6 +44,8 @@ def stored_table(stream: DataFrame, folder: str, key: Sequence[str]) -> KeyedTab
     return KeyedTable(stream.sparkSession, table_folder(folder), key)
 
 
-def each_batch(stream: DataFrame, mode: str, store: Callable[[DataFrame], None]) -> DataStreamWriter:
+def each_batch(
+    stream: DataFrame, mode: str, store: Callable[[DataFrame], None]
+) -> DataStreamWriter:
     """Pass every batch to ``store``. After a stop, the last batch may be passed a second time."""
     return stream.writeStream.outputMode(mode).foreachBatch(lambda batch, _: store(batch))

@@ -29,6 +29,17 @@ def test_from_csv_to_a_merged_feature_table(spark, small_dir, tmp_path):
     assert FeatureStore(spark, str(tmp_path / "features")).read().count() == 201
 
 
+def test_raw_files_are_parsed_and_bad_lines_set_aside(spark, tmp_path):
+    (tmp_path / "raw").mkdir()
+    # Made up for the test; the last line is deliberately corrupted.
+    (tmp_path / "raw" / "monday.csv").write_text('TARGET,SK_ID_CURR\n1,7\n0,"8\n')
+    run("parse", tmp_path / "raw", tmp_path)
+    accepted = pd.read_parquet(tmp_path / "applications.parquet", columns=["sk_id_curr", "target"])
+    rejected = pd.read_parquet(tmp_path / "quarantine.parquet").drop(columns="file_id")
+    assert accepted.to_numpy().tolist() == [[7, 1]]
+    assert rejected.to_numpy().tolist() == [[3, "bad_quoting", '0,"8']]
+
+
 def test_a_stream_catches_up_and_ends(spark, tmp_path):
     payments = [{"sk_id_curr": 1, "amt_payment": amount} for amount in (1.0, 3.0, None)]
     source_rows(spark, "installments_payments", payments).write.parquet(str(tmp_path / "inbox"))

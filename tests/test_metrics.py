@@ -43,7 +43,10 @@ def test_curves_of_a_worked_example(spark):
     assert_rows(metrics.roc_curve(df, "y", "score"), roc(points[:4] + points[5:]))
     assert_rows(
         metrics.precision_recall_curve(df, "y", "score"),
-        [(i, t, tp, fp, tp / (tp + fp) if i else 1, tp / 3) for i, (t, tp, fp) in enumerate(points)],
+        [
+            (i, threshold, tp, fp, tp / (tp + fp) if i else 1, tp / 3)
+            for i, (threshold, tp, fp) in enumerate(points)
+        ],
     )
 
 

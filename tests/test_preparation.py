@@ -15,14 +15,15 @@ from tests.support import assert_rows, rows_of, table
 
 SCHEMA = "id int, income double, rare double, kind string, same string, remark string"
 ROWS = [
-    (i, None if i % 5 == 0 else i * 1.5, 1.0 if i == 0 else None, ["b", None, "A"][i % 3], "x", str(i))
+    (i, i * 1.5 if i % 5 else None, None if i else 1.0, ["b", None, "A"][i % 3], "x", str(i))
     for i in range(10)
 ]
 
 
 def test_stacking_matches_columns_by_name_and_can_be_undone(spark):
     labelled = table(spark, "id int, y int, a string, b int", [(1, 1, "p", 2), (2, 0, None, 3)])
-    stacked = stack_train_test(labelled, table(spark, "b int, a string, id int", [(4, "q", 1)]), "id")
+    unlabelled = table(spark, "b int, a string, id int", [(4, "q", 1)])
+    stacked = stack_train_test(labelled, unlabelled, "id")
     assert_rows(stacked, [(1, True, 1, "p", 2), (2, True, 0, None, 3), (1, False, None, "q", 4)])
     first, second = split_by_origin(stacked, "y")
     assert_rows(first, rows_of(labelled))
@@ -31,8 +32,10 @@ def test_stacking_matches_columns_by_name_and_can_be_undone(spark):
 
 def test_one_hot_sets_one_indicator_per_column_and_none_for_unseen_levels(spark):
     one_hot = OneHot.fit(table(spark, SCHEMA, ROWS), ["remark", "kind", "same"], max_levels=3)
-    assert (one_hot.names, one_hot.dropped) == (["kind_0", "kind_1", "kind_2", "same_0"], ["remark"])
-    new = table(spark, "id int, kind string, same string", [(1, "A", "x"), (2, "b", "?"), (3, None, "x")])
+    assert one_hot.names == ["kind_0", "kind_1", "kind_2", "same_0"]
+    assert one_hot.dropped == ["remark"]
+    rows = [(1, "A", "x"), (2, "b", "?"), (3, None, "x")]
+    new = table(spark, "id int, kind string, same string", rows)
     expected = [(1, [1, 0, 0, 1]), (2, [0, 0, 1, 0]), (3, [0, 1, 0, 1])]
     assert_rows(new.selectExpr("id", one_hot.indicators()), expected)
 

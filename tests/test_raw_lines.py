@@ -94,9 +94,21 @@ def test_head_lines_skip_header_and_blanks(spark, monkeypatch, early_limit):
     monkeypatch.setattr(ordering, "STEPS_PER_BLOCK", 2)
     lines = delivered(spark, ["h", " ", "a", None, "a", "b"], ["h", "c"], ["h"])
     with session_settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": early_limit}):
-        assert_rows(raw_lines.head_lines(lines, 2), [(0, 1, 3, "a"), (0, 2, 5, "a"), (1, 1, 2, "c")])
+        expected = [(0, 1, 3, "a"), (0, 2, 5, "a"), (1, 1, 2, "c")]
+        assert_rows(raw_lines.head_lines(lines, 2), expected)
 
 
 def test_head_lines_are_cut_before_the_shuffle(spark):
     plan = physical_plan(raw_lines.head_lines(delivered(spark, ["h", *"a" * 100]), 50))
     assert "row_number(), 50, Partial" in plan
+
+
+def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
+    contents = {"large": [str(i) * (i % 3) for i in range(900)], "small": ["only"]}
+    for name, lines in contents.items():
+        (tmp_path / name).write_text("\r\n".join(lines))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
+        lines = raw_lines.read_lines(spark, str(tmp_path))
+        named = lines.selectExpr("substring_index(file_id, '/', -1)", "line_no", "raw_line")
+        expected = [(n, *line) for n, lines in contents.items() for line in enumerate(lines, 1)]
+        assert_rows(named, expected)

@@ -23,7 +23,8 @@ def test_every_applicant_lands_in_one_part(spark, awkward_dir, query, share, sla
     parts = query(spark, awkward_dir).toPandas().set_index("sk_id_curr")
     labels = read(awkward_dir, "application_train").set_index("sk_id_curr").target
     assert parts.target.sort_index().equals(labels.sort_index())
-    assert parts.iloc[:, -1].value_counts(normalize=True).to_dict() == pytest.approx(share, abs=slack)
+    shares = parts.iloc[:, -1].value_counts(normalize=True).to_dict()
+    assert shares == pytest.approx(share, abs=slack)
 
 
 def test_one_epoch_draws_both_classes_equally_and_reaches_everyone(spark, awkward_dir):

@@ -17,7 +17,8 @@ def labelled(spark, n_rows, partitions=3):
 
 @pytest.mark.parametrize(("n_rows", "n_valid"), [(0, 0), (1, 1), (11, 3), (15, 3), (5_001, 1_001)])
 def test_holdout_is_exactly_a_fifth_rounded_up(spark, n_rows, n_valid):
-    sides = Counter(row[2] for row in rows_of(sampling.holdout_split(labelled(spark, n_rows), "id")))
+    split = sampling.holdout_split(labelled(spark, n_rows), "id")
+    sides = Counter(side for _, _, side in rows_of(split))
     assert sides == Counter(valid=n_valid, train=n_rows - n_valid)
 
 
@@ -33,7 +34,8 @@ def test_splits_are_random_repeatable_and_need_no_shuffle(spark, split):
 
 
 def test_nobody_changes_sides_in_the_stable_split(spark):
-    few, many = (rows_of(sampling.stable_holdout_split(labelled(spark, n), "id")) for n in (50, 500))
+    few = rows_of(sampling.stable_holdout_split(labelled(spark, 50), "id"))
+    many = rows_of(sampling.stable_holdout_split(labelled(spark, 500), "id"))
     assert set(few) < set(many)
 
 

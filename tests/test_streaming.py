@@ -19,7 +19,12 @@ from tests.support import assert_rows, pairwise_auc, rows_of, source_rows, table
 
 SCHEMA = "row_id bigint, id int, month int, owed double, status string"
 BATCHES = [
-    [(1, 1, -3, 30.0, "late"), (2, 1, -4, 40.0, "late"), (3, 2, -1, 5.0, None), (4, None, -1, 1.0, "")],
+    [
+        (1, 1, -3, 30.0, "late"),
+        (2, 1, -4, 40.0, "late"),
+        (3, 2, -1, 5.0, None),
+        (4, None, -1, 1.0, ""),
+    ],
     [(5, 1, -1, 10.0, "open"), (6, 3, None, None, "b"), (7, 2, -1, None, "alone")],
     [(8, 1, -2, 20.0, "open"), (9, 3, 0, 1.0, "a"), (10, 1, -2, 20.0, "open")],
 ]
@@ -140,9 +145,10 @@ def test_score_quality_holds_when_batches_differ_widely(spark, inbox, monkeypatc
 
     chance = random.Random(3)
     pairs = [(y, round(chance.gauss(y, 1), 2)) for y in [0, 0, 0, 1] * 1_500]
-    in_score_order = [{"target": y, "ext_source_2": s} for y, s in sorted(pairs, key=lambda p: p[1])]
+    pairs.sort(key=lambda pair: pair[1])
+    outcomes = [{"target": y, "ext_source_2": score} for y, score in pairs]
     for start in (0, 2_000, 4_000):
-        inbox.deliver(source_rows(spark, "application_train", in_score_order[start : start + 2_000]))
+        inbox.deliver(source_rows(spark, "application_train", outcomes[start : start + 2_000]))
     stop_after_storing(job(), monkeypatch)
     report = {name: figures for name, *figures in rows_of(job().catch_up())}
     cells = [(1, True), (0, True), (1, False), (0, False)]
