@@ -25,7 +25,8 @@ def score_quality(df: DataFrame, label: str, scores: Sequence[str]) -> DataFrame
 
     The state is one sketch per score and class, so ``df`` may be an endless stream.
     """
-    per_score = aggregate_rows(df, (_summary(label, score) for score in scores))
+    summaries = (_summary(label, score) for score in scores)
+    per_score = aggregate_rows(ordering.in_few_tasks(df), summaries)
     # Ranking ties both ways and averaging makes a tied pair count half.
     low, high = _positive_rank_sum(ties_first=True), _positive_rank_sum(ties_first=False)
     rank_sum = f"({low} + {high}) / 2"
@@ -43,7 +44,7 @@ def curve_points(df: DataFrame, label: str, score: str) -> DataFrame:
     scored = project(df, [label], {"_score": as_double(score)}).where("_score IS NOT NULL")
     percents = range(1, 101)
     shares = [(100 - percent) / 100 for percent in percents]
-    thresholds = scored.approxQuantile("_score", shares, 1 / SKETCH_ACCURACY)
+    thresholds = ordering.in_few_tasks(scored).approxQuantile("_score", shares, 1 / SKETCH_ACCURACY)
     reaching = _rows_reaching(scored, label, sorted(set(thresholds)))
     points = [
         (percent, threshold, *reaching[threshold], *reaching[thresholds[-1]])

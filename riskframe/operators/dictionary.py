@@ -41,7 +41,7 @@ def count_few_levels(
 def number_levels(levels: DataFrame) -> DataFrame:
     """Entries ``(column_name, category, code)`` for the distinct rows of ``levels``."""
     distinct = materialize(levels.select("column_name", "category").distinct(), "levels")
-    cuts = ordering.text_cuts(distinct, "category")
+    cuts = ordering.cut_points(distinct, "category")
     ordered = ordering.by_value(distinct, ["column_name"], "category", cuts)
     numbered = ordered.running_sums({"position": "1L"}).rows
     return numbered.selectExpr("column_name", "category", "CAST(position - 1 AS INT) AS code")
@@ -111,16 +111,18 @@ class Dictionary:
         encoded = with_elements(df, code_array(self.inline), self.inline)
         for name in self.columns:
             if name not in self.inline:
-                encoded = self._join_codes(encoded, name)
-        return encoded
+                encoded = self._join_codes(encoded, name, df)
+        return project(encoded, df.columns, {})
 
-    def _join_codes(self, df: DataFrame, column: str) -> DataFrame:
+    def _join_codes(self, encoded: DataFrame, column: str, original: DataFrame) -> DataFrame:
+        """Hot levels are looked for in the ``original`` rows, so no earlier join runs twice."""
         entries = self.stored.where(F.col("column_name") == column)
         lookup = entries.selectExpr("category AS _level", "code AS _code")
-        facts = df.selectExpr("*", f"{level_of(column)} AS _level").drop(column)
-        columns = {name: quoted(name) for name in df.columns}
-        code = f"coalesce(_code, {self.sizes[column]})"
-        return project(lookup_join(facts, lookup, "_level"), (), columns | {column: code})
+        level = f"{level_of(column)} AS _level"
+        facts = encoded.selectExpr("*", level).drop(column)
+        joined = lookup_join(facts, lookup, "_level", original.selectExpr(level))
+        code = f"coalesce(_code, {self.sizes[column]}) AS {quoted(column)}"
+        return joined.selectExpr("*", code).drop("_level", "_code")
 
 
 def _sizes(entries: DataFrame) -> dict[str, int]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,6 +40,11 @@ class StoppingRule:
         """Whether a run with these :meth:`stalls` is over."""
         return bool(stalls) and stalls[-1] >= self.patience
 
+    def certain_steps(self, metrics: Sequence[float | None], limit: int) -> range:
+        """The next steps that a run numbered from 0 takes even if it never gains again."""
+        without_gain = [*metrics, *[None] * (limit - len(metrics))]
+        return range(len(metrics), len(self.stalls(enumerate(without_gain))))
+
     def cut(self, log: DataFrame, run: str, step: str, metric: str, span: int) -> DataFrame:
         """Add ``n_stalled`` to logged runs and leave out the steps after each run's end.
 

@@ -66,7 +66,7 @@ def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | No
     values = melt_numbers(project(df, (), clamped), list(clamped)).where("value IS NOT NULL")
     with cached(values.groupBy("column_name", "value").agg(F.expr("count(1) AS n"))) as counts:
         ordered = ordering.by_value(
-            counts, ["column_name"], "value", ordering.number_cuts(counts, "value")
+            counts, ["column_name"], "value", ordering.cut_points(counts, "value")
         )
         ranked = ordered.running_sums({"upto": "n"}, totals={"size": "n"}).rows
         middle = ranked.where("2 * upto >= size AND 2 * (upto - n) <= size")
@@ -85,4 +85,4 @@ def _clamp(column: str, low: float, high: float) -> str:
 
 
 def _aggregate_once(df: DataFrame, aggregates: Mapping[str, str]) -> dict:
-    return project(df, (), aggregates).first().asDict() if aggregates else {}
+    return project(ordering.in_few_tasks(df), (), aggregates).first().asDict() if aggregates else {}

@@ -38,7 +38,7 @@ def fits_broadcast(df: DataFrame) -> bool:
     return (df.selectExpr(size).first()[0] or 0) <= BROADCAST_BYTES
 
 
-def key_filter(entities: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+def key_filter(entities: DataFrame, key: str | list[str]) -> Callable[[DataFrame], DataFrame]:
     """A step that spares a later join with ``entities`` the rows that cannot match.
 
     Few keys are broadcast, and filter a table before it is shuffled. With many, filtering would
@@ -50,21 +50,26 @@ def key_filter(entities: DataFrame, key: str) -> Callable[[DataFrame], DataFrame
     return lambda table: table
 
 
-def lookup_join(facts: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
-    """Left-join a table with one row per key onto facts in which any key may be hot."""
+def lookup_join(
+    facts: DataFrame, lookup: DataFrame, on: str, fact_keys: DataFrame | None = None
+) -> DataFrame:
+    """Left-join a table with one row per key onto facts in which any key may be hot.
+
+    ``fact_keys`` may give the facts' key column from a source that is cheaper to read.
+    """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), on, "left")
-    return salted_join(facts, lookup, on)
+    return salted_join(facts, lookup, on, facts if fact_keys is None else fact_keys)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, on: str) -> DataFrame:
+def salted_join(facts: DataFrame, lookup: DataFrame, on: str, fact_keys: DataFrame) -> DataFrame:
     """A shuffled left join that spreads each hot key over as many tasks as its rows call for.
 
     Only the lookup rows of hot keys are copied. The salt is a hash of the fact row itself, so a
     retried task sends every row to the same place.
     """
     hot_keys = F.broadcast(
-        facts.groupBy(on)
+        fact_keys.groupBy(on)
         .agg(F.expr(f"CAST(ceil(count(1) / {HOT_KEY_ROWS}) AS INT) AS _ways"))
         .where("_ways > 1")
         .orderBy(F.desc("_ways"), on)

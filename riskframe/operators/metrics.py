@@ -133,7 +133,7 @@ def _counts_per_score(
         F.expr("count_if(_label = 1) AS n_pos"), F.expr("count_if(_label = 0) AS n_neg")
     )
     if cuts is None:
-        cuts = ordering.number_cuts(rows, "threshold")
+        cuts = ordering.cut_points(rows, "threshold")
     return ordering.by_value(counts, by, "threshold", cuts, descending=True)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -39,34 +39,28 @@ class OneHot:
 
     def indicators(self) -> str:
         """SQL for all 0/1 indicators of a row, as one array."""
-        return self._expand([[(0, 1)] * len(levels) for levels in self.counts.values()], "int")
+        return self._expand(lambda share: (0, 1), "int")
 
     def scaled_indicators(self) -> str:
         """The same, standardized. An indicator's moments follow from its level's row count."""
-        values = [_standardized(list(levels.values())) for levels in self.counts.values()]
-        return self._expand(values, "double")
+        return self._expand(_standardized, "double")
 
-    def _expand(self, values: list[list[tuple]], element_type: str) -> str:
-        """Of each level's ``(low, high)`` pair, the high value if the row has it, else the low."""
-        table = array_literal(
-            ({"low": [p[0] for p in pairs], "high": [p[1] for p in pairs]} for pairs in values),
-            f"struct<low: array<{element_type}>, high: array<{element_type}>>",
-        )
-        switched = """concat(
-            slice(_values.low, 1, _code),
-            slice(_values.high, _code + 1, 1),
-            slice(_values.low, _code + 2, size(_values.low))
-        )"""
-        codes = code_array(self.counts)
-        return f"flatten(zip_with({codes}, {table}, (_code, _values) -> {switched}))"
+    def _expand(self, values_for: Callable[[float], tuple], element_type: str) -> str:
+        """``values_for`` gives what a miss and a hit become, from the level's share of the rows."""
+        indicators = []
+        for slot, levels in enumerate(self.counts.values()):
+            n_rows = sum(levels.values())
+            for code, count in enumerate(levels.values()):
+                miss, hit = values_for(count / n_rows)
+                indicators.append({"slot": slot, "code": code, "miss": miss, "hit": hit})
+        layout = f"struct<slot: int, code: int, miss: {element_type}, hit: {element_type}>"
+        value = "IF(_codes[_it.slot] = _it.code, _it.hit, _it.miss)"
+        values = f"transform({array_literal(indicators, layout)}, _it -> {value})"
+        # The outer lambda only names the row's codes, so that they are looked up once.
+        return f"transform(array({code_array(self.counts)}), _codes -> {values})[0]"
 
 
-def _standardized(counts: list[int]) -> list[tuple[float, float]]:
-    """What 0 and 1 become for each level's indicator; a constant indicator is only centred."""
-    n_rows = sum(counts)
-    pairs = []
-    for count in counts:
-        share, rest = count / n_rows, (n_rows - count) / n_rows
-        deviation = math.sqrt(share * rest) or 1.0
-        pairs.append((-share / deviation, rest / deviation))
-    return pairs
+def _standardized(share: float) -> tuple[float, float]:
+    """What 0 and 1 become; a constant indicator is only centred."""
+    deviation = math.sqrt(share * (1 - share)) or 1.0
+    return -share / deviation, (1 - share) / deviation

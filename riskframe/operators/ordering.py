@@ -22,7 +22,6 @@ MIN_BLOCKS = 64
 MAX_BLOCKS = 32_768
 STEPS_PER_BLOCK = 65_536
 SAMPLES_PER_BLOCK = 16
-SKETCHED_SHARE = 0.05
 
 
 @dataclass(frozen=True)
@@ -120,20 +119,18 @@ def block_count(spark: SparkSession) -> int:
     return min(max(4 * tasks, MIN_BLOCKS), MAX_BLOCKS)
 
 
-def number_cuts(df: DataFrame, column: str) -> list[float]:
-    """Cut points that divide a numeric column's rows about evenly, from a quantile sketch."""
-    blocks = block_count(df.sparkSession)
-    shares = [i / blocks for i in range(1, blocks)]
-    sample = df.select(column).sample(fraction=SKETCHED_SHARE, seed=0)
-    return sorted(set(sample.approxQuantile(column, shares, 0.5 / blocks)))
+def in_few_tasks(df: DataFrame) -> DataFrame:
+    """Rows to be sketched. Each task hands in a sketch, so their number must stay bounded."""
+    return df.coalesce(block_count(df.sparkSession))
 
 
-def text_cuts(distinct_rows: DataFrame, column: str) -> list[str]:
-    """Cut points that divide distinct texts about evenly, from a sample of bounded size."""
-    wanted = SAMPLES_PER_BLOCK * block_count(distinct_rows.sparkSession)
-    share = min(1.0, wanted / max(distinct_rows.count(), 1))
-    sample = distinct_rows.select(column).sample(fraction=share, seed=0).collect()
-    return sorted({row[0] for row in sample})[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]
+def cut_points(df: DataFrame, column: str) -> list:
+    """Values that divide a column's rows about evenly, from a sample whose size is fixed."""
+    wanted = SAMPLES_PER_BLOCK * block_count(df.sparkSession)
+    share = min(1.0, wanted / max(df.count(), 1))
+    sample = df.select(column).sample(fraction=share, seed=0).dropna().collect()
+    in_order = sorted(row[0] for row in sample)
+    return sorted(set(in_order[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]))
 
 
 def with_block(df: DataFrame, column: str, cuts: Sequence) -> DataFrame:
@@ -165,10 +162,15 @@ def by_hash(df: DataFrame, by: Sequence[str], key: str, seed: int) -> Ordered:
     return Ordered(blocked, tuple(by), (F.expr(draw), F.col(key)))
 
 
+def value_ranges(df: DataFrame, *columns: str) -> list[range]:
+    """For each integer column, all numbers from its least to its greatest value."""
+    bounds = df.agg(*(F.array(F.min(name), F.max(name)) for name in columns)).first()
+    return [range(0) if low is None else range(low, high + 1) for low, high in bounds]
+
+
 def step_span(df: DataFrame, step: str) -> int:
     """How many different values an integer column can hold at most, judging by its range."""
-    low, high = df.agg(F.min(step), F.max(step)).first()
-    return 0 if low is None else high - low + 1
+    return len(value_ranges(df, step)[0])
 
 
 def by_step(df: DataFrame, by: Sequence[str], step: str, span: int) -> Ordered:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import as_double, level_of, text_columns
 from riskframe.functions.sql_text import array_of, quoted, text_literal
+from riskframe.operators.ordering import in_few_tasks
 from riskframe.operators.reshape import (
     aggregate_rows,
     melt_array,
@@ -90,7 +91,7 @@ def approx_level_counts(df: DataFrame) -> DataFrame:
     # The sketch skips empty text, which is a level here, so it is fed hashes.
     sketches = (f"hll_sketch_agg(xxhash64({level_of(c)}), {LEVEL_SKETCH_BITS})" for c in columns)
     sizes = array_of((f"hll_sketch_estimate({sketch})" for sketch in sketches), "bigint")
-    counted = df.selectExpr("count(1) AS n_rows", f"{sizes} AS sizes")
+    counted = in_few_tasks(df).selectExpr("count(1) AS n_rows", f"{sizes} AS sizes")
     profile = melt_array(counted, ["n_rows"], "sizes", columns, ("column_name", "approx_levels"))
     return profile.selectExpr(
         "column_name", "n_rows", "approx_levels", f"{_band('approx_levels')} AS band"

@@ -7,7 +7,7 @@ depend on row order or partitioning, and a recomputed partition comes out the sa
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from fractions import Fraction
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import seeded_hash
 from riskframe.functions.sql_text import quoted
 from riskframe.operators import ordering
+from riskframe.operators.reshape import union_all
 from riskframe.sources.scratch import cached, checkpointed
 
 SPLIT = "split"
@@ -29,7 +30,7 @@ HOLDOUT_FRACTION = 0.2
 HOLDOUT_SEED = 666
 N_FOLDS = 5
 FOLD_SEED = 42
-MAX_BROADCAST_DRAWS = 1_000_000
+MAX_BROADCAST_DRAWS = 1_500_000
 
 _POSITION = "_position"
 
@@ -37,7 +38,14 @@ _POSITION = "_position"
 def holdout_split(
     df: DataFrame, key: str, fraction: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED
 ) -> DataFrame:
-    """Add ``split``: ``valid`` for exactly ``ceil(fraction * n)`` random rows, else ``train``.
+    """Add ``split``: ``valid`` for exactly ``ceil(fraction * n)`` random rows, else ``train``."""
+    return _with_split(df, holdout_condition(df, key, fraction, seed))
+
+
+def holdout_condition(
+    df: DataFrame, key: str, fraction: float = HOLDOUT_FRACTION, seed: int = HOLDOUT_SEED
+) -> str:
+    """SQL that is true for the rows of ``df`` that :func:`holdout_split` holds out.
 
     Those are the rows with the lowest hashes. Counting keys per hash range shows in which range
     the boundary lies, and only that range is sorted; the table itself is never shuffled.
@@ -50,9 +58,9 @@ def holdout_split(
         if wanted <= size:
             draws = keys.where(F.col(ordering.BLOCK) == block).selectExpr(f"{draw} AS draw")
             boundary = draws.orderBy("draw").limit(wanted).agg(F.max("draw")).first()[0]
-            return _with_split(df, f"{draw} <= {boundary}L")
+            return f"{draw} <= {boundary}L"
         wanted -= size
-    return _with_split(df, "false")
+    return "false"
 
 
 def stable_holdout_split(
@@ -109,20 +117,22 @@ class BalancedSampler:
 
     def batches(self, shape: EpochShape, seed: int) -> DataFrame:
         """One row per draw, with its ``batch_no`` and ``draw_no``."""
-        return self._pick(self._draws(shape, seed), shape).drop(_POSITION)
+        return self._pick(self._draws(shape, seed), shape.n_draws).drop(_POSITION)
 
     @contextmanager
-    def epoch(self, shape: EpochShape, seed: int, n_partitions: int) -> Iterator[DataFrame]:
-        """The rows of :meth:`batches` without their numbers, to be read many times in a block.
+    def epochs(
+        self, shape: EpochShape, seeds: Sequence[int], n_partitions: int
+    ) -> Iterator[list[DataFrame]]:
+        """For each seed the rows of its :meth:`batches`, from one scan, to be read within a block.
 
         A row is shuffled and cached once, however often it was drawn, and only then repeated.
         """
-        tally = self._draws(shape, seed).groupBy(self.label, _POSITION).count()
-        picked = self._pick(tally.withColumnRenamed("count", "_copies"), shape)
-        placed = picked.repartition(n_partitions, _POSITION)
-        with cached(placed.sortWithinPartitions(_POSITION, self.label)) as spread:
-            repeated = spread.selectExpr("*", "explode(sequence(1L, _copies)) AS _copy")
-            yield repeated.drop(_POSITION, "_copies", "_copy")
+        draws = union_all(self._draws(shape, s).withColumn("seed", F.lit(s)) for s in set(seeds))
+        copies = F.array(*(F.count_if(F.col("seed") == seed).cast("int") for seed in seeds))
+        tally = draws.groupBy(self.label, _POSITION).agg(copies.alias("_copies"))
+        placed = self._pick(tally, shape.n_draws * len(seeds)).repartition(n_partitions, _POSITION)
+        with cached(placed.sortWithinPartitions(_POSITION, self.label).drop(_POSITION)) as rows:
+            yield [_repeated(rows, f"_copies[{i}]").drop("_copies") for i in range(len(seeds))]
 
     def _draws(self, shape: EpochShape, seed: int) -> DataFrame:
         positives = round(shape.batch_size * shape.positive_share)
@@ -139,8 +149,8 @@ class BalancedSampler:
             f"1 + pmod(chance, IF(draw_no < {positives}, {n_pos}L, {n_neg}L)) AS {_POSITION}",
         )
 
-    def _pick(self, draws: DataFrame, shape: EpochShape) -> DataFrame:
-        if shape.n_draws <= MAX_BROADCAST_DRAWS:
+    def _pick(self, draws: DataFrame, most_rows: int) -> DataFrame:
+        if most_rows <= MAX_BROADCAST_DRAWS:
             draws = F.broadcast(draws)
         return self.numbered.join(draws, [self.label, _POSITION])
 
@@ -149,6 +159,10 @@ def _number_within_classes(df: DataFrame, key: str, label: str, seed: int) -> Da
     return ordering.by_hash(df, [label], key, seed).running_sums({_POSITION: "1L"}).rows
 
 
+def _repeated(df: DataFrame, times: str) -> DataFrame:
+    return df.selectExpr("*", f"explode(array_repeat(0, {times})) AS _copy").drop("_copy")
+
+
 def _with_split(df: DataFrame, is_valid: str) -> DataFrame:
     return df.selectExpr("*", f"IF({is_valid}, 'valid', 'train') AS {SPLIT}")
 

@@ -13,6 +13,7 @@ from riskframe.operators.sampling import N_FOLDS
 
 # Means are rounded so that equal curves tie, in whatever order their folds were added up.
 MEAN_DECIMALS = 9
+MAX_FOLD_SLOTS = 20
 
 
 def epoch_outcomes(epoch_log: DataFrame, rule: StoppingRule = EPOCH_RULE) -> DataFrame:
@@ -38,18 +39,11 @@ def mean_curves(
     Repeated rows count once and boosting rounds that lack a fold are ignored. The rule then cuts
     each curve.
     """
-    results = cv_log.where("fold_auc IS NOT NULL").select(
-        "trial_id", "boost_round", "fold", "fold_auc"
-    )
-    means = (
-        results.distinct()
-        .groupBy("trial_id", "boost_round")
-        .agg(F.expr("count(1) AS n_folds"), F.expr("avg(fold_auc) AS mean_auc"))
-        .where(f"n_folds = {n_folds}")
-        .selectExpr("trial_id", "boost_round", f"round(mean_auc, {MEAN_DECIMALS}) AS mean_auc")
-    )
-    span = ordering.step_span(cv_log, "boost_round")
-    return rule.cut(means, "trial_id", "boost_round", "mean_auc", span)
+    folds, boost_rounds = ordering.value_ranges(cv_log, "fold", "boost_round")
+    complete = _add_up_folds(cv_log, folds).where(f"n_results = {n_folds}")
+    mean = f"round(total / {n_folds}, {MEAN_DECIMALS}) AS mean_auc"
+    means = complete.selectExpr("trial_id", "boost_round", mean)
+    return rule.cut(means, "trial_id", "boost_round", "mean_auc", span=len(boost_rounds))
 
 
 def best_rounds(
@@ -93,3 +87,19 @@ def final_parameters(winners: DataFrame, starting: Mapping[str, float]) -> DataF
         for name, value in starting.items()
     )
     return winners.where("improved").groupBy("search_id").agg(*last_winner, *parameters)
+
+
+def _add_up_folds(cv_log: DataFrame, folds: range) -> DataFrame:
+    """Per trial and boosting round, the number and total of its folds' results, each counted once.
+
+    With few folds each gets a slot of its own, which absorbs repeats without a second shuffle.
+    """
+    key = ("trial_id", "boost_round")
+    if not 0 < len(folds) <= MAX_FOLD_SLOTS:
+        results = cv_log.select(*key, "fold", "fold_auc").distinct().groupBy(*key)
+        return results.agg(F.count("fold_auc").alias("n_results"), F.sum("fold_auc").alias("total"))
+    slots = [f"max(IF(fold = {fold}, fold_auc, NULL))" for fold in folds]
+    n_results = " + ".join(f"CAST({slot} IS NOT NULL AS INT)" for slot in slots)
+    total = " + ".join(f"coalesce({slot}, 0D)" for slot in slots)
+    per_round = cv_log.groupBy(*key)
+    return per_round.agg(F.expr(n_results).alias("n_results"), F.expr(total).alias("total"))

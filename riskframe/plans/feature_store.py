@@ -51,9 +51,10 @@ class FeatureStore:
             features = recipe.build(applications, sources)
         self.table.replace(features, BUILD_LABEL, folder)
         saved = self.read()
-        n_rows = saved.count()
-        for stage, n_columns in recipe.widths(applications.columns).items():
-            logger.info("shape after %s: %d rows, %d columns", stage, n_rows, n_columns)
+        n_rows, widths = saved.count(), recipe.widths(applications.columns)
+        shapes = {stage: {"rows": n_rows, "columns": width} for stage, width in widths.items()}
+        logger.info("shape after each history: %s", shapes)
+        files.write_json(self.spark, files.child(self.table.path, "build_shapes.json"), shapes)
         return saved
 
     def merge(self, delivery: Mapping[str, DataFrame], delivery_id: str) -> DataFrame:

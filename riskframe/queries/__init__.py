@@ -2,7 +2,7 @@
 
 A query that writes files takes an optional ``output_dir``; without one it uses a scratch folder
 that lasts until the Spark application ends. Where plain SQL can state a result, a ``*_SQL``
-constant next to the query does so in DuckDB's dialect, and the tests compare the two.
+constant in the same module does so in DuckDB's dialect, and the tests compare the two.
 """
 
 from __future__ import annotations

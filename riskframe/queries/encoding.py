@@ -8,8 +8,7 @@ from riskframe.functions.columns import project, text_columns
 from riskframe.operators.assembly import assemble
 from riskframe.operators.dictionary import Dictionary, number_levels
 from riskframe.operators.one_hot import OneHot
-from riskframe.operators.reshape import melt_levels
-from riskframe.plans.matrices import TreeMatrix
+from riskframe.operators.reshape import melt_levels, split_by_origin
 from riskframe.plans.recipe import ROW_KEY, read_applications
 from riskframe.queries import sql_parts as sql
 from riskframe.sources.schemas import APPLICANT, LABEL, declared_types
@@ -24,13 +23,6 @@ def category_dictionary(
     return _save_dictionary(read_applications(spark, data_dir), output_dir)
 
 
-CATEGORY_DICTIONARY_SQL = sql.union(
-    f"""SELECT DISTINCT '@' AS column_name, {sql.LEVEL} AS category, {sql.CODE} AS code
-        FROM {sql.APPLICATIONS}""",
-    sql.APPLICATION_TEXTS,
-)
-
-
 def label_encode_previous(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -41,12 +33,6 @@ def label_encode_previous(
     return dictionary.encode(previous)
 
 
-ENCODED_PREVIOUS_SQL = f"""
-    SELECT * REPLACE ({sql.each(f"{sql.CODE} AS @", sql.texts("previous_application"))})
-    FROM previous_application
-"""
-
-
 def encode_with_saved_dictionary(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -57,16 +43,6 @@ def encode_with_saved_dictionary(
     return dictionary.encode(new.select(APPLICANT, *dictionary.columns))
 
 
-_SAVED_CODE = f"""coalesce(
-    (SELECT min(code) FROM (SELECT {sql.LEVEL} AS level, {sql.CODE} AS code FROM application_train)
-     WHERE level = coalesce(new.@, 'NULL')),
-    (SELECT count(DISTINCT {sql.LEVEL}) FROM application_train))::INT AS @
-"""
-ENCODED_WITH_SAVED_DICTIONARY_SQL = f"""
-    SELECT sk_id_curr, {sql.each(_SAVED_CODE, sql.APPLICATION_TEXTS)} FROM application_test AS new
-"""
-
-
 def one_hot_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications' text as 0/1 indicators, without columns of more than 100 levels.
 
@@ -78,8 +54,51 @@ def one_hot_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return expanded.withMetadata("indicators", {"names": one_hot.names})
 
 
+def assemble_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled applications as feature array, categorical slots, label pair and class weight."""
+    applications = read_applications(spark, data_dir)
+    dictionary = Dictionary.fit(applications, text_columns(applications))
+    labelled, _ = split_by_origin(applications, LABEL)
+    return assemble(dictionary.encode(labelled), APPLICANT, LABEL, dictionary.columns)
+
+
+def _save_dictionary(df: DataFrame, output_dir: str | None) -> DataFrame:
+    entries = number_levels(melt_levels(df, text_columns(df)))
+    return _store(entries, output_dir)
+
+
+def _store(entries: DataFrame, output_dir: str | None) -> DataFrame:
+    output_dir = output_dir or scratch_folder(entries.sparkSession, "codes")
+    return write_table(entries, output_dir, "dictionary")
+
+
+# The same results in plain SQL.
+
+CATEGORY_DICTIONARY_SQL = sql.union(
+    f"""SELECT DISTINCT '@' AS column_name, {sql.LEVEL} AS category, {sql.CODE} AS code
+        FROM {sql.APPLICATIONS}""",
+    sql.APPLICATION_TEXTS,
+)
+
+ENCODED_PREVIOUS_SQL = f"""
+    SELECT * REPLACE ({sql.each(f"{sql.CODE} AS @", sql.texts("previous_application"))})
+    FROM previous_application
+"""
+
+_SAVED_CODE = f"""coalesce(
+    (SELECT min(code) FROM (SELECT {sql.LEVEL} AS level, {sql.CODE} AS code FROM application_train)
+     WHERE level = coalesce(new.@, 'NULL')),
+    (SELECT count(DISTINCT {sql.LEVEL}) FROM application_train))::INT AS @
+"""
+
+ENCODED_WITH_SAVED_DICTIONARY_SQL = f"""
+    SELECT sk_id_curr, {sql.each(_SAVED_CODE, sql.APPLICATION_TEXTS)} FROM application_test AS new
+"""
+
 _CODE_AND_SIZE = f"{sql.CODE} AS @, count(DISTINCT {sql.LEVEL}) OVER () AS n_@"
+
 _INDICATORS = "[(code = @)::INT FOR code IN range(IF(n_@ <= 100, n_@, 0))]"
+
 ONE_HOT_APPLICATIONS_SQL = f"""
     SELECT sk_id_curr, is_train,
            {sql.each(_INDICATORS, sql.APPLICATION_TEXTS, " || ")} AS indicators
@@ -87,18 +106,12 @@ ONE_HOT_APPLICATIONS_SQL = f"""
           FROM {sql.APPLICATIONS})
 """
 
-
-def assemble_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled applications as feature array, categorical slots, label pair and class weight."""
-    matrix = TreeMatrix.of(read_applications(spark, data_dir))
-    return assemble(matrix.labelled, APPLICANT, LABEL, matrix.dictionary.columns)
-
-
 _TEXT_SLOTS = [
     slot
     for slot, kind in enumerate(list(declared_types("application_train").values())[2:])
     if kind == "string"
 ]
+
 TRAINING_SET_SQL = f"""
     SELECT sk_id_curr, target, [1 - target, target]::DOUBLE[] AS label_pair,
            IF(target = 1, 2, 1)::DOUBLE AS weight,
@@ -108,13 +121,3 @@ TRAINING_SET_SQL = f"""
           FROM {sql.APPLICATIONS})
     WHERE is_train
 """
-
-
-def _save_dictionary(df: DataFrame, output_dir: str | None) -> DataFrame:
-    entries = number_levels(melt_levels(df, text_columns(df)))
-    return _store(entries, output_dir)
-
-
-def _store(entries: DataFrame, output_dir: str | None) -> DataFrame:
-    output_dir = output_dir or scratch_folder(entries.sparkSession, "codes")
-    return write_table(entries, output_dir, "dictionary")

@@ -14,18 +14,6 @@ from riskframe.sources.tables import read_table
 MAIN_SCORE = "ext_source_2"
 SEGMENTS = ("name_contract_type", "occupation_type", "region_code")
 
-_WITH_POINTS = """
-    WITH steps AS (
-        SELECT ext_source_2 AS threshold, sum(target) AS pos, sum(1 - target) AS neg
-        FROM application_train WHERE ext_source_2 IS NOT NULL GROUP BY threshold),
-    points AS (
-        SELECT threshold, sum(pos) OVER falling::BIGINT AS tp, sum(neg) OVER falling::BIGINT AS fp,
-               row_number() OVER falling AS point_no,
-               coalesce([pos, neg] = lead([pos, neg]) OVER falling, false) AS straight
-        FROM steps WINDOW falling AS (ORDER BY threshold DESC)
-        UNION ALL SELECT NULL, 0, 0, 0, false)
-"""
-
 
 def roc_auc_per_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact ROC AUC of each risk score."""
@@ -34,12 +22,6 @@ def roc_auc_per_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc(named, LABEL, "value", by=["score_name"])
 
 
-ROC_AUC_PER_SCORE_SQL = sql.auc(
-    sql.union("SELECT '@' AS score_name, @ AS score, target FROM application_train", RISK_SCORES),
-    "score_name",
-)
-
-
 def roc_auc_by_segment(spark: SparkSession, data_dir: str, score: str = MAIN_SCORE) -> DataFrame:
     """A score's exact ROC AUC within every contract type, occupation and region."""
     scored = _labelled(spark, data_dir).dropna(subset=[score])
@@ -49,26 +31,11 @@ def roc_auc_by_segment(spark: SparkSession, data_dir: str, score: str = MAIN_SCO
     return metrics.roc_auc(rows, LABEL, score, by=["segment_column", "segment"])
 
 
-_ONE_SEGMENT_SQL = f"""
-    SELECT '@' AS segment_column, {sql.LEVEL} AS segment, ext_source_2 AS score, target
-    FROM application_train WHERE score IS NOT NULL
-"""
-ROC_AUC_BY_SEGMENT_SQL = sql.auc(sql.union(_ONE_SEGMENT_SQL, SEGMENTS), "segment_column, segment")
-
-
 def roc_curve(spark: SparkSession, data_dir: str, score: str = MAIN_SCORE) -> DataFrame:
     """A score's ROC curve, without the points that add nothing to it."""
     return metrics.roc_curve(_labelled(spark, data_dir), LABEL, score)
 
 
-ROC_CURVE_SQL = f"""
-    {_WITH_POINTS}
-    SELECT row_number() OVER (ORDER BY point_no) - 1 AS point_no, threshold, tp, fp,
-           tp / nullif(max(tp) OVER (), 0) AS tpr, fp / nullif(max(fp) OVER (), 0) AS fpr
-    FROM points WHERE points.point_no = 1 OR NOT straight
-"""
-
-
 def precision_recall_curve(
     spark: SparkSession, data_dir: str, score: str = MAIN_SCORE
 ) -> DataFrame:
@@ -76,28 +43,11 @@ def precision_recall_curve(
     return metrics.precision_recall_curve(_labelled(spark, data_dir), LABEL, score)
 
 
-PRECISION_RECALL_CURVE_SQL = f"""
-    {_WITH_POINTS}
-    SELECT point_no, threshold, tp, fp, IF(point_no = 0, 1, tp / (tp + fp)) AS ppv,
-           IF(point_no = 0, 0, tp / nullif(max(tp) OVER (), 0)) AS recall
-    FROM points
-"""
-
-
 def confusion_matrix(spark: SparkSession, data_dir: str, score: str = MAIN_SCORE) -> DataFrame:
     """True against predicted classes, where a score above 0.5 predicts a default."""
     return metrics.confusion_matrix(_labelled(spark, data_dir), LABEL, score)
 
 
-CONFUSION_MATRIX_SQL = """
-    SELECT cells.target, predicted, count(sk_id_curr) AS n_rows
-    FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells (target, predicted)
-    LEFT JOIN application_train AS applications
-        ON applications.target = cells.target AND (ext_source_2 > 0.5)::INT = predicted
-    GROUP BY ALL
-"""
-
-
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each risk score's ROC AUC to within 0.002, from one pass that shuffles no row."""
     quality = approx_metrics.score_quality(_labelled(spark, data_dir), LABEL, RISK_SCORES)
@@ -111,3 +61,52 @@ def approx_curve_points(spark: SparkSession, data_dir: str, score: str = MAIN_SC
 
 def _labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "application_train")
+
+
+# The same results in plain SQL.
+
+_WITH_POINTS = """
+    WITH steps AS (
+        SELECT ext_source_2 AS threshold, sum(target) AS pos, sum(1 - target) AS neg
+        FROM application_train WHERE ext_source_2 IS NOT NULL GROUP BY threshold),
+    points AS (
+        SELECT threshold, sum(pos) OVER falling::BIGINT AS tp, sum(neg) OVER falling::BIGINT AS fp,
+               row_number() OVER falling AS point_no,
+               coalesce([pos, neg] = lead([pos, neg]) OVER falling, false) AS straight
+        FROM steps WINDOW falling AS (ORDER BY threshold DESC)
+        UNION ALL SELECT NULL, 0, 0, 0, false)
+"""
+
+ROC_AUC_PER_SCORE_SQL = sql.auc(
+    sql.union("SELECT '@' AS score_name, @ AS score, target FROM application_train", RISK_SCORES),
+    "score_name",
+)
+
+_ONE_SEGMENT_SQL = f"""
+    SELECT '@' AS segment_column, {sql.LEVEL} AS segment, ext_source_2 AS score, target
+    FROM application_train WHERE score IS NOT NULL
+"""
+
+ROC_AUC_BY_SEGMENT_SQL = sql.auc(sql.union(_ONE_SEGMENT_SQL, SEGMENTS), "segment_column, segment")
+
+ROC_CURVE_SQL = f"""
+    {_WITH_POINTS}
+    SELECT row_number() OVER (ORDER BY point_no) - 1 AS point_no, threshold, tp, fp,
+           tp / nullif(max(tp) OVER (), 0) AS tpr, fp / nullif(max(fp) OVER (), 0) AS fpr
+    FROM points WHERE points.point_no = 1 OR NOT straight
+"""
+
+PRECISION_RECALL_CURVE_SQL = f"""
+    {_WITH_POINTS}
+    SELECT point_no, threshold, tp, fp, IF(point_no = 0, 1, tp / (tp + fp)) AS ppv,
+           IF(point_no = 0, 0, tp / nullif(max(tp) OVER (), 0)) AS recall
+    FROM points
+"""
+
+CONFUSION_MATRIX_SQL = """
+    SELECT cells.target, predicted, count(sk_id_curr) AS n_rows
+    FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) AS cells (target, predicted)
+    LEFT JOIN application_train AS applications
+        ON applications.target = cells.target AND (ext_source_2 > 0.5)::INT = predicted
+    GROUP BY ALL
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from riskframe.operators import raw_lines
 from riskframe.plans.csv_exchange import load_raw_applications
+from riskframe.plans.matrices import write_apart
 from riskframe.plans.recipe import read_applications
 from riskframe.queries import sql_parts as sql
 from riskframe.sources.schemas import RAW_APPLICATION_FIELDS
@@ -14,6 +15,40 @@ from riskframe.sources.tables import read_table
 
 TRIAL_RUN_ROWS = 50
 
+
+def parse_application_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Parse raw application files with differing headers, and give every line's outcome."""
+    lines = read_table(spark, data_dir, "application_csv")
+    return load_raw_applications(lines, output_dir or scratch_folder(spark, "intake"))
+
+
+def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw file's column types, judged from all its lines. Text counts as categorical."""
+    return raw_lines.infer_types(read_table(spark, data_dir, "application_csv"))
+
+
+def head_rows_per_file(
+    spark: SparkSession, data_dir: str, n_rows: int = TRIAL_RUN_ROWS
+) -> DataFrame:
+    """The first data lines of every raw file, for a quick and repeatable trial run."""
+    return raw_lines.head_lines(read_table(spark, data_dir, "application_csv"), n_rows)
+
+
+def stack_applications(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Labelled and unlabelled applications as one table that remembers each row's origin.
+
+    With an ``output_dir``, the stack is split back into its two tables and those are stored.
+    """
+    stacked = read_applications(spark, data_dir)
+    return write_apart(stacked, output_dir) if output_dir else stacked
+
+
+# The same results in plain SQL.
+
 _WITH_FIELDS = r"""
     WITH split AS (
         SELECT file_id, line_no,
@@ -29,6 +64,7 @@ _WITH_FIELDS = r"""
              FOR f IN fields] AS fields
         FROM split LEFT JOIN headers USING (file_id) WHERE line_no <> 1)
 """
+
 _PATTERNS = {
     "string": "(?s).*",
     "int": " *[+-]?[0-9]+ *",
@@ -41,17 +77,10 @@ def _parsed_sql(text: str, kind: str) -> str:
     return f"IF(regexp_full_match({text}, '{_PATTERNS[kind]}'), try_cast({text} AS {kind}), NULL)"
 
 
-def parse_application_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Parse raw application files with differing headers, and give every line's outcome."""
-    lines = read_table(spark, data_dir, "application_csv")
-    return load_raw_applications(lines, output_dir or scratch_folder(spark, "intake"))
-
-
 _PARSED_FIELDS = [
     f"{_parsed_sql(f'raw_{name}', kind)} AS {name}" for name, kind in RAW_APPLICATION_FIELDS.items()
 ]
+
 PARSED_APPLICATION_FILES_SQL = f"""
     {_WITH_FIELDS},
     texts AS (
@@ -72,12 +101,6 @@ PARSED_APPLICATION_FILES_SQL = f"""
     FROM judged
 """
 
-
-def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw file's column types, judged from all its lines. Text counts as categorical."""
-    return raw_lines.infer_types(read_table(spark, data_dir, "application_csv"))
-
-
 FILE_COLUMN_TYPES_SQL = f"""
     {_WITH_FIELDS},
     cells AS (
@@ -94,14 +117,6 @@ FILE_COLUMN_TYPES_SQL = f"""
     FROM cells GROUP BY ALL
 """
 
-
-def head_rows_per_file(
-    spark: SparkSession, data_dir: str, n_rows: int = TRIAL_RUN_ROWS
-) -> DataFrame:
-    """The first data lines of every raw file, for a quick and repeatable trial run."""
-    return raw_lines.head_lines(read_table(spark, data_dir, "application_csv"), n_rows)
-
-
 HEAD_ROWS_PER_FILE_SQL = f"""
     SELECT file_id, row_number() OVER (PARTITION BY file_id ORDER BY line_no)::INT AS row_no,
            line_no, raw_line
@@ -109,10 +124,4 @@ HEAD_ROWS_PER_FILE_SQL = f"""
     QUALIFY row_no <= {TRIAL_RUN_ROWS}
 """
 
-
-def stack_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled and unlabelled applications as one table, which ``split_by_origin`` splits again."""
-    return read_applications(spark, data_dir)
-
-
 STACKED_APPLICATIONS_SQL = f"SELECT * FROM {sql.APPLICATIONS}"

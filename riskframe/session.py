@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Wide rows make generated methods longer than the JVM will compile; split those up instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Trials and batches repeat the same plans, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Streaming rollups hold one entry per applicant, which is more than a heap should.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -27,6 +27,12 @@ def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """How many entries a folder has. Unlike listing them, this takes no call per entry."""
+    file_system, location = _resolve(spark, folder)
+    return len(file_system.listStatus(location)) if file_system.exists(location) else 0
+
+
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds anything but an earlier output, finished or interrupted."""
     was_written = any(exists(spark, child(path, sign)) for sign in ("_SUCCESS", "_temporary"))

@@ -51,12 +51,16 @@ class KeyedTable:
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._commits: list[Commit] = []
         self._schemas: dict[str, StructType] = {}
 
     def commits(self) -> list[Commit]:
         """The published writes, oldest first."""
-        names = files.list_sizes(self.spark, files.child(self.path, "commits"))
-        return [Commit.from_marker(name) for name in sorted(names) if name[0].isdigit()]
+        folder = files.child(self.path, "commits")
+        if files.count_entries(self.spark, folder) != len(self._commits):
+            names = sorted(files.list_sizes(self.spark, folder))
+            self._commits = [Commit.from_marker(name) for name in names if name[0].isdigit()]
+        return list(self._commits)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -97,6 +101,9 @@ class KeyedTable:
         commit = Commit(number, kind, folder.rsplit("/", 1)[-1], label)
         rows.write.parquet(files.child(folder, "rows"))
         files.create_marker(self.spark, files.child(self.path, "commits", commit.marker))
+        self._commits.append(commit)
+        if kind == SNAPSHOT:
+            self._schemas.clear()
         self._schemas[commit.folder] = rows.schema
 
     def _rows(self, commit: Commit) -> DataFrame:

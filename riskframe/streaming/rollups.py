@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 
 from riskframe.functions.columns import project, with_expressions
 from riskframe.functions.sql_text import quoted
+from riskframe.operators.joins import key_filter
 from riskframe.operators.reshape import melt_levels
 from riskframe.operators.rollups import Measure, Part, Rollup, leading_level, row_count
+from riskframe.sources.scratch import cached
 from riskframe.streaming.job import StreamJob, each_batch, stored_table
 
 ALL_ROWS = "_all_rows"
@@ -45,10 +47,10 @@ def stream_rollup_with_modes(
     modes = {name: f"{LEADERS}[{slot}].category" for slot, name in enumerate(columns)}
 
     def store(changed_levels: DataFrame) -> None:
-        rows = per_key.apply(changed_levels)
-        if table.commits():
-            rows = _with_stored_leaders(rows, table.read(), key)
-        table.upsert(with_expressions(rows, modes))
+        with cached(per_key.apply(changed_levels)) as rows:
+            if table.commits():
+                rows = _with_stored_leaders(rows, table.read(), key)
+            table.upsert(with_expressions(rows, modes))
 
     writer = each_batch(per_level.apply(levels), "update", store)
     return StreamJob(writer, folder, lambda: table.read().drop(LEADERS))
@@ -64,6 +66,7 @@ def _leaders(columns: Sequence[str]) -> Measure:
 
 
 def _with_stored_leaders(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
-    joined = rows.join(project(stored, key, {"_stored": LEADERS}), key, "left")
+    earlier = project(stored, key, {"_stored": LEADERS}).transform(key_filter(rows, key))
+    joined = rows.join(earlier, key, "left")
     best = f"transform({LEADERS}, (leader, slot) -> least(leader, _stored[slot]))"
     return with_expressions(joined, {LEADERS: best}).drop("_stored")

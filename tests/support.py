@@ -83,12 +83,15 @@ def _without_nan(rows: pa.Table) -> pa.Table:
     return pa.table(columns, schema=rows.schema)
 
 
-def _order(value):
-    if isinstance(value, tuple | list):
-        return (1, [_order(element) for element in value])
-    if value is None:
-        return (0,)
-    return (1, round(value, 6) if isinstance(value, float) else value)
+def _order(values) -> tuple:
+    """A sort key that puts nulls first and ignores rounding noise."""
+    return tuple(() if value is None else (_comparable(value),) for value in values)
+
+
+def _comparable(value):
+    if isinstance(value, float):
+        return round(value, 6)
+    return _order(value) if isinstance(value, list) else value
 
 
 def _same(found, wanted) -> bool:

@@ -24,6 +24,13 @@ def test_live_rule(aucs, stalls):
     assert EPOCH_RULE.stalls(enumerate(aucs)) == stalls
 
 
+def test_steps_that_are_taken_whatever_their_results():
+    assert EPOCH_RULE.certain_steps([], limit=30) == range(5)
+    assert EPOCH_RULE.certain_steps([], limit=2) == range(2)
+    assert EPOCH_RULE.certain_steps(A_GAIN_RESETS[:5], limit=30) == range(5, 7)
+    assert not EPOCH_RULE.certain_steps(SECOND_EPOCH_IS_FREE, limit=30)
+
+
 def test_logged_runs_ignore_repeats_and_missing_results(spark):
     runs = [EQUALLING_IS_NO_GAIN, SECOND_EPOCH_IS_FREE, A_GAIN_RESETS, [None], [None, None, 0.5]]
     rows = [(run, epoch, auc) for run, aucs in enumerate(runs) for epoch, auc in enumerate(aucs)]
@@ -52,7 +59,9 @@ def test_replay_agrees_with_the_live_rule_across_blocks(spark, monkeypatch, rule
     assert_rows(rule.cut(log, "run", "step", "auc", span=60), expected)
 
 
-def test_incomplete_boosting_rounds_neither_stall_nor_interrupt(spark):
+@pytest.mark.parametrize("slots", [trial_logs.MAX_FOLD_SLOTS, 1])
+def test_incomplete_boosting_rounds_neither_stall_nor_interrupt(spark, monkeypatch, slots):
+    monkeypatch.setattr(trial_logs, "MAX_FOLD_SLOTS", slots)
     curve = [(0.5, 0.7), (0.6, 0.6), (0.9, None), (0.1, 0.1), (0.9, 0.9)]
     rows = [(7, f, n, auc) for n, aucs in enumerate(curve, start=1) for f, auc in enumerate(aucs)]
     log = table(spark, "trial_id bigint, fold int, boost_round int, fold_auc double", rows * 2)

@@ -36,7 +36,7 @@ def test_salted_join_spreads_a_hot_key_and_loses_no_row(spark, monkeypatch):
     facts = spark.range(6_000).selectExpr("IF(id % 2 = 0, 7, nullif(id % 500, 3)) AS k", "id")
     lookup = spark.range(400).selectExpr("id AS k", "-id AS answer")
     with session_settings(spark, SHUFFLED_JOINS):
-        salted = joins.salted_join(facts, lookup, "k")
+        salted = joins.salted_join(facts, lookup, "k", facts)
         assert_rows(salted, rows_of(facts.join(lookup, "k", "left")))
         per_task = rows_of(salted.groupBy(F.spark_partition_id()).count())
     assert max(n_rows for _, n_rows in per_task) < 1_500

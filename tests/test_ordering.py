@@ -51,13 +51,13 @@ def largest_share(ordered):
 
 def test_blocks_stay_small_when_values_crowd_together(spark):
     crowded = spark.range(100_000).selectExpr("IF(id < 5, id * 1e9D, 0.5D + id * 1e-13D) AS x")
-    cuts = ordering.number_cuts(crowded, "x")
+    cuts = ordering.cut_points(crowded, "x")
     assert largest_share(ordering.by_value(crowded, [], "x", cuts)) < 0.06
 
 
 def test_blocks_stay_small_when_texts_share_a_long_beginning(spark):
     texts = spark.range(50_000).selectExpr("concat(repeat('x', 200), id) AS text")
-    cuts = ordering.text_cuts(texts, "text")
+    cuts = ordering.cut_points(texts, "text")
     assert largest_share(ordering.by_value(texts, [], "text", cuts)) < 0.06
 
 

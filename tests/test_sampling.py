@@ -78,8 +78,9 @@ def test_draws_depend_on_the_seed_but_not_on_the_layout(spark):
 
 def test_an_epoch_holds_the_rows_of_its_batches(spark):
     sampler, shape = BalancedSampler.over(labelled(spark, 50), "id", "y"), EpochShape(20, 10)
-    with sampler.checkpointed().epoch(shape, seed=4, n_partitions=3) as rows:
-        assert_rows(rows.select("id", "y"), [row[2:] for row in drawn(sampler, shape, seed=4)])
+    with sampler.checkpointed().epochs(shape, seeds=[4, 5], n_partitions=3) as epochs:
+        for seed, rows in zip([4, 5], epochs, strict=True):
+            assert_rows(rows.select("id", "y"), [row[2:] for row in drawn(sampler, shape, seed)])
 
 
 def test_an_absent_class_gives_no_draws(spark):
