@@ -169,7 +169,7 @@ def value_ranges(df: DataFrame, *columns: str) -> list[range]:
 
 
 def step_span(df: DataFrame, step: str) -> int:
-    """How many different values an integer column can hold at most, judging by its range."""
+    """How many different values an integer column can hold at most, given its range."""
     return len(value_ranges(df, step)[0])
 
 

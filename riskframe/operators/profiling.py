@@ -101,7 +101,7 @@ def approx_level_counts(df: DataFrame) -> DataFrame:
 def screen_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Decide which columns a one-hot model can use, and how many features each becomes.
 
-    Text is judged by its levels and numbers by their nulls; missing text is just another level.
+    Text is screened by its levels and numbers by their nulls; missing text is just another level.
     """
     chosen = df.select(*map(quoted, columns))
     profile = null_counts(chosen, columns).join(level_counts(chosen), "column_name", "left")

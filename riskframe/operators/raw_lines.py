@@ -83,9 +83,9 @@ def parse_lines(lines: DataFrame, fields: Mapping[str, str], required: str) -> D
              WHEN {quoted(required)} IS NULL THEN 'no_id'
              ELSE '{ACCEPTED}' END
     """
-    judged = project(texts, texts.columns, values).selectExpr("*", f"{outcome} AS outcome")
+    checked = project(texts, texts.columns, values).selectExpr("*", f"{outcome} AS outcome")
     accepted = {name: f"IF(outcome = '{ACCEPTED}', {quoted(name)}, NULL)" for name in fields}
-    return project(judged, [*keep, "outcome"], accepted)
+    return project(checked, [*keep, "outcome"], accepted)
 
 
 def infer_types(lines: DataFrame) -> DataFrame:

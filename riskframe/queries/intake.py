@@ -25,7 +25,7 @@ def parse_application_files(
 
 
 def infer_file_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw file's column types, judged from all its lines. Text counts as categorical."""
+    """Each raw file's column types, inferred from all its lines. Text counts as categorical."""
     return raw_lines.infer_types(read_table(spark, data_dir, "application_csv"))
 
 
@@ -87,7 +87,7 @@ PARSED_APPLICATION_FILES_SQL = f"""
         SELECT *, [lower(trim(n, ' ')) FOR n IN names] AS folded,
             {sql.each("fields[list_position(folded, '@')] AS raw_@", RAW_APPLICATION_FIELDS)}
         FROM records),
-    judged AS (
+    checked AS (
         SELECT *,
             {", ".join(_PARSED_FIELDS)},
             CASE WHEN fields IS NULL THEN 'bad_quoting'
@@ -98,7 +98,7 @@ PARSED_APPLICATION_FILES_SQL = f"""
         FROM texts)
     SELECT file_id, line_no, outcome,
         {sql.each("IF(outcome = 'ok', @, NULL) AS @", RAW_APPLICATION_FIELDS)}
-    FROM judged
+    FROM checked
 """
 
 FILE_COLUMN_TYPES_SQL = f"""

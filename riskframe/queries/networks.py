@@ -1,4 +1,4 @@
-"""Training and judging the feed-forward network."""
+"""Training and evaluating the feed-forward network."""
 
 from __future__ import annotations
 
