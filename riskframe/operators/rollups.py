@@ -33,6 +33,7 @@ class Part:
 
     @property
     def merge_function(self) -> str:
+        """The aggregate that combines this part across summaries."""
         return "sum" if self.function == "count" else self.function
 
 
@@ -120,6 +121,7 @@ class Rollup:
 
     @property
     def names(self) -> list[str]:
+        """The feature columns."""
         return [measure.name for measure in self.measures]
 
     def apply(self, history: DataFrame) -> DataFrame:
@@ -127,16 +129,19 @@ class Rollup:
         return self.finish(self.summarize(history))
 
     def summarize(self, history: DataFrame) -> DataFrame:
+        """One row of partial aggregates per key."""
         parts = self._part_columns().items()
         aggregates = [f"{part.function}({part.argument}) AS {column}" for part, column in parts]
         return _aggregate(history, self.key, aggregates)
 
     def merge(self, summaries: DataFrame) -> DataFrame:
+        """One summary out of several stacked ones."""
         parts = self._part_columns().items()
         aggregates = [f"{part.merge_function}({column}) AS {column}" for part, column in parts]
         return _aggregate(summaries, self.key, aggregates)
 
     def finish(self, summary: DataFrame) -> DataFrame:
+        """The measures of every non-null key of a summary."""
         columns = self._part_columns()
         features = {m.name: m.formula.format(*map(columns.get, m.parts)) for m in self.measures}
         return project(_with_key(summary, self.key), self.key, features)
@@ -163,10 +168,6 @@ class Modes:
     columns: Sequence[str]
     weight: str | None = None
 
-    @property
-    def names(self) -> list[str]:
-        return list(self.columns)
-
     def apply(self, history: DataFrame) -> DataFrame:
         """One row per non-null key of ``history``."""
         return self.finish(self.summarize(history))
@@ -178,9 +179,11 @@ class Modes:
         return self.merge(levels.withColumnRenamed("_n", "n"))
 
     def merge(self, summaries: DataFrame) -> DataFrame:
+        """One summary out of several stacked ones."""
         return _aggregate(summaries, [*self.key, "column_name", "category"], ["sum(n) AS n"])
 
     def finish(self, summary: DataFrame) -> DataFrame:
+        """The modes of every non-null key of a summary."""
         modes = [Measure(name, (leading_level(name),), "{0}.category") for name in self.columns]
         return Rollup(self.key, modes).apply(summary)
 

@@ -90,6 +90,7 @@ class EpochShape:
 
     @property
     def n_draws(self) -> int:
+        """The rows of all batches together."""
         return self.n_batches * self.batch_size
 
 

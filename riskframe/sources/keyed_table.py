@@ -30,11 +30,13 @@ class Commit:
 
     @classmethod
     def from_marker(cls, name: str) -> Commit:
+        """The commit that a marker file's name stands for."""
         number, kind, folder, label = name.split(".", 3)
         return cls(int(number), kind, folder, unquote(label))
 
     @property
     def marker(self) -> str:
+        """The marker file's name. These names sort in commit order."""
         return f"{self.number:010d}.{self.kind}.{self.folder}.{quote(self.label, safe='')}"
 
 

@@ -1,5 +1,8 @@
+import itertools
+
 import pytest
 
+from riskframe.functions import csv_text
 from riskframe.operators import ordering, raw_lines
 from tests.support import assert_rows, physical_plan, session_settings, table
 
@@ -112,3 +115,24 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
         named = lines.selectExpr("substring_index(file_id, '/', -1)", "line_no", "raw_line")
         expected = [(n, *line) for n, lines in contents.items() for line in enumerate(lines, 1)]
         assert_rows(named, expected)
+
+
+def fields_by_hand(line):
+    """RFC 4180 by counting quotes: a comma separates only after an even number of them."""
+    pieces = [""]
+    for character in line:
+        if character == "," and pieces[-1].count('"') % 2 == 0:
+            pieces.append("")
+        else:
+            pieces[-1] += character
+    fields = [piece[1:-1].replace('""', '"') if '"' in piece else piece for piece in pieces]
+    requoted = ['"' + field.replace('"', '""') + '"' for field in fields]
+    sound = all('"' not in piece or piece == again for piece, again in zip(pieces, requoted))
+    return fields if sound else None
+
+
+def test_every_short_line_splits_as_it_does_by_hand(spark):
+    lines = ["".join(line) for size in range(9) for line in itertools.product('a,"', repeat=size)]
+    fields = f"transform({csv_text.split_fields('line')}, field -> {csv_text.unquoted('field')})"
+    result = table(spark, "line string", zip(lines)).selectExpr("line", fields)
+    assert_rows(result, [(line, fields_by_hand(line)) for line in lines])
