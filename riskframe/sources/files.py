@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -55,28 +57,55 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small JSON document, such as fitted parameters."""
+@contextmanager
+def short_lived_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a new folder that goes away, with all that was written to it, when a block ends."""
+    create_temporary_folder(spark, path)
+    file_system, location = _resolve(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path as a full URI, which means the same on every machine."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file."""
     file_system, location = _resolve(spark, path)
     stream = file_system.create(location, True)
     try:
-        stream.write(json.dumps(document, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
-def read_json(spark: SparkSession, path: str) -> Any:
-    """Read a document written by :func:`write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _resolve(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"nothing is saved at {path}")
     stream = file_system.open(location)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
+def write_json(spark: SparkSession, path: str, document: Any) -> None:
+    """Write a small JSON document, such as fitted parameters."""
+    write_bytes(spark, path, json.dumps(document, indent=1).encode())
+
+
+def read_json(spark: SparkSession, path: str) -> Any:
+    """Read a document written by :func:`write_json`."""
+    return json.loads(read_bytes(spark, path))
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

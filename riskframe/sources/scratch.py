@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from riskframe.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints; MLlib is pointed at it too.
@@ -32,7 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that every executor can reach, kept until the application ends."""
-    folder = files.child(shared_folder(spark), f"riskframe-{purpose}-{uuid.uuid4().hex}")
+    folder = _unused_path(spark, purpose)
     files.create_temporary_folder(spark, folder)
     return folder
 
@@ -43,9 +45,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage like a checkpoint, but the copy is columnar: later passes read only the
     columns they need, and the planner knows its true size.
     """
-    path = files.child(scratch_folder(df.sparkSession, purpose), "rows")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _stored(df, scratch_folder(df.sparkSession, purpose))
+
+
+@contextmanager
+def workspace(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A :func:`materialize` for a job's intermediate tables, which last only for the block."""
+    with files.short_lived_folder(spark, _unused_path(spark, purpose)) as folder:
+        yield lambda df: _stored(df, folder)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -62,3 +69,13 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         yield df
     finally:
         df.unpersist()
+
+
+def _unused_path(spark: SparkSession, purpose: str) -> str:
+    return files.child(shared_folder(spark), f"riskframe-{purpose}-{uuid.uuid4().hex}")
+
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    path = files.child(folder, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
