@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.pretokenizer import Words
 from riskframe.llm.trie import WordTrie
-from riskframe.llm.vocabulary import LastTokens, Vocabulary
+from riskframe.llm.vocabulary import LastTokens, Vocabulary, last_tokens
 from riskframe.llm.workers import batch_column, text_column
 
 
@@ -65,7 +65,7 @@ def _encode_plain(texts: Sequence[str], vocabulary: Vocabulary) -> Iterator[np.n
     words = Words(texts, vocabulary.character_kinds)
     distinct, places = words.distinct()
     trie = WordTrie(distinct)
-    encoded = trie.by_word(_walk(trie, vocabulary.last_tokens)).take(places)
+    encoded = trie.by_word(_walk(trie, last_tokens(vocabulary))).take(places)
     ids = encoded.values.to_numpy()
     edge_tokens = encoded.offsets.to_numpy()[np.searchsorted(words.starts, words.edges)]
     return (ids[before + 1 : after] for before, after in pairwise(edge_tokens))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.pretokenizer import Words
 from riskframe.llm.trie import WordTrie
-from riskframe.llm.vocabulary import LastTokens, Vocabulary
+from riskframe.llm.vocabulary import LastTokens, Vocabulary, last_tokens
 from riskframe.llm.workers import text_column
 
 PREFIX_TOKENS = "prefix_tokens"
@@ -103,7 +103,7 @@ def _plain_counts(texts: Sequence[str], vocabulary: Vocabulary) -> Iterator[np.n
 def _word_counts(words: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
     """For each distinct word, the token count after each of its characters."""
     trie = WordTrie(words)
-    per_byte = trie.by_word(_walk(trie, vocabulary.last_tokens)).values.to_numpy()
+    per_byte = trie.by_word(_walk(trie, last_tokens(vocabulary))).values.to_numpy()
     data = np.frombuffer("".join([*words.to_numpy(zero_copy_only=False), "\0"]).encode(), np.uint8)
     ends_character = data[1:] & 0xC0 != 0x80
     offsets = np.cumulative_sum(pc.utf8_length(words).to_numpy(), include_initial=True)

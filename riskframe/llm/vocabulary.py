@@ -11,7 +11,7 @@ import json
 import math
 import re
 from collections.abc import Callable
-from functools import cached_property
+from functools import lru_cache
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -66,11 +66,6 @@ class Vocabulary:
         """Read a tokenizer file. One with settings that this encoder would ignore is refused."""
         return cls(json.loads(read_tokenizer_file(spark, path)))
 
-    @cached_property
-    def last_tokens(self) -> LastTokens:
-        """The path on which a worker encodes its words, kept for the lookups it has memorized."""
-        return LastTokens(self)
-
     def stay_apart(self, left: int, right: int) -> bool:
         """Whether BPE turns the bytes of two tokens, side by side, back into just these two.
 
@@ -129,6 +124,12 @@ class LastTokens:
         return tokens[::-1]
 
 
+@lru_cache(maxsize=1)
+def last_tokens(vocabulary: Vocabulary) -> LastTokens:
+    """The path on which a worker encodes its words, kept for the lookups that it has memorized."""
+    return LastTokens(vocabulary)
+
+
 class _Memo(dict):
     """Results of a function by argument. It starts afresh when it is full."""
 
