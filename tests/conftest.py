@@ -9,6 +9,12 @@ from riskframe.session import get_session
 from tests.awkward_data import write_awkward_copy
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark():
     settings = {
@@ -25,13 +31,19 @@ def spark():
 @pytest.fixture(scope="session")
 def small_dir():
     """A few hundred applicants."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data_dir():
     """Enough applicants for the models to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """Enough rows for the models to reach their full accuracy."""
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
