@@ -15,10 +15,11 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from riskframe.functions.arrays import let
 from riskframe.functions.sql_text import array_literal, double_literal
 from riskframe.llm.pii_candidates import KINDS, base_spans, candidates
 from riskframe.llm.pii_examples import composed_examples
-from riskframe.llm.span_sql import let, reach, replaced
+from riskframe.llm.span_sql import reach, replaced
 from riskframe.models.training import training_matrix
 from riskframe.models.tree_nodes import Node, read_nodes
 from riskframe.sources.scratch import workspace
@@ -106,7 +107,7 @@ class PiiDetector:
         found = self.find(docs.select("text", F.struct("*").alias("row")))
         clean = replaced("_original", "spans", "concat('[', upper(_span.kind), ']')")
         text = F.expr(let("_original", "make_valid_utf8(text)", clean))
-        return found.select(F.inline(F.array(F.col("row").withField("text", text))))
+        return found.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def _boosted_margin(proposals: DataFrame, settings: PiiSettings) -> str:

@@ -6,8 +6,9 @@ match, but keeps the search linear and off the stack on very long runs of digits
 
 from __future__ import annotations
 
+from riskframe.functions.arrays import let
 from riskframe.functions.sql_text import array_of, text_literal
-from riskframe.llm.span_sql import cut, let, matches, widened
+from riskframe.llm.span_sql import cut, matches, widened
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT_CHARS = 24

@@ -2,34 +2,14 @@
 
 A span is a struct with ``start`` and an exclusive ``end``, counted in code points from 0. The
 obvious expressions take time quadratic in the number of spans; these stay fast on a very long text
-that is full of them. Lambda variables begin with an underscore, and hide no column of a caller.
+that is full of them.
 """
 
 from __future__ import annotations
 
+from riskframe.functions.arrays import let, running
 from riskframe.functions.sql_text import text_literal
 
-SCAN_BLOCK = 256
-
-
-def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is computed once however often it is used."""
-    return f"transform(array({value}), {name} -> {body})[0]"
-
-
-def running(numbers: str, combine: str) -> str:
-    """For each element, and for the end, the fold of all earlier ones from 0.
-
-    ``combine`` is SQL in ``_so_far`` and ``_next``. Since appending copies an array, elements are
-    appended to short blocks, and only blocks to the result.
-    """
-    folded = let("_so_far", "element_at(_block, -1)", combine)
-    block = f"""aggregate(slice(_numbers, _at, {SCAN_BLOCK}), array(element_at(_done, -1)),
-        (_block, _next) -> array_append(_block, {folded}))"""
-    blocks = f"""aggregate(sequence(1, greatest(size(_numbers), 1), {SCAN_BLOCK}), array(0),
-        (_done, _at) -> concat(_done, slice({block}, 2, {SCAN_BLOCK})))"""
-    return let("_numbers", numbers, blocks)
-
 
 def matches(text: str, pattern: str) -> str:
     """The leftmost non-overlapping matches as ``(start, end, value)``; a match is never empty.
@@ -37,12 +17,13 @@ def matches(text: str, pattern: str) -> str:
     Their ends are the running lengths of the matches and of the gaps between them.
     """
     regex = text_literal(pattern)
-    gaps = f"IF(size(_found) = 0, array(), slice(split({text}, {regex}), 1, size(_found)))"
+    gaps = f"slice(split({text}, {regex}), 1, size(_found))"
     steps = f"zip_with({gaps}, _found, (_gap, _match) -> length(_gap) + length(_match))"
     spans = """transform(_found, (_match, _i) -> named_struct(
         'start', _ends[_i + 1] - length(_match), 'end', _ends[_i + 1], 'value', _match))"""
-    with_ends = let("_ends", running(steps, "_so_far + _next"), spans)
-    return let("_found", f"regexp_extract_all({text}, {regex}, 0)", with_ends)
+    with_ends = let("_ends", running(steps), spans)
+    found = f"regexp_extract_all({text}, {regex}, 0)"
+    return let("_found", found, f"IF(size(_found) = 0, array(), {with_ends})")
 
 
 def widened(text: str) -> str:
