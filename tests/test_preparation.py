@@ -47,6 +47,14 @@ def test_standardizing_uses_the_population_deviation_and_zeroes_constants(spark)
     assert_rows(standardize(df, df.columns), expected)
 
 
+@pytest.mark.parametrize(("constant", "n_rows"), [(0.9, 2_000), (3.7, 2_000), (1.0, 147)])
+def test_a_constant_stays_constant_however_its_rows_are_divided(spark, constant, n_rows):
+    df = spark.range(n_rows, numPartitions=3).selectExpr(f"{constant}D AS x")
+    assert_rows(standardize(df, ["x"]).distinct(), [(0,)])
+    prepared = Preparation.fit(df, exclude=[]).transform(spark.sql("SELECT 0D AS x"), [])
+    assert_rows(prepared, [([-constant],)])
+
+
 def test_exactly_the_null_limit_is_not_too_sparse(spark):
     df = spark.range(10).selectExpr("IF(id < 8, NULL, id) AS at", "IF(id < 9, NULL, id) AS above")
     assert imputation.sparse_columns(df, df.columns) == ["above"]
