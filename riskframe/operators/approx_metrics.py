@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,21 +12,23 @@ from riskframe.functions.columns import as_double, project
 from riskframe.functions.sql_text import array_literal, quoted, text_literal
 from riskframe.operators import ordering
 from riskframe.operators.metrics import PRECISION, RATES, confusion_count
+from riskframe.operators.quantiles import SKETCH_ACCURACY, sketched_quantiles
 from riskframe.operators.reshape import aggregate_rows
 from riskframe.sources.tables import local_table
 
 # Each class is stood in for by GRID_POINTS evenly spaced quantiles. Whatever the distribution, the
 # AUC is then off by at most 1 / GRID_POINTS + 2 / SKETCH_ACCURACY, which is 0.0014.
 GRID_POINTS = 1_000
-SKETCH_ACCURACY = 5_000
 
 
 def score_quality(df: DataFrame, label: str, scores: Sequence[str]) -> DataFrame:
-    """Per score column, exact confusion counts and ``approx_auc``, in one pass.
+    """Per score column, exact confusion counts and ``approx_auc``.
 
     The state is one sketch per score and class, so ``df`` may be an endless stream.
     """
-    summaries = (_summary(label, score) for score in scores)
+    by_class = [f"IF({quoted(label)} = {c}, {as_double(s)}, NULL)" for s in scores for c in (1, 0)]
+    grids = _grids(df, by_class)
+    summaries = map(partial(_summary, label), scores, grids[::2], grids[1::2])
     per_score = aggregate_rows(ordering.in_few_tasks(df), summaries)
     # Ranking ties both ways and averaging makes a tied pair count half.
     low, high = _positive_rank_sum(ties_first=True), _positive_rank_sum(ties_first=False)
@@ -44,7 +47,7 @@ def curve_points(df: DataFrame, label: str, score: str) -> DataFrame:
     scored = project(df, [label], {"_score": as_double(score)}).where("_score IS NOT NULL")
     percents = range(1, 101)
     shares = [(100 - percent) / 100 for percent in percents]
-    thresholds = ordering.in_few_tasks(scored).approxQuantile("_score", shares, 1 / SKETCH_ACCURACY)
+    thresholds = sketched_quantiles(scored, ["_score"], shares)["_score"]
     reaching = _rows_reaching(scored, label, sorted(set(thresholds)))
     points = [
         (percent, threshold, *reaching[threshold], *reaching[thresholds[-1]])
@@ -69,17 +72,26 @@ def _rows_reaching(
     return reaching
 
 
-def _summary(label: str, score: str) -> str:
-    shares = array_literal(((i + 0.5) / GRID_POINTS for i in range(GRID_POINTS)), "double")
-    positives, negatives = (f"IF({quoted(label)} = {c}, {as_double(score)}, NULL)" for c in (1, 0))
+def _grids(df: DataFrame, values: Sequence[str]) -> list[str]:
+    """SQL for each expression's quantiles: a table's are merged in a tree, a stream's are state."""
+    shares = [(point + 0.5) / GRID_POINTS for point in range(GRID_POINTS)]
+    if df.isStreaming:
+        asked = array_literal(shares, "double")
+        return [f"percentile_approx({value}, {asked}, {SKETCH_ACCURACY})" for value in values]
+    named = project(df, (), {f"value_{slot}": value for slot, value in enumerate(values)})
+    found = sketched_quantiles(named, named.columns, shares).values()
+    return [array_literal(grid, "double") if grid else "NULL::array<double>" for grid in found]
+
+
+def _summary(label: str, score: str, positives: str, negatives: str) -> str:
     return f"""struct(
         {text_literal(score)} AS score_name,
         {confusion_count(label, score, 1, 1)} AS tp,
         {confusion_count(label, score, 0, 1)} AS fp,
         {confusion_count(label, score, 1, 0)} AS fn,
         {confusion_count(label, score, 0, 0)} AS tn,
-        percentile_approx({positives}, {shares}, {SKETCH_ACCURACY}) AS positives,
-        percentile_approx({negatives}, {shares}, {SKETCH_ACCURACY}) AS negatives
+        {positives} AS positives,
+        {negatives} AS negatives
     )"""
 
 

@@ -13,7 +13,7 @@ from riskframe.functions.sql_text import quoted
 from riskframe.operators import ordering
 from riskframe.operators.joins import lookup_join
 from riskframe.operators.reshape import melt_levels
-from riskframe.sources.scratch import materialize
+from riskframe.sources.scratch import cached, materialize
 from riskframe.sources.tables import local_table
 
 ENTRY_SCHEMA = "column_name string, category string, code int"
@@ -38,9 +38,8 @@ def count_few_levels(
     return {name: counts for name, counts in found.items() if len(counts) <= limit}
 
 
-def number_levels(levels: DataFrame) -> DataFrame:
-    """Entries ``(column_name, category, code)`` for the distinct rows of ``levels``."""
-    distinct = materialize(levels.select("column_name", "category").distinct(), "levels")
+def number_levels(distinct: DataFrame) -> DataFrame:
+    """Entries ``(column_name, category, code)`` for distinct rows ``(column_name, category)``."""
     cuts = ordering.cut_points(distinct, "category")
     ordered = ordering.by_value(distinct, ["column_name"], "category", cuts)
     numbered = ordered.running_sums({"position": "1L"}).rows
@@ -73,14 +72,17 @@ class Dictionary:
     @classmethod
     def from_levels(cls, levels: DataFrame, columns: Sequence[str]) -> Dictionary:
         """Learn from rows ``(column_name, category)``, which may repeat."""
-        few = count_few_levels(levels, columns, INLINE_LEVELS)
-        inline = {name: list(counts) for name, counts in few.items()}
-        sizes = {name: len(inline.get(name, ())) for name in columns}
-        large = [name for name in columns if name not in inline]
-        if not large:
-            return cls(sizes, inline, None)
-        entries = number_levels(levels.where(F.col("column_name").isin(large)))
-        stored = materialize(entries, "dictionary")
+        if not columns:
+            return cls({}, {}, None)
+        with cached(levels.select("column_name", "category").distinct()) as distinct:
+            few = count_few_levels(distinct, columns, INLINE_LEVELS)
+            inline = {name: list(counts) for name, counts in few.items()}
+            sizes = {name: len(inline.get(name, ())) for name in columns}
+            large = [name for name in columns if name not in inline]
+            if not large:
+                return cls(sizes, inline, None)
+            entries = number_levels(distinct.where(F.col("column_name").isin(large)))
+            stored = materialize(entries, "dictionary")
         return cls(sizes | _sizes(stored), inline, stored)
 
     @classmethod

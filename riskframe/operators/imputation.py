@@ -8,16 +8,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import as_double, project, with_expressions
+from riskframe.functions.columns import as_double, with_expressions
 from riskframe.functions.sql_text import double_literal, quoted
-from riskframe.operators import ordering
 from riskframe.operators.profiling import MAX_NULL_RATIO, null_counts
-from riskframe.operators.reshape import melt_numbers
-from riskframe.sources.scratch import cached
-
-# A sketched quantile is off by at most 1 / SKETCH_ACCURACY of the rows.
-SKETCH_ACCURACY = 5_000
-BRACKET_MARGIN = 10 / SKETCH_ACCURACY
+from riskframe.operators.quantiles import ranked_near, sketched_quantiles
 
 
 class ApproxMedian(NamedTuple):
@@ -43,46 +37,19 @@ def fill_nulls(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
 
 
 def approx_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, ApproxMedian]:
-    """A near-median of each column, from one pass that shuffles only sketches."""
-    figures = {
-        name: f"""struct(
-            count({quoted(name)}), count_if({quoted(name)} IS NULL), {_sketch(name, "0.5")}
-        )"""
-        for name in columns
+    """A near-median of each column. Only counts and sketches leave the tasks that read it."""
+    n_rows, *present = df.selectExpr("count(1)", *(f"count({quoted(c)})" for c in columns)).first()
+    middles = sketched_quantiles(df, columns, [0.5])
+    return {
+        name: ApproxMedian(n_present, n_rows - n_present, next(iter(middles[name]), None))
+        for name, n_present in zip(columns, present, strict=True)
     }
-    return {name: ApproxMedian(*found) for name, found in _aggregate_once(df, figures).items()}
 
 
 def exact_medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """The exact median of each column's non-null values; between two middle values, their mean.
-
-    A sketch first brackets the middle. Clamping every value into that bracket leaves the median
-    where it is, but collapses all other values before the shuffle, so only about 0.4% of each
-    column is ever sorted, and that in blocks.
-    """
-    around_middle = f"array({0.5 - BRACKET_MARGIN}D, {0.5 + BRACKET_MARGIN}D)"
-    brackets = _aggregate_once(df, {name: _sketch(name, around_middle) for name in columns})
-    clamped = {name: _clamp(name, *bracket) for name, bracket in brackets.items() if bracket}
-    values = melt_numbers(project(df, (), clamped), list(clamped)).where("value IS NOT NULL")
-    with cached(values.groupBy("column_name", "value").agg(F.expr("count(1) AS n"))) as counts:
-        ordered = ordering.by_value(
-            counts, ["column_name"], "value", ordering.cut_points(counts, "value")
-        )
-        ranked = ordered.running_sums({"upto": "n"}, totals={"size": "n"}).rows
+    """The exact median of each column's non-null values; between two middle values, their mean."""
+    with ranked_near(df, columns, [0.5]) as ranked:
         middle = ranked.where("2 * upto >= size AND 2 * (upto - n) <= size")
         bounds = middle.groupBy("column_name").agg(F.min("value"), F.max("value")).collect()
     medians = {name: low if low == high else low / 2 + high / 2 for name, low, high in bounds}
     return {name: medians.get(name) for name in columns}
-
-
-def _sketch(column: str, shares: str) -> str:
-    return f"percentile_approx({as_double(column)}, {shares}, {SKETCH_ACCURACY})"
-
-
-def _clamp(column: str, low: float, high: float) -> str:
-    inside = f"least(greatest({as_double(column)}, {double_literal(low)}), {double_literal(high)})"
-    return f"IF({quoted(column)} IS NULL, NULL, {inside})"
-
-
-def _aggregate_once(df: DataFrame, aggregates: Mapping[str, str]) -> dict:
-    return project(ordering.in_few_tasks(df), (), aggregates).first().asDict() if aggregates else {}

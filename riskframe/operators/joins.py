@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
@@ -66,14 +67,14 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: str, fact_keys: DataFra
     """A shuffled left join that spreads each hot key over as many tasks as its rows call for.
 
     Only the lookup rows of hot keys are copied. The salt is a hash of the fact row itself, so a
-    retried task sends every row to the same place.
+    retried task sends every row to the same place. The rows per task grow with a table so large
+    that it could otherwise have more than ``MAX_HOT_KEYS`` hot keys to broadcast.
     """
+    task_rows = max(HOT_KEY_ROWS, math.ceil(fact_keys.count() / MAX_HOT_KEYS))
     hot_keys = F.broadcast(
         fact_keys.groupBy(on)
-        .agg(F.expr(f"CAST(ceil(count(1) / {HOT_KEY_ROWS}) AS INT) AS _ways"))
+        .agg(F.expr(f"CAST(ceil(count(1) / {task_rows}) AS INT) AS _ways"))
         .where("_ways > 1")
-        .orderBy(F.desc("_ways"), on)
-        .limit(MAX_HOT_KEYS)
     )
     row_hash = f"hash({', '.join(map(quoted, facts.columns))})"
     salted = facts.join(hot_keys, on, "left").selectExpr(

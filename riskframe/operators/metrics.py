@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.columns import as_double, project
 from riskframe.functions.sql_text import double_literal, quoted
 from riskframe.operators import ordering
+from riskframe.sources.scratch import materialize
 
 CLASS_THRESHOLD = 0.5
 RATES = ("try_divide(tp, all_pos) AS tpr", "try_divide(fp, all_neg) AS fpr")
@@ -61,7 +62,10 @@ def roc_auc(
     add up: first over the scores of each block, then over the blocks of each group. Known ``cuts``
     between the blocks save the extra pass that finds them.
     """
-    scores = _counts_per_score(df, label, score, by, cuts)
+    if cuts is None:
+        cuts = ordering.cut_points(project(df, (), {"threshold": as_double(score)}), "threshold")
+    counts = _counts_per_score(df, label, score, by)
+    scores = ordering.by_value(counts, by, "threshold", cuts, descending=True)
     ties = scores.blocked.selectExpr("*", "0.5D * n_pos * n_neg AS wins")
     blocks = _add_up_wins(ties, [*by, ordering.BLOCK], *scores.order)
     return _add_up_wins(blocks, by, F.col(ordering.BLOCK)).selectExpr(
@@ -74,7 +78,7 @@ def threshold_report(df: DataFrame, label: str, score: str) -> DataFrame:
 
     ``point_no`` counts the thresholds from 1, highest first.
     """
-    points = _accumulate(_counts_per_score(_scored(df, score), label, score), "1L")
+    points = _accumulate(_thresholds(df, label, score), "1L")
     return points.selectExpr(
         "point_no",
         "threshold",
@@ -101,40 +105,34 @@ def roc_curve(df: DataFrame, label: str, score: str, drop_intermediate: bool = T
     ``drop_intermediate`` leaves out inner points that are reached and left by the same step, which
     changes neither the curve nor its area.
     """
-    scored = _scored(df, score)
-    scores = _counts_per_score(scored, label, score)
+    scores = _thresholds(df, label, score)
+    highest, *sizes = scores.rows.selectExpr("max(threshold)", "sum(n_pos)", "sum(n_neg)").first()
     kept = "true"
     if drop_intermediate:
         step = "struct(n_pos, n_neg)"
         scores = scores.following("next_step", step, rising="-threshold")
-        highest = scored.selectExpr(f"max({as_double(score)})").first()[0]
         kept = f"threshold = {double_literal(highest)} OR NOT next_step <=> {step}"
     points = _accumulate(scores, f"IF({kept}, 1L, 0L)").where(kept)
-    origin = scored.selectExpr(*_ORIGIN, *(f"count_if({quoted(label)} = {c})" for c in (1, 0)))
+    origin = df.sparkSession.range(1).selectExpr(*_ORIGIN, *(f"{size or 0}L" for size in sizes))
     counts = ["point_no", "threshold", "tp", "fp"]
     return points.select(*counts, "all_pos", "all_neg").union(origin).selectExpr(*counts, *RATES)
 
 
-def _scored(df: DataFrame, score: str) -> DataFrame:
-    return df.where(f"{quoted(score)} IS NOT NULL")
+def _thresholds(df: DataFrame, label: str, score: str) -> ordering.Ordered:
+    """The counts per score, highest first. They are stored, since a curve reads them repeatedly."""
+    scored = df.where(f"{quoted(score)} IS NOT NULL")
+    counts = materialize(_counts_per_score(scored, label, score), "thresholds")
+    cuts = ordering.cut_points(counts, "threshold")
+    return ordering.by_value(counts, (), "threshold", cuts, descending=True)
 
 
-def _counts_per_score(
-    df: DataFrame,
-    label: str,
-    score: str,
-    by: Sequence[str] = (),
-    cuts: Sequence[float] | None = None,
-) -> ordering.Ordered:
-    """Class sizes per distinct score, highest first. Null scores only keep their group listed."""
+def _counts_per_score(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+    """Class sizes per distinct score. Null scores only keep their group listed."""
     scored_label = f"IF({quoted(score)} IS NULL, NULL, {quoted(label)})"
     rows = project(df, by, {"threshold": as_double(score), "_label": scored_label})
-    counts = rows.groupBy(*by, "threshold").agg(
+    return rows.groupBy(*by, "threshold").agg(
         F.expr("count_if(_label = 1) AS n_pos"), F.expr("count_if(_label = 0) AS n_neg")
     )
-    if cuts is None:
-        cuts = ordering.cut_points(rows, "threshold")
-    return ordering.by_value(counts, by, "threshold", cuts, descending=True)
 
 
 def _accumulate(scores: ordering.Ordered, counts_as_point: str) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from riskframe.functions.columns import seeded_hash, with_expressions
+from riskframe.functions.columns import seeded_hash, text_columns, with_expressions
 from riskframe.functions.sql_text import array_literal, quoted
 
 BLOCK = "_block"
@@ -22,6 +22,7 @@ MIN_BLOCKS = 64
 MAX_BLOCKS = 32_768
 STEPS_PER_BLOCK = 65_536
 SAMPLES_PER_BLOCK = 16
+MAX_SAMPLE_BYTES = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -125,9 +126,11 @@ def in_few_tasks(df: DataFrame) -> DataFrame:
 
 
 def cut_points(df: DataFrame, column: str) -> list:
-    """Values that divide a column's rows about evenly, from a sample whose size is fixed."""
+    """Values that divide a column's rows about evenly, from a sample of bounded rows and bytes."""
+    size = f"octet_length({quoted(column)})" if column in text_columns(df) else "8"
+    n_rows, n_bytes = df.selectExpr("count(1)", f"sum({size})").first()
     wanted = SAMPLES_PER_BLOCK * block_count(df.sparkSession)
-    share = min(1.0, wanted / max(df.count(), 1))
+    share = min(1.0, wanted / (n_rows or 1), MAX_SAMPLE_BYTES / (n_bytes or 1))
     sample = df.select(column).sample(fraction=share, seed=0).dropna().collect()
     in_order = sorted(row[0] for row in sample)
     return sorted(set(in_order[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]))
@@ -135,11 +138,11 @@ def cut_points(df: DataFrame, column: str) -> list:
 
 def with_block(df: DataFrame, column: str, cuts: Sequence) -> DataFrame:
     """Add the number of sorted cut points that each value reaches, by an unrolled binary search."""
-    bounds = array_literal(cuts, df.schema[column].dataType.simpleString())
     blocked = df.selectExpr("*", f"0 AS {BLOCK}")
     for bit in reversed(range(len(cuts).bit_length())):
         step = 1 << bit
-        reached = f"{quoted(column)} >= get({bounds}, {BLOCK} + {step - 1})"
+        probed = array_literal(cuts[step - 1 :: 2 * step], df.schema[column].dataType.simpleString())
+        reached = f"{quoted(column)} >= get({probed}, shiftright({BLOCK}, {bit + 1}))"
         blocked = blocked.withColumn(BLOCK, F.expr(f"{BLOCK} + IF({reached}, {step}, 0)"))
     return blocked
 

@@ -61,6 +61,12 @@ def test_blocks_stay_small_when_texts_share_a_long_beginning(spark):
     assert largest_share(ordering.by_value(texts, [], "text", cuts)) < 0.06
 
 
+def test_long_texts_are_sampled_within_a_byte_limit(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "MAX_SAMPLE_BYTES", 100_000)
+    texts = spark.range(5_000).selectExpr("concat(id, repeat('x', 1000)) AS text")
+    assert 2 < len(ordering.cut_points(texts, "text")) < 10
+
+
 def test_hash_blocks_are_even(spark):
     assert largest_share(ordering.by_hash(spark.range(50_000), [], "id", seed=3)) < 0.03
 
