@@ -7,10 +7,12 @@ depend on row order or partitioning, and a recomputed partition comes out the sa
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,8 @@ HOLDOUT_SEED = 666
 N_FOLDS = 5
 FOLD_SEED = 42
 MAX_BROADCAST_DRAWS = 1_500_000
+HISTOGRAM_BITS = 10
+MAX_SORTED_DRAWS = 100_000
 
 _POSITION = "_position"
 
@@ -47,20 +51,22 @@ def holdout_condition(
 ) -> str:
     """SQL that is true for the rows of ``df`` that :func:`holdout_split` holds out.
 
-    Those are the rows with the lowest hashes. Counting keys per hash range shows in which range
-    the boundary lies, and only that range is sorted; the table itself is never shuffled.
+    Those are the rows with the lowest hashes. Histograms of ever finer hash ranges close in on the
+    boundary until its range is small enough to sort; the table itself is never shuffled.
     """
     draw = seeded_hash(key, seed)
-    keys = ordering.by_hash(df.select(key), (), key, seed).blocked
-    sizes = sorted(keys.groupBy(ordering.BLOCK).count().collect())
-    wanted = math.ceil(_share(fraction) * sum(size for _, size in sizes))
-    for block, size in sizes:
-        if wanted <= size:
-            draws = keys.where(F.col(ordering.BLOCK) == block).selectExpr(f"{draw} AS draw")
-            boundary = draws.orderBy("draw").limit(wanted).agg(F.max("draw")).first()[0]
-            return f"{draw} <= {boundary}L"
-        wanted -= size
-    return "false"
+    draws, wanted = df.selectExpr(f"{draw} AS draw"), math.ceil(_share(fraction) * df.count())
+    if not wanted:
+        return "false"
+    for shift in range(64 - HISTOGRAM_BITS, 0, -HISTOGRAM_BITS):
+        hash_range = F.shiftright("draw", shift)
+        ranges, sizes = zip(*sorted(draws.groupBy(hash_range).count().collect()), strict=True)
+        place = bisect_left(list(accumulate(sizes)), wanted)
+        draws, wanted = draws.where(hash_range == ranges[place]), wanted - sum(sizes[:place])
+        if sizes[place] <= MAX_SORTED_DRAWS:
+            break
+    boundary = draws.orderBy("draw").limit(wanted).agg(F.max("draw")).first()[0]
+    return f"{draw} <= {boundary}L"
 
 
 def stable_holdout_split(
@@ -98,11 +104,13 @@ class EpochShape:
 class BalancedSampler:
     """Uniform draws with replacement from each class of a 0/1 label.
 
-    The rows of each class are numbered once. A draw is then a random row number, and an epoch is
-    one join of such numbers to the rows. A class without rows gives no draws.
+    The keys of each class are numbered once. A draw is then a random number, which picks a key,
+    which picks a row; rows that are not drawn never move. A class without rows gives no draws.
     """
 
+    rows: DataFrame
     numbered: DataFrame
+    key: str
     label: str
     class_sizes: dict[int, int]
 
@@ -110,29 +118,39 @@ class BalancedSampler:
     def over(cls, df: DataFrame, key: str, label: str) -> BalancedSampler:
         """A sampler of the rows of ``df``, which ``key`` tells apart."""
         sizes = dict(df.where(F.col(label).isin(0, 1)).groupBy(label).count().collect())
-        return cls(_number_within_classes(df, key, label, seed=0), label, sizes)
+        numbered = _number_within_classes(df.select(key, label), key, label, seed=0)
+        return cls(df, numbered, key, label, sizes)
 
     def checkpointed(self) -> BalancedSampler:
         """The same sampler with its numbering stored, for drawing many epochs."""
         return replace(self, numbered=checkpointed(self.numbered))
 
     def batches(self, shape: EpochShape, seed: int) -> DataFrame:
-        """One row per draw, with its ``batch_no`` and ``draw_no``."""
-        return self._pick(self._draws(shape, seed), shape.n_draws).drop(_POSITION)
+        """One row per draw, with its key, label, ``batch_no`` and ``draw_no``."""
+        draws = _hinted(self._draws(shape, seed), shape.n_draws)
+        return self.numbered.join(draws, [self.label, _POSITION]).drop(_POSITION)
 
     @contextmanager
     def epochs(
-        self, shape: EpochShape, seeds: Sequence[int], n_partitions: int
+        self,
+        shape: EpochShape,
+        seeds: Sequence[int],
+        n_partitions: int,
+        prepare: Callable[[DataFrame, list[str]], DataFrame] = lambda rows, keep: rows,
     ) -> Iterator[list[DataFrame]]:
         """For each seed the rows of its :meth:`batches`, from one scan, to be read within a block.
 
-        A row is shuffled and cached once, however often it was drawn, and only then repeated.
+        A row is shuffled, prepared and cached once, however often it was drawn, and only then
+        repeated. ``prepare`` is given the rows and the names of the columns that it must keep.
         """
         draws = union_all(self._draws(shape, s).withColumn("seed", F.lit(s)) for s in set(seeds))
         copies = F.array(*(F.count_if(F.col("seed") == seed).cast("int") for seed in seeds))
         tally = draws.groupBy(self.label, _POSITION).agg(copies.alias("_copies"))
-        placed = self._pick(tally, shape.n_draws * len(seeds)).repartition(n_partitions, _POSITION)
-        with cached(placed.sortWithinPartitions(_POSITION, self.label).drop(_POSITION)) as rows:
+        most_rows = shape.n_draws * len(seeds)
+        keys = self.numbered.join(_hinted(tally, most_rows), [self.label, _POSITION])
+        drawn = self.rows.join(_hinted(keys.select(self.key, "_copies"), most_rows), self.key)
+        placed = drawn.repartition(n_partitions, self.key).sortWithinPartitions(self.key)
+        with cached(prepare(placed, [self.label, "_copies"])) as rows:
             yield [_repeated(rows, f"_copies[{i}]").drop("_copies") for i in range(len(seeds))]
 
     def _draws(self, shape: EpochShape, seed: int) -> DataFrame:
@@ -150,10 +168,9 @@ class BalancedSampler:
             f"1 + pmod(chance, IF(draw_no < {positives}, {n_pos}L, {n_neg}L)) AS {_POSITION}",
         )
 
-    def _pick(self, draws: DataFrame, most_rows: int) -> DataFrame:
-        if most_rows <= MAX_BROADCAST_DRAWS:
-            draws = F.broadcast(draws)
-        return self.numbered.join(draws, [self.label, _POSITION])
+
+def _hinted(draws: DataFrame, most_rows: int) -> DataFrame:
+    return F.broadcast(draws) if most_rows <= MAX_BROADCAST_DRAWS else draws
 
 
 def _number_within_classes(df: DataFrame, key: str, label: str, seed: int) -> DataFrame:

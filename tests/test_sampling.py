@@ -86,3 +86,9 @@ def test_an_epoch_holds_the_rows_of_its_batches(spark):
 def test_an_absent_class_gives_no_draws(spark):
     sampler = BalancedSampler.over(labelled(spark, 20).where("y = 0"), "id", "y")
     assert [row[1] for row in drawn(sampler, EpochShape(1, 4))] == [2, 3]
+
+
+def test_refining_the_histogram_does_not_move_the_boundary(spark, monkeypatch):
+    direct = sampling.holdout_condition(spark.range(20_000), "id")
+    monkeypatch.setattr(sampling, "MAX_SORTED_DRAWS", 1)
+    assert sampling.holdout_condition(spark.range(20_000), "id") == direct
