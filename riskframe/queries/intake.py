@@ -41,10 +41,10 @@ def stack_applications(
 ) -> DataFrame:
     """Labelled and unlabelled applications as one table that remembers each row's origin.
 
-    With an ``output_dir``, the stack is split back into its two tables and those are stored.
+    The stack is split back into its two tables, which are stored and read again.
     """
     stacked = read_applications(spark, data_dir)
-    return write_apart(stacked, output_dir) if output_dir else stacked
+    return write_apart(stacked, output_dir or scratch_folder(spark, "applications"))
 
 
 # The same results in plain SQL.

@@ -4,9 +4,10 @@ import re
 
 import pytest
 
+from riskframe.operators.sampling import BalancedSampler
 from riskframe.plans import recipe
-from riskframe.queries import audits, evaluation, histories, splits
-from riskframe.sources.tables import read_tables
+from riskframe.queries import audits, evaluation, histories, intake, splits
+from riskframe.sources.tables import read_table, read_tables
 from tests.support import physical_plan, session_settings
 
 
@@ -64,3 +65,18 @@ def test_only_the_needed_columns_are_read(spark, small_dir):
 
 def test_a_profile_reads_each_table_once(spark, small_dir):
     assert physical_plan(audits.null_profile(spark, small_dir)).count("FileScan") == 8
+
+
+def test_only_keys_and_labels_are_numbered_for_sampling(spark, small_dir):
+    wide = read_table(spark, small_dir, "application_train")
+    plan = physical_plan(BalancedSampler.over(wide, "sk_id_curr", "target").numbered)
+    assert set(re.findall("ReadSchema: (.*)", plan)) == {"struct<sk_id_curr:bigint,target:int>"}
+
+
+def test_a_curve_is_drawn_from_stored_counts_and_not_from_the_source(spark, small_dir):
+    assert all("thresholds" in file for file in evaluation.roc_curve(spark, small_dir).inputFiles())
+
+
+def test_the_stack_is_read_back_from_its_two_halves(spark, small_dir):
+    folders = {f.split("/")[-2] for f in intake.stack_applications(spark, small_dir).inputFiles()}
+    assert folders == {"labelled.parquet", "unlabelled.parquet"}
