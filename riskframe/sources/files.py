@@ -21,12 +21,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
-    """Name and size in bytes of each entry of a folder; empty if the folder is absent."""
+def list_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, if it exists. Each costs calls to the JVM once it is asked for."""
     file_system, location = _resolve(spark, folder)
-    if not file_system.exists(location):
-        return {}
-    return {entry.getPath().getName(): entry.getLen() for entry in file_system.listStatus(location)}
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return (entry.getPath().getName() for entry in entries)
+
+
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
 
 
 def count_entries(spark: SparkSession, folder: str) -> int:
@@ -38,7 +43,7 @@ def count_entries(spark: SparkSession, folder: str) -> int:
 def require_replaceable(spark: SparkSession, path: str) -> None:
     """Refuse an output path that holds anything but an earlier output, finished or interrupted."""
     was_written = any(exists(spark, child(path, sign)) for sign in ("_SUCCESS", "_temporary"))
-    if not was_written and any(not n.startswith("part-") for n in list_sizes(spark, path)):
+    if not was_written and any(not n.startswith("part-") for n in list_names(spark, path)):
         raise FileExistsError(f"{path} is not the output of an earlier run and is left alone")
 
 
@@ -61,11 +66,16 @@ def create_temporary_folder(spark: SparkSession, path: str) -> None:
 def short_lived_folder(spark: SparkSession, path: str) -> Iterator[str]:
     """Create a new folder that goes away, with all that was written to it, when a block ends."""
     create_temporary_folder(spark, path)
-    file_system, location = _resolve(spark, path)
     try:
         yield path
     finally:
-        file_system.delete(location, True)
+        remove_own_folder(spark, path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller itself created, under a fresh name, in this run."""
+    file_system, location = _resolve(spark, path)
+    file_system.delete(location, True)
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -16,6 +16,9 @@ from riskframe.sources import files
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
+# Followed by a commit number: changes that stand in for all those from that commit on.
+CHANGES_SINCE = "changes-since-"
+COMPACTION = "compaction"
 MAX_PENDING_CHANGES = 8
 
 
@@ -45,28 +48,36 @@ class KeyedTable:
 
     A write goes to a new folder and counts only once its marker exists, so nothing is changed in
     place and a stopped write is simply never seen. An upsert stores just the changed rows, which
-    readers lay over the last snapshot; every few upserts are folded into a new snapshot.
+    readers lay over the last snapshot. Once there are too many layers the newest are folded into
+    one, but a layer is rewritten only when those above it have reached half its size.
     A table has one writer at a time, and its keys are never null.
+
+    Nothing is removed by default. With ``retained_commits``, the rows that this very object wrote
+    are removed once they have been superseded for so many commits, which is a reader's grace.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], retained_commits: int | None = None
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self._retained_commits = retained_commits
+        self._own_rows: dict[Commit, str] = {}
         self._commits: list[Commit] = []
-        self._schemas: dict[str, StructType] = {}
+        self._schemas: dict[str, StructType | None] = {}
 
     def commits(self) -> list[Commit]:
         """The published writes, oldest first."""
         folder = files.child(self.path, "commits")
         if files.count_entries(self.spark, folder) != len(self._commits):
-            names = sorted(files.list_sizes(self.spark, folder))
+            names = sorted(files.list_names(self.spark, folder))
             self._commits = [Commit.from_marker(name) for name in names if name[0].isdigit()]
         return list(self._commits)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        live = _since_last_snapshot(self.commits())
+        live = _live(self.commits())
         if not live:
             raise FileNotFoundError(f"no table is saved at {self.path}")
         return self._overlay([self._rows(commit) for commit in live])
@@ -85,16 +96,30 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, label: str = "upsert", folder: str | None = None) -> None:
         """Insert ``rows`` (one per key), replacing stored rows with the same key."""
-        n_layers = len(_since_last_snapshot(self.commits()))
-        self._publish(rows, CHANGES if n_layers else SNAPSHOT, label, folder)
-        if n_layers >= MAX_PENDING_CHANGES:
-            self.replace(self.read(), "compaction")
+        self._publish(rows, CHANGES if self.commits() else SNAPSHOT, label, folder)
+        live = _live(self.commits())
+        if len(live) > MAX_PENDING_CHANGES:
+            self._compact(live)
 
     def superseded_paths(self) -> list[str]:
-        """Row folders that no new reader needs. Removing them is left to a retention policy."""
+        """Row folders that no new reader needs, including any that were already removed."""
         commits = self.commits()
-        old = commits[: len(commits) - len(_since_last_snapshot(commits))]
-        return [files.child(self.folder_of(commit), "rows") for commit in old]
+        live = _live(commits)
+        return [self._rows_path(commit) for commit in commits if commit not in live]
+
+    def _compact(self, live: list[Commit]) -> None:
+        sizes = [files.total_bytes(self.spark, self._rows_path(commit)) for commit in live]
+        first = len(live) - 2
+        while first and 2 * sum(sizes[first:]) >= sizes[first - 1]:
+            first -= 1
+        kind = f"{CHANGES_SINCE}{live[first].number}" if first else SNAPSHOT
+        folded = self._overlay([self._rows(commit) for commit in live[first:]])
+        self._publish(folded.hint("rebalance"), kind, COMPACTION, None)
+
+    def _expire(self) -> None:
+        settled = self._commits[: max(len(self._commits) - self._retained_commits, 0)]
+        for commit in self._own_rows.keys() & (set(settled) - set(_live(settled))):
+            files.remove_own_folder(self.spark, self._own_rows.pop(commit))
 
     def _publish(self, rows: DataFrame, kind: str, label: str, folder: str | None) -> None:
         commits = self.commits()
@@ -104,14 +129,19 @@ class KeyedTable:
         rows.write.parquet(files.child(folder, "rows"))
         files.create_marker(self.spark, files.child(self.path, "commits", commit.marker))
         self._commits.append(commit)
-        if kind == SNAPSHOT:
-            self._schemas.clear()
         self._schemas[commit.folder] = rows.schema
+        self._schemas = {c.folder: self._schemas.get(c.folder) for c in _live(self._commits)}
+        if self._retained_commits is not None:
+            self._own_rows[commit] = files.child(folder, "rows")
+            self._expire()
+
+    def _rows_path(self, commit: Commit) -> str:
+        return files.child(self.folder_of(commit), "rows")
 
     def _rows(self, commit: Commit) -> DataFrame:
         known = self._schemas.get(commit.folder)
         reader = self.spark.read.schema(known) if known else self.spark.read
-        return reader.parquet(files.child(self.folder_of(commit), "rows"))
+        return reader.parquet(self._rows_path(commit))
 
     def _overlay(self, layers: Sequence[DataFrame]) -> DataFrame:
         snapshot, *changes = layers
@@ -122,9 +152,15 @@ class KeyedTable:
         return newest.unionByName(untouched)
 
 
-def _since_last_snapshot(commits: list[Commit]) -> list[Commit]:
-    snapshots = [index for index, commit in enumerate(commits) if commit.kind == SNAPSHOT]
-    return commits[snapshots[-1] :] if snapshots else []
+def _live(commits: list[Commit]) -> list[Commit]:
+    """The layers of the table after these commits: a snapshot, and the changes to lay over it."""
+    live: list[Commit] = []
+    for commit in commits:
+        if commit.kind != CHANGES:
+            since = 0 if commit.kind == SNAPSHOT else int(commit.kind.removeprefix(CHANGES_SINCE))
+            live = [layer for layer in live if layer.number < since]
+        live.append(commit)
+    return live
 
 
 def _newest_rows(changes: Sequence[DataFrame], key: list[str]) -> DataFrame:

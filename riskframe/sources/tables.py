@@ -46,12 +46,15 @@ def check_tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> No
 
     Under a declared schema Parquet would read such a column as all null, without a word.
     """
-    for name in names:
+
+    def check(name: str) -> None:
         path = table_path(data_dir, name)
         if not files.exists(spark, path):
             raise FileNotFoundError(f"table {name} is missing: {path}")
         require_columns(path, declared_types(name), spark.read.parquet(path).columns)
 
+    run_together(spark, (partial(check, name) for name in names))
+
 
 def require_columns(path: str, declared: Iterable[str], found: Iterable[str]) -> None:
     """Raise unless every declared name is among those found at ``path``, ignoring case."""

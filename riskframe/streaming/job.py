@@ -11,6 +11,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from riskframe.sources import files
 from riskframe.sources.keyed_table import KeyedTable
 
+# Set this to let a running job remove its own rows after they were superseded for so many commits.
+RETENTION_SETTING = "spark.riskframe.retainedCommits"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -41,7 +44,9 @@ def table_folder(folder: str) -> str:
 
 def stored_table(stream: DataFrame, folder: str, key: Sequence[str]) -> KeyedTable:
     """The keyed table in a job's folder."""
-    return KeyedTable(stream.sparkSession, table_folder(folder), key)
+    spark = stream.sparkSession
+    retained = spark.conf.get(RETENTION_SETTING, None)
+    return KeyedTable(spark, table_folder(folder), key, None if retained is None else int(retained))
 
 
 def each_batch(
