@@ -14,6 +14,7 @@ from riskframe.operators.joins import key_filter, suffix_clashes
 from riskframe.operators.rollups import Measure, Modes, Rollup, roll_up
 
 Tables = Mapping[str, DataFrame]
+Dictionaries = Mapping[str, Dictionary]
 
 
 @dataclass(frozen=True)
@@ -60,13 +61,13 @@ class Recipe:
             widths[history.table] = len(columns)
         return widths
 
-    def build(self, entities: DataFrame, tables: Tables, reserved: Sequence[str] = ()) -> DataFrame:
-        """Append all features to the rows of ``entities``. ``reserved`` names count as taken."""
+    def build(self, entities: DataFrame, tables: Tables) -> DataFrame:
+        """Append all features to the rows of ``entities``."""
         for history in self.histories:
             rows, modes = tables[history.table], history.coded_modes
             dictionary = Dictionary.fit(rows, modes)
             features = roll_up(rows, self.key, history.measures, modes, dictionary=dictionary)
-            entities = self._attach(entities, history, _coded(features, dictionary), reserved)
+            entities = self._attach(entities, history, _coded(features, dictionary))
         return entities
 
     def summarize(self, tables: Tables) -> dict[str, DataFrame]:
@@ -78,8 +79,25 @@ class Recipe:
                     summaries[name] = rollup.summarize(tables[history.table])
         return summaries
 
-    def build_from_summaries(self, entities: DataFrame, summaries: Tables) -> DataFrame:
-        """Like :meth:`build`, from the stacked summaries of any number of portions of history."""
+    def dictionaries(self, summaries: Tables) -> dict[str, Dictionary]:
+        """The codes of each history that has coded modes, by table, from its stacked summaries."""
+        return {
+            history.table: Dictionary.from_levels(summaries[history.levels_table], modes)
+            for history in self.histories
+            if (modes := history.coded_modes)
+        }
+
+    def build_from_summaries(
+        self,
+        entities: DataFrame,
+        summaries: Tables,
+        dictionaries: Dictionaries,
+        reserved: Sequence[str] = (),
+    ) -> DataFrame:
+        """Like :meth:`build`, from the stacked summaries of any number of portions of history.
+
+        ``reserved`` names count as taken.
+        """
         wanted = key_filter(entities, self.key)
         for history in self.histories:
             finished = {
@@ -88,17 +106,26 @@ class Recipe:
             }
             features = finished[history.table]
             if history.coded_modes:
-                levels = history.levels_table
-                dictionary = Dictionary.from_levels(summaries[levels], history.coded_modes)
-                features = features.join(_coded(finished[levels], dictionary), self.key)
-            entities = self._attach(entities, history, features)
+                modes = _coded(finished[history.levels_table], dictionaries[history.table])
+                features = features.join(modes, self.key)
+            entities = self._attach(entities, history, features, reserved)
         return entities
 
-    def brings_new_levels(self, old: Tables, new: Tables) -> bool:
-        """Whether new summaries hold a level that the old ones lack, which renumbers all codes."""
-        level = ["column_name", "category"]
-        names = (history.levels_table for history in self.histories if history.levels_table in new)
-        return any(not new[n].select(level).subtract(old[n].select(level)).isEmpty() for n in names)
+    def has_stale_code(self, taken: Sequence[str], old: Tables, dictionaries: Dictionaries) -> str:
+        """SQL for whether ``dictionaries`` renumber a mode of a row built from ``old`` summaries.
+
+        A new level takes its place in code point order, which shifts every code from there on.
+        """
+        columns, stale, level = list(taken), ["false"], ["column_name", "category"]
+        for history in self.histories:
+            columns += history.column_names(columns)
+            if modes := history.coded_modes:
+                saved_as = dict(zip(modes, columns[-len(modes) :], strict=True))
+                known = old[history.levels_table].select(level).distinct()
+                entries = dictionaries[history.table].entries(known.sparkSession)
+                firsts = entries.join(known, level, "left_anti").groupBy("column_name").min("code")
+                stale += [f"int({quoted(saved_as[c])}) >= {code}" for c, code in firsts.collect()]
+        return " OR ".join(stale)
 
     def _rollups(self, history: History) -> dict[str, Rollup | Modes]:
         rollups = {history.table: Rollup([self.key], history.measures)}

@@ -9,17 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from riskframe.functions.columns import project
+from riskframe.operators.features import Dictionaries
 from riskframe.operators.reshape import stack_train_test, union_all
 from riskframe.plans.recipe import APPLICATION_TABLES, FEATURE_SOURCES, ROW_KEY, applicant_recipe
 from riskframe.sources import files
-from riskframe.sources.keyed_table import Commit, KeyedTable
+from riskframe.sources.keyed_table import COMPACTION, Commit, KeyedTable
 from riskframe.sources.schemas import APPLICANT, SCHEMAS
 from riskframe.sources.scratch import materialize, scratch_folder
-from riskframe.sources.tables import local_table, read_tables, table_path, write_table, write_tables
+from riskframe.sources.tables import (
+    check_tables,
+    local_table,
+    read_tables,
+    table_path,
+    write_table,
+    write_tables,
+)
 
 BUILD_LABEL = "build"
 DELIVERY_PREFIX = "delivery-"
 ACTIONS = "merge_actions"
+DICTIONARY_SUFFIX = "_dictionary"
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +38,8 @@ class FeatureStore:
 
     A refreshable table also keeps the partial aggregates behind its features, for applicants and
     for keys that are no applicant yet. A delivery is merged with those, so old history is never
-    read again. Every build and merge becomes visible in one step, together with its aggregates.
+    read again. Every build and merge becomes visible in one step, together with its aggregates
+    and with the dictionaries of its mode codes.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -40,13 +50,19 @@ class FeatureStore:
         """The current feature table. Raises ``FileNotFoundError`` if none was built."""
         return self.table.read()
 
+    def dictionary(self, history: str) -> DataFrame:
+        """Rows ``(column_name, category, code)`` behind a refreshable table's current mode codes."""
+        folder = self.table.folder_of(self._commits_since_build()[-1])
+        return self.spark.read.parquet(table_path(folder, history + DICTIONARY_SUFFIX))
+
     def build(self, sources: Mapping[str, DataFrame], refreshable: bool = False) -> DataFrame:
         """Build the table from the seven source tables, replacing an earlier one, and return it."""
         recipe, applications = applicant_recipe(sources), _applications(sources)
         folder = self.table.new_folder()
         if refreshable:
             summaries = write_tables(recipe.summarize(sources), folder)
-            features = recipe.build_from_summaries(applications, summaries)
+            dictionaries = self._saved(recipe.dictionaries(summaries), folder)
+            features = recipe.build_from_summaries(applications, summaries, dictionaries)
         else:
             features = recipe.build(applications, sources)
         self.table.replace(features, BUILD_LABEL, folder)
@@ -61,8 +77,9 @@ class FeatureStore:
         """Merge new rows of any of the source tables; return the table with each row's fate.
 
         ``merge_action`` is ``inserted`` for a new application, ``updated`` for one that was sent
-        again or has delivered history, and ``kept`` for the rest, which are not rewritten.
-        A ``delivery_id`` that was merged before changes nothing.
+        again or has delivered history, ``recoded`` for one whose mode codes a new level has
+        shifted, and ``kept`` for the rest, which are not rewritten. A ``delivery_id`` that was
+        merged before changes nothing.
         """
         label = DELIVERY_PREFIX + delivery_id
         commits = self._commits_since_build()
@@ -83,20 +100,28 @@ class FeatureStore:
         layouts = recipe.summarize(sources).items()
         old = {name: self._stored_summary(name, layout.schema, commits) for name, layout in layouts}
         new = write_tables(recipe.summarize(delivery), folder)
+        summaries = old | {name: old[name].unionByName(rows) for name, rows in new.items()}
+        dictionaries = self._saved(recipe.dictionaries(summaries), folder)
 
+        stale = self.read().where(recipe.has_stale_code(arrivals.columns, old, dictionaries))
         saved = project(self.read(), arrivals.columns, {})
-        touched = [saved] if recipe.brings_new_levels(old, new) else list(new.values())
-        actions = write_table(_actions(saved, arrivals, touched), folder, ACTIONS)
+        actions = write_table(_actions(saved, arrivals, list(new.values()), stale), folder, ACTIONS)
 
         key = list(ROW_KEY)
         updated = saved.join(actions, key, "left_semi").join(arrivals, key, "left_anti")
         affected = materialize(arrivals.unionByName(updated), "affected")
-        summaries = old | {name: old[name].unionByName(rows) for name, rows in new.items()}
-        self.table.upsert(recipe.build_from_summaries(affected, summaries), label, folder)
+        rows = recipe.build_from_summaries(affected, summaries, dictionaries)
+        self.table.upsert(rows, label, folder)
         return actions
 
+    def _saved(self, dictionaries: Dictionaries, folder: str) -> Dictionaries:
+        for history, dictionary in dictionaries.items():
+            write_table(dictionary.entries(self.spark), folder, history + DICTIONARY_SUFFIX)
+        return dictionaries
+
     def _commits_since_build(self) -> list[Commit]:
-        commits = self.table.commits()
+        """The last build, and the merges after it."""
+        commits = [commit for commit in self.table.commits() if commit.label != COMPACTION]
         builds = [index for index, commit in enumerate(commits) if commit.label == BUILD_LABEL]
         if not builds:
             raise FileNotFoundError(f"no feature table is saved at {self.table.path}")
@@ -120,6 +145,7 @@ class FeatureStore:
 
 def save_features(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Build the feature table from a data folder, at ``path`` or in scratch, and read it back."""
+    check_tables(spark, data_dir, FEATURE_SOURCES)
     store = FeatureStore(spark, path or scratch_folder(spark, "features"))
     return store.build(read_tables(spark, data_dir, FEATURE_SOURCES))
 
@@ -128,7 +154,9 @@ def _applications(sources: Mapping[str, DataFrame]) -> DataFrame:
     return stack_train_test(*(sources[name] for name in APPLICATION_TABLES), APPLICANT)
 
 
-def _actions(saved: DataFrame, arrivals: DataFrame, touched: list[DataFrame]) -> DataFrame:
+def _actions(
+    saved: DataFrame, arrivals: DataFrame, touched: list[DataFrame], stale: DataFrame
+) -> DataFrame:
     """The keys of the rows that a merge rewrites, each with its ``merge_action``."""
     key = list(ROW_KEY)
     affected = arrivals.select(key)
@@ -136,4 +164,6 @@ def _actions(saved: DataFrame, arrivals: DataFrame, touched: list[DataFrame]) ->
         ids = union_all(df.select(APPLICANT) for df in touched).distinct()
         affected = affected.unionByName(saved.select(key).join(ids, APPLICANT, "left_semi"))
     known = project(saved, key, {"merge_action": "'updated'"})
-    return affected.distinct().join(known, key, "left").fillna({"merge_action": "inserted"})
+    delivered = affected.distinct().join(known, key, "left").fillna({"merge_action": "inserted"})
+    recoded = project(stale, key, {"merge_action": "'recoded'"}).join(delivered, key, "left_anti")
+    return delivered.unionByName(recoded)

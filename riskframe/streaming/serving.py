@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskframe.models.boosting import BoostedModel
 from riskframe.models.training import SCORE, Scorer
@@ -13,29 +14,50 @@ from riskframe.operators.joins import key_filter
 from riskframe.operators.metrics import predicted_class
 from riskframe.operators.reshape import union_all
 from riskframe.sources import files
-from riskframe.sources.scratch import materialize
+from riskframe.sources.scratch import workspace
+from riskframe.sources.tables import table_path, write_table
 from riskframe.streaming.job import StreamJob, each_batch, stored_table, table_folder
 
+HISTORY_FEATURES = "history_features"
+MAX_PUSHED_KEYS = 1_000
+
 
 def stream_features(
     entities: DataFrame, recipe: Recipe, histories: Mapping[str, DataFrame], folder: str
 ) -> StreamJob:
     """Append the recipe's features of histories at rest to each arriving entity.
 
-    The histories are rolled up once, when the job is defined. A batch then picks its own keys out
-    of that table; if it is small, as it usually is, the table is scanned but not shuffled.
+    The histories are rolled up by the job's first run and kept in its folder, ordered by key; a
+    restart uses that copy. The keys of a small batch are pushed into its scan, which then skips the
+    rest. For a larger batch it is scanned but, if the keys fit a broadcast, not shuffled.
     """
-    key = recipe.key
-    known_keys = union_all(history.select(key) for history in histories.values()).distinct()
-    features = materialize(recipe.build(known_keys, histories, entities.columns), "history")
-    table = stored_table(entities, folder, [key])
+    spark, key, path = entities.sparkSession, recipe.key, table_path(folder, HISTORY_FEATURES)
+    if not files.exists(spark, files.child(path, "_SUCCESS")):
+        _write_history_features(recipe, histories, entities, folder)
+    features, table = spark.read.parquet(path), stored_table(entities, folder, [key])
 
     def store(batch: DataFrame) -> None:
-        table.upsert(batch.join(features.transform(key_filter(batch, key)), key, "left"))
+        keys = [row[0] for row in batch.select(key).take(MAX_PUSHED_KEYS + 1)]
+        if len(keys) <= MAX_PUSHED_KEYS:
+            wanted = features.where(F.col(key).isin(keys))
+        else:
+            wanted = features.transform(key_filter(batch, key))
+        table.upsert(batch.join(wanted, key, "left"))
 
     return StreamJob(each_batch(entities, "append", store), folder, table.read)
 
 
+def _write_history_features(
+    recipe: Recipe, histories: Mapping[str, DataFrame], entities: DataFrame, folder: str
+) -> None:
+    with workspace(entities.sparkSession, "history") as store:
+        summaries = {name: store(rows) for name, rows in recipe.summarize(histories).items()}
+        keys = union_all(summary.select(recipe.key) for summary in summaries.values()).distinct()
+        codes = recipe.dictionaries(summaries)
+        features = store(recipe.build_from_summaries(store(keys), summaries, codes, entities.columns))
+        write_table(features.orderBy(recipe.key), folder, HISTORY_FEATURES)
+
+
 def pinned_model(stream: DataFrame, folder: str, fit: Callable[[], BoostedModel]) -> BoostedModel:
     """The model that the job in ``folder`` scores with. Only its first run calls ``fit``."""
     spark, model_dir = stream.sparkSession, files.child(folder, "model")

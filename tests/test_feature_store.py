@@ -1,7 +1,11 @@
+import shutil
+
+import pandas as pd
 import pytest
 
 from riskframe.plans.feature_store import FeatureStore
 from riskframe.plans.recipe import FEATURE_SOURCES
+from riskframe.queries.feature_table import build_feature_table
 from riskframe.sources import files
 from tests.support import assert_rows, rows_of, source_rows
 
@@ -99,6 +103,25 @@ def test_merging_equals_rebuilding_and_survives_stops_and_repeats(spark, tmp_pat
     assert_rows(store.read(), rows_of(built(spark, tmp_path / "two", *portions).read()))
 
 
+def test_a_new_level_recodes_only_the_rows_whose_codes_it_shifts(spark, tmp_path):
+    store = built(spark, tmp_path, OLD, refreshable=True)
+    delivery = as_tables(spark, {"previous_application": [row(3, channel_type="v")]})
+    merged = store.merge(delivery, "new level").select("sk_id_curr", "channel_type", "merge_action")
+    expected = [(1, "3", "recoded"), (2, "0", "kept"), (3, "1", "updated"), (5, None, "kept")]
+    assert_rows(merged, expected)
+    channels = store.dictionary("previous_application").where("column_name = 'channel_type'")
+    assert_rows(channels.select("code", "category"), enumerate(["NULL", *"vwxy"]))
+
+
+def test_a_source_that_lacks_a_column_is_refused(spark, small_dir, tmp_path):
+    for name in FEATURE_SOURCES:
+        shutil.copyfile(f"{small_dir}/{name}.parquet", tmp_path / f"{name}.parquet")
+    previous = tmp_path / "previous_application.parquet"
+    pd.read_parquet(previous).drop(columns="amt_credit").to_parquet(previous)
+    with pytest.raises(ValueError, match="amt_credit"):
+        build_feature_table(spark, str(tmp_path))
+
+
 def test_a_rebuild_replaces_the_table(spark, tmp_path):
     built(spark, tmp_path, OLD)
     store = built(spark, tmp_path, {"application_test": [row(7)]})

@@ -102,6 +102,8 @@ def test_arriving_entities_get_their_features_exactly_once(spark, inbox, monkeyp
     inbox.deliver(table(spark, schema, entities[:2]))
     stop_after_storing(job(), monkeypatch)
     inbox.deliver(table(spark, schema, entities[2:]))
+    # A restart uses the stored rollups, so it does not notice that the history is gone.
+    histories["cards"] = table(spark, SCHEMA, [])
     stored = job().catch_up()
     assert stored.columns == ["id", "owed", "owed_avg", "status"]
     assert_rows(stored, [(1, 0.5, 24, "6"), (9, None, None, None), (2, 1.5, 5, "1")])
