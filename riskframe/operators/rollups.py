@@ -91,7 +91,7 @@ def recency_mean(
 
 
 def latest(column: str, time: str, ties: Sequence[str], name: str | None = None) -> Measure:
-    """The value, even if null, in the row with the greatest integer ``time``.
+    """The value, even if null, in the row with the greatest ``time``.
 
     Rows without a time are ignored. Among equal times the lowest ``ties`` win.
     """
@@ -222,7 +222,7 @@ def roll_up(
 
 
 def latest_rows(history: DataFrame, key: str, time: str, ties: Sequence[str]) -> DataFrame:
-    """Each key's whole row with the greatest integer ``time``; the lowest ``ties`` win."""
+    """Each key's whole row with the greatest ``time``; the lowest ``ties`` win."""
     row = f"struct({', '.join(quoted(name) for name in history.columns if name != key)})"
     newest = f"min({_newest_first(time, ties, row)}).value AS _row"
     return _aggregate(_with_key(history, [key, time]), [key], [newest]).select(key, "_row.*")
@@ -239,8 +239,8 @@ def seen_from_cutoffs(history: DataFrame, offset: str, cutoffs: Sequence[int]) -
 
 
 def _newest_first(time: str, ties: Sequence[str], value: str) -> str:
-    """A struct whose minimum is the latest row. ``~`` reverses integer order without overflow."""
-    fields = [f"~{quoted(time)} AS age", *(f"{quoted(t)} AS tie_{i}" for i, t in enumerate(ties))]
+    """A struct whose minimum is the latest row. Unlike ``-time``, its age cannot overflow."""
+    fields = [f"-1 - {quoted(time)} AS age", *(f"{quoted(t)} tie_{i}" for i, t in enumerate(ties))]
     return f"IF({quoted(time)} IS NULL, NULL, struct({', '.join(fields)}, {value} AS value))"
 
 

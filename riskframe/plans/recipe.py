@@ -34,6 +34,14 @@ STATUS = "name_contract_status"
 POS_FIGURES = ("cnt_instalment", "cnt_instalment_future", "sk_dpd", "sk_dpd_def")
 RISK_SCORES = ("ext_source_1", "ext_source_2", "ext_source_3")
 
+# The numeric columns that the recipe names. It takes all other columns as it finds them.
+REQUIRED_NUMBERS = dict.fromkeys(FEATURE_SOURCES, (APPLICANT,)) | {
+    "application_train": (APPLICANT, LABEL),
+    "previous_application": (APPLICANT, "amt_credit"),
+    "credit_card_balance": (APPLICANT, MONTH, ARRIVAL),
+    "pos_cash_balance": (APPLICANT, MONTH, ARRIVAL, *POS_FIGURES),
+}
+
 PREVIOUS_TOTALS = (
     rollups.row_count("prev_app_count"),
     rollups.total("amt_credit", "total_prev_loan_amt"),
