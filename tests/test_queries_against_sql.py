@@ -36,6 +36,7 @@ STATED_IN_SQL = {
     feature_table.prepare_network_matrix: feature_table.NETWORK_MATRIX_SQL,
     feature_table.prepare_tree_matrix: feature_table.TREE_MATRIX_SQL,
     feature_table.feature_auc_ranking: feature_table.FEATURE_AUC_RANKING_SQL,
+    feature_table.feature_drift_report: feature_table.FEATURE_DRIFT_SQL,
     histories.previous_count_and_total: histories.PREVIOUS_COUNT_AND_TOTAL_SQL,
     histories.previous_numeric_means: histories.PREVIOUS_NUMERIC_MEANS_SQL,
     histories.previous_category_modes: histories.PREVIOUS_CATEGORY_MODES_SQL,
