@@ -3,26 +3,31 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from riskframe.models.boosting import DEFAULT_ROUNDS
 from riskframe.models.cross_validation import MAX_ROUNDS, ValidationSettings
 from riskframe.models.network import NetworkSettings
 from riskframe.models.search import SearchSettings
+from riskframe.operators.drift import drift_report
 from riskframe.operators.raw_lines import read_lines
-from riskframe.operators.reshape import split_by_origin
+from riskframe.operators.reshape import ORIGIN, split_by_origin
 from riskframe.plans import live_jobs
-from riskframe.plans.boosted_job import run_boosted_job
-from riskframe.plans.csv_exchange import load_raw_applications, load_sources
+from riskframe.plans.boosted_job import run_boosted_job, run_csv_job, run_refit_job
+from riskframe.plans.csv_exchange import export_features, load_raw_applications, load_sources
 from riskframe.plans.feature_store import FeatureStore
+from riskframe.plans.inferred_job import run_inferred_job
 from riskframe.plans.neural_job import run_neural_job
-from riskframe.plans.recipe import FEATURE_SOURCES, HISTORY_TABLES
+from riskframe.plans.recipe import FEATURE_SOURCES, HISTORY_TABLES, METADATA
 from riskframe.plans.scoring_job import run_scoring_job
 from riskframe.queries import named_queries
 from riskframe.session import get_session
 from riskframe.sources import files, tables
+from riskframe.sources.csv_files import CsvOptions
 from riskframe.sources.schemas import LABEL
 from riskframe.streaming.job import StreamJob
 
@@ -40,10 +45,15 @@ Arguments = argparse.Namespace
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load the eight source CSV folders into typed tables, with control totals."""
-    totals = load_sources(spark, args.csv_dir, args.data_dir)
+    totals = load_sources(spark, args.csv_dir, args.data_dir, _csv_options(args))
     tables.write_table(totals, args.data_dir, "control_totals")
 
 
+def infer(spark: SparkSession, args: Arguments) -> None:
+    """Build the feature table from source CSV folders whose columns and types are not declared."""
+    run_inferred_job(spark, args.csv_dir, args.output_dir, _csv_options(args))
+
+
 def parse(spark: SparkSession, args: Arguments) -> None:
     """Parse raw application files with differing headers, setting unreadable lines aside."""
     load_raw_applications(read_lines(spark, args.csv_dir), args.output_dir)
@@ -67,6 +77,17 @@ def merge(spark: SparkSession, args: Arguments) -> None:
     FeatureStore(spark, args.features_dir).merge(delivery, args.delivery_id)
 
 
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Write the saved feature table as CSV."""
+    export_features(FeatureStore(spark, args.features_dir).read(), args.csv_dir)
+
+
+def drift(spark: SparkSession, args: Arguments) -> None:
+    """Report how far each saved feature has shifted between labelled and new applicants."""
+    report = drift_report(FeatureStore(spark, args.features_dir).read(), ORIGIN, METADATA)
+    tables.write_table(report, args.output_dir, "drift")
+
+
 def neural(spark: SparkSession, args: Arguments) -> None:
     """Train the network from the source tables, and score everyone."""
     settings = NetworkSettings(max_epochs=args.max_epochs, restore_best=args.restore_best)
@@ -80,6 +101,17 @@ def boosted(spark: SparkSession, args: Arguments) -> None:
     run_boosted_job(spark, args.features_dir, args.output_dir, validation, tuning)
 
 
+def boosted_csv(spark: SparkSession, args: Arguments) -> None:
+    """Boost on an exported feature table until the cross-validated AUC stalls, and score everyone."""
+    run_csv_job(spark, args.csv_dir, args.output_dir, ValidationSettings(args.max_rounds))
+
+
+def refit(spark: SparkSession, args: Arguments) -> None:
+    """Fit boosted trees with given parameters on the saved feature table, and score everyone."""
+    features = FeatureStore(spark, args.features_dir).read()
+    run_refit_job(features, args.parameters, args.n_rounds, args.output_dir)
+
+
 def score(spark: SparkSession, args: Arguments) -> None:
     """Score the saved feature table's unlabelled applicants with a saved model."""
     _, unlabelled = split_by_origin(FeatureStore(spark, args.features_dir).read(), LABEL)
@@ -129,19 +161,26 @@ def make_parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    command(load, "csv_dir", "data_dir")
+    for sub in command(load, "csv_dir", "data_dir"), command(infer, "csv_dir", "output_dir"):
+        sub.add_argument("--multi-line", action="store_true", help="quoted text holds line breaks")
+        sub.add_argument("--max-rows", type=int, help="rows to take of each source, for a trial run")
     command(parse, "csv_dir", "output_dir")
     sub = command(build, "data_dir", "features_dir")
     sub.add_argument("--refreshable", action="store_true", help="keep what a later merge needs")
     command(merge, "delivery_dir", "delivery_id", "features_dir")
+    command(export, "features_dir", "csv_dir")
+    command(drift, "features_dir", "output_dir")
 
     sub = command(neural, "data_dir", "output_dir")
     sub.add_argument("--max-epochs", type=int, default=NetworkSettings.max_epochs)
     sub.add_argument("--restore-best", action="store_true", help="use the best epoch, not the last")
-    sub = command(boosted, "features_dir", "output_dir")
-    sub.add_argument("--max-rounds", type=int, default=MAX_ROUNDS, help="most trees per model")
-    sub.add_argument("--trials-per-stage", type=int, default=SearchSettings.trials_per_stage)
-    sub.add_argument("--exhaustive", action="store_true", help="try every point of every grid")
+    search = command(boosted, "features_dir", "output_dir")
+    search.add_argument("--trials-per-stage", type=int, default=SearchSettings.trials_per_stage)
+    search.add_argument("--exhaustive", action="store_true", help="try every point of every grid")
+    for sub in search, command(boosted_csv, "csv_dir", "output_dir"):
+        sub.add_argument("--max-rounds", type=int, default=MAX_ROUNDS, help="most trees per model")
+    given = command(refit, "features_dir", "output_dir")
+    given.add_argument("--parameters", type=json.loads, default={}, help="a JSON object")
     command(score, "features_dir", "model_dir", "output_dir")
 
     streams = [
@@ -149,7 +188,8 @@ def make_parser() -> argparse.ArgumentParser:
         command(stream_features, "data_dir", "inbox", "job_dir"),
         command(stream_scores, "data_dir", "inbox", "job_dir"),
     ]
-    streams[-1].add_argument("--n-rounds", type=int, default=100, help="trees in the model")
+    for sub in given, streams[-1]:
+        sub.add_argument("--n-rounds", type=int, default=DEFAULT_ROUNDS, help="trees in the model")
     for sub in streams:
         sub.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
 
@@ -166,6 +206,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(get_session(f"riskframe {args.run.__name__}"), args)
 
 
+def _csv_options(args: Arguments) -> CsvOptions:
+    return CsvOptions(args.multi_line, args.max_rows)
+
+
 def _run_stream(job: StreamJob, args: Arguments) -> None:
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     job.start(**trigger).awaitTermination()
