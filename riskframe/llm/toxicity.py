@@ -135,7 +135,7 @@ class ToxicityModel:
                 for fold, unseen in enumerate(of_folds)
             )
             scans = store(reduce(DataFrame.union, scanned).toDF("toxic", "scan"))
-            chance = _fit_chance(scans.where("toxic = 0"))
+            chance = _fit_chance(scans.where("toxic = 0"), settings.min_log_odds)
             evidence = _evidence(_with_surprise(F.col("scan"), chance), settings.significance)
             curve = _fit_logistic(scans.select("toxic", evidence.alias("evidence")))
         return cls(lexicon, chance, settings.significance, *curve)
@@ -209,10 +209,13 @@ def _without_fold(counts: DataFrame, held_out: int | None) -> DataFrame:
     return counts.select("word", *sums)
 
 
-def _fit_chance(clean_scans: DataFrame) -> ExtremeValueLaw:
-    best = f"round(least(coalesce(array_max(scan.segments.score), 0), {MAX_CHANCE_SCORE}), 1)"
-    histogram = clean_scans.groupBy(F.expr(best)).agg(F.count("*"), F.sum("scan.n_words"))
-    return ExtremeValueLaw.fit(*np.array(sorted(histogram.collect())).T)
+def _fit_chance(clean_scans: DataFrame, floor: float) -> ExtremeValueLaw:
+    """No segment scores below ``floor``, so the law is fitted to the excess over it."""
+    best = f"least(coalesce(array_max(scan.segments.score), {floor}), {MAX_CHANCE_SCORE})"
+    excess = F.expr(f"ceil(10 * ({best} - {floor})) / 10")
+    histogram = clean_scans.groupBy(excess).agg(F.count("*"), F.sum("scan.n_words"))
+    above = ExtremeValueLaw.fit(*np.array(sorted(histogram.collect())).T)
+    return ExtremeValueLaw(above.rate * math.exp(above.decay * floor), above.decay)
 
 
 def _with_surprise(scan: Column, chance: ExtremeValueLaw) -> Column:
