@@ -10,20 +10,17 @@ from __future__ import annotations
 import math
 from bisect import bisect_left, insort
 from dataclasses import dataclass
-from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from riskframe.llm.workers import BATCH_BYTES, ship_library, text_column, unused_name
+from riskframe.llm.word_tokenizer import ID_BYTES, id_bytes, text_encoder
+from riskframe.llm.workers import ship_library, text_column, unused_name
 from riskframe.sources.scratch import materialize
 
-WORDS_PER_CALL = 256
-
 
 @dataclass(frozen=True)
 class Packing:
@@ -47,34 +44,30 @@ class Packing:
 def cut_into_pieces(
     docs: DataFrame, tokenizer: Tokenizer, end_id: int, capacity: int = Packing.capacity
 ) -> DataFrame:
-    """Rows ``(doc_id, piece, start, length, token_ids)`` for the tokens of every whole text.
+    """Rows ``(doc_id, piece, start, length, tokens)`` for the tokens of every whole text.
 
+    ``tokens`` holds the ids as little-endian unsigned 32-bit integers, as data loaders read them.
     A document is its tokens followed by ``end_id``, so a null or empty text is that one token.
     Only documents longer than ``capacity`` are cut, into full pieces and a rest. Every row is a
     document, even with a repeated or null id. Other columns are ignored.
     """
     spark = docs.sparkSession
-    unlimited = Tokenizer.from_str(tokenizer.to_str())
-    unlimited.no_truncation()
-    unlimited.no_padding()
-    shared = spark.sparkContext.broadcast(unlimited)
-    encode = _encode_by_word if _drops_white_space(unlimited) else _encode_whole
-
-    def pieces_of(texts: pa.StringArray) -> list[list[np.ndarray]]:
-        documents = (np.append(ids, np.int32(end_id)) for ids in encode(texts, shared.value))
-        return [[ids[i : i + capacity] for i in range(0, len(ids), capacity)] for ids in documents]
-
-    # The larger the batch, the more often a word that was encoded once comes up again.
-    pieces = text_column(spark, pieces_of, "array<array<int>>", 4 * BATCH_BYTES)
+    description, step = spark.sparkContext.broadcast(tokenizer.to_str()), capacity * ID_BYTES
+
+    def pieces_of(texts: pa.StringArray) -> list[list[bytes]]:
+        encode, end = text_encoder(description.value), id_bytes([end_id])
+        documents = (encode(text) + end for text in texts.cast(pa.binary()).tolist())
+        return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
+
     return (
-        docs.select("doc_id", pieces.alias("pieces"))
-        .select("doc_id", F.posexplode("pieces").alias("piece", "token_ids"))
+        docs.select("doc_id", text_column(spark, pieces_of, "array<binary>").alias("pieces"))
+        .select("doc_id", F.posexplode("pieces").alias("piece", "tokens"))
         .selectExpr(
             "doc_id",
             "piece",
             f"piece * {capacity}L AS start",
-            "bigint(size(token_ids)) AS length",
-            "token_ids",
+            f"length(tokens) DIV {ID_BYTES} AS length",
+            "tokens",
         )
     )
 
@@ -99,15 +92,15 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Rows ``(sequence_id, token_ids, doc_ids, offsets)`` from packed pieces with their tokens."""
-    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    """Rows ``(sequence_id, tokens, doc_ids, offsets)`` from packed pieces with their tokens."""
+    in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "tokens")))
     return (
         packed.where("sequence_id IS NOT NULL")
         .groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .selectExpr(
             "sequence_id",
-            "flatten(pieces.token_ids) AS token_ids",
+            "aggregate(pieces.tokens, X'', (so_far, more) -> so_far || more) AS tokens",
             "pieces.doc_id AS doc_ids",
             "pieces.offset AS offsets",
         )
@@ -161,32 +154,3 @@ def _pack_group(group: pa.Table, packing: Packing) -> pa.Table:
     residual[passed_on] = fills[passed_on]
     columns = [items, items[bins], offsets, group["part"], residual]
     return pa.table(columns, names=["item", "bin", "offset", "part", "residual_fill"])
-
-
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    """Whether the tokens of a text are simply those of its words, one after the other."""
-    probe = " It's  a\tprobe, 12\n\nof\x0bwhite\x0cspace.\r\n"
-    whole = tokenizer.encode(probe, add_special_tokens=False)
-    by_word = tokenizer.encode(probe.split(), is_pretokenized=True, add_special_tokens=False)
-    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return whole.ids == by_word.ids and all(content.split() == [content] for content in added)
-
-
-def _encode_whole(texts: pa.StringArray, tokenizer: Tokenizer) -> list[np.ndarray]:
-    encodings = (tokenizer.encode(text, add_special_tokens=False) for text in texts.tolist())
-    return [np.array(encoding.ids, np.int32) for encoding in encodings]
-
-
-def _encode_by_word(texts: pa.StringArray, tokenizer: Tokenizer) -> list[np.ndarray]:
-    """Let the library encode each distinct word of the batch once."""
-    split = pc.ascii_split_whitespace(texts)
-    words = split.values.dictionary_encode()
-    ids, counts = [], [[0]]
-    for some in batched(words.dictionary.to_numpy(zero_copy_only=False), WORDS_PER_CALL):
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoding.ids, np.int32))
-        counts.append(np.bincount(np.array(encoding.word_ids, int), minlength=len(some)))
-    by_word = pa.ListArray.from_arrays(np.concatenate(counts).cumsum(), np.concatenate(ids))
-    in_order = by_word.take(words.indices)
-    text_ends = in_order.offsets.to_numpy()[split.offsets.to_numpy()[1:-1]]
-    return np.split(in_order.values.to_numpy(), text_ends)

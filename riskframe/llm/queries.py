@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import hashlib
 import os
-import zlib
 from collections.abc import Callable
 from itertools import pairwise
 
@@ -104,8 +103,7 @@ def packed_pieces(
 ) -> DataFrame:
     """Where each piece of every document lies in the training sequences, with its checksum."""
     pieces = document_pieces(corpus_table(spark, data_dir, "documents"), tokenizer_dir)
-    checked = pieces.withColumn("ids_crc32", _ids_digest(spark, zlib.crc32, "bigint"))
-    return packing.pack(checked.drop("token_ids"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens"))
 
 
 def vector_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import SparkSession
 from riskframe.llm.pretokenizer import character_kinds
 from riskframe.sources import files
 
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 300_000
 
 # Bytes that a tokenizer file spells as themselves. The others take code points from 256 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -37,7 +37,7 @@ class Vocabulary:
 
     def __init__(self, description: dict):
         _require_plain_byte_level(description)
-        model, byte_of = description["model"], _byte_alphabet()
+        model, byte_of = description["model"], byte_alphabet()
         ids = model["vocab"]
         self.special_ids = {token["content"]: token["id"] for token in description["added_tokens"]}
         self.token_bytes = {
@@ -98,8 +98,8 @@ class LastTokens:
             tokens = [(ids[ending], len(ending)) for ending in endings if ending in ids]
             return next(ending for ending in endings if ending in beginnings), tokens
 
-        self._steps = _Memo(step)
-        self._apart = _Memo(lambda pair: vocabulary.stay_apart(*pair))
+        self._steps = Memo(step)
+        self._apart = Memo(lambda pair: vocabulary.stay_apart(*pair))
         self._single_bytes = [bytes([byte]) for byte in range(256)]
         self._path = [(b"", None, 0)]
 
@@ -130,7 +130,7 @@ def last_tokens(vocabulary: Vocabulary) -> LastTokens:
     return LastTokens(vocabulary)
 
 
-class _Memo(dict):
+class Memo(dict):
     """Results of a function by argument. It starts afresh when it is full."""
 
     def __init__(self, compute: Callable):
@@ -143,7 +143,8 @@ class _Memo(dict):
         return value
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
+    """The byte that each character of a token's spelling stands for."""
     others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
     shifted = {chr(256 + place): byte for place, byte in enumerate(others)}
     return {chr(byte): byte for byte in PRINTABLE_BYTES} | shifted

@@ -18,7 +18,7 @@ def expected_pieces(tokenizer, docs, capacity):
         ids = [*ids_of(tokenizer, text), 0]
         for piece, start in enumerate(range(0, len(ids), capacity)):
             part = ids[start : start + capacity]
-            yield doc_id, piece, start, len(part), part
+            yield doc_id, piece, start, len(part), struct.pack(f"<{len(part)}I", *part)
 
 
 def count_gapless_sequences(packed: pd.DataFrame, capacity: int) -> int:
@@ -70,7 +70,7 @@ def test_sequences_are_assembled_from_their_pieces(spark, word_tokenizer):
         return assemble_sequences(pack(pieces)).drop("sequence_id")
 
     tokens = [*ids_of(word_tokenizer, "b c"), 0, *ids_of(word_tokenizer, "a"), 0]
-    assert rows_of(sequences(["a", "b c"])) == [(tokens, [1, 0], [0, 3])]
+    assert rows_of(sequences(["a", "b c"])) == [(struct.pack("<5I", *tokens), [1, 0], [0, 3])]
     assert rows_of(sequences([])) == []
 
 
@@ -78,7 +78,7 @@ def test_the_query_packs_every_document_tightly(spark, data_dir, word_tokenizer)
     packed = queries.packed_pieces(spark, data_dir)
     docs = pd.read_parquet(f"{data_dir}/documents.parquet")
     pieces = expected_pieces(word_tokenizer, zip(docs.doc_id, docs.text), 2048)
-    expected = [(*place, zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))) for *place, ids in pieces]
+    expected = [(*place, zlib.crc32(ids)) for *place, ids in pieces]
     assert_rows(packed.drop("sequence_id", "offset"), expected)
     rows = packed.toPandas()
     assert count_gapless_sequences(rows, 2048) < 1.01 * rows.length.sum() / 2048
