@@ -95,7 +95,7 @@ def read_warc(spark: SparkSession, path: str, range_bytes: int | None = None) ->
         f"explode(sequence(0L, length - 1, {step})) AS start",
     )
     schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
-    return ranges.repartition(max(ranges.count(), 1), "file", "start").mapInArrow(
+    return ranges.repartitionByRange(max(ranges.count(), 1), "file", "start").mapInArrow(
         lambda batches: _read_ranges(batches, step, schema), RECORD_SCHEMA
     )
 
