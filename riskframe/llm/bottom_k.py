@@ -2,7 +2,8 @@
 
 1. Each document keeps the k smallest hashes of its shingles. Exact copies step behind one leader.
 2. Similar documents differ in only a few retained values, so they share one of their rarest.
-   Only those enter the inverted lists, and a passage that many documents quote enters none.
+   Only those enter the inverted lists. A much quoted passage enters them only for documents
+   that consist mostly of it.
 3. Every list names its most typical member as pivot. Lists with the same pivot form a
    neighbourhood, which is cut into tiles of bounded size.
 4. In a tile, the sketch of each pair's union estimates their similarity, and pairs that pass are
@@ -121,18 +122,20 @@ def _exact_copies(sketches: DataFrame) -> DataFrame:
 def _inverted_lists(leaders: DataFrame, store: Store) -> DataFrame:
     """Postings ``(value, doc_id, load, typicality)`` of each sketch's ``slack + 1`` rarest values.
 
-    Values that no other sketch retains use up that allowance first, and need no posting.
+    Values that no other sketch retains use up that allowance first, and need no posting. The
+    counts are stored before the join, which lets adaptive execution split a very frequent value.
     """
     retained = leaders.select(F.explode("sketch").alias("value"), "doc_id")
     shared = store(retained.groupBy("value").count().where("count > 1"))
     rarest_first = F.sort_array(F.collect_set(F.struct("count", "value"))).alias("shared")
+    n_postings = "greatest(slack + 1 - (size - size(shared)), 0)"
     return store(
         retained.join(shared, "value")
         .groupBy("doc_id")
         .agg(rarest_first, F.sum("count").alias("typicality"))
         .join(leaders.selectExpr("doc_id", "n_shingles", "slack", "size(sketch) AS size"), "doc_id")
         .selectExpr(
-            "explode(slice(shared.value, 1, greatest(slack + 1 - size + size(shared), 0))) AS value",
+            f"explode(slice(shared.value, 1, {n_postings})) AS value",
             "doc_id",
             f"n_shingles + {DOCUMENT_LOAD} AS load",
             "typicality",
@@ -158,7 +161,11 @@ def _contents(members: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataF
 
 
 def _verified_links(
-    members: DataFrame, contents: DataFrame, similarity: Similarity, tile_shingles: int, store: Store
+    members: DataFrame,
+    contents: DataFrame,
+    similarity: Similarity,
+    tile_shingles: int,
+    store: Store,
 ) -> DataFrame:
     """Links ``(doc_id, smallest)`` that span the components of every neighbourhood."""
 

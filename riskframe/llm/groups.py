@@ -33,7 +33,8 @@ def dealt(rows: DataFrame, id_column: str, part: str, n_parts: str | int, to_all
     Dealing twice, with each side sent to all parts of the other, forms the tiles of a comparison.
     """
     drawn = f"array(pmod(xxhash64({id_column}), {n_parts}))"
-    return rows.selectExpr("*", f"explode(IF({to_all}, sequence(0, {n_parts} - 1), {drawn})) {part}")
+    parts = f"IF({to_all}, sequence(0, {n_parts} - 1), {drawn})"
+    return rows.selectExpr("*", f"explode({parts}) AS {part}")
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:

@@ -81,8 +81,9 @@ def pack(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
     """
     ship_library(pieces.sparkSession)
     item = unused_name(pieces, "item")
-    numbered = pieces.drop("sequence_id", "offset").withColumn(item, F.monotonically_increasing_id())
-    numbered = materialize(numbered, "pieces")
+    # The numbers depend on the layout, so they are stored before anything is shuffled by them.
+    numbered = pieces.withColumn(item, F.monotonically_increasing_id())
+    numbered = materialize(numbered.drop("sequence_id", "offset"), "pieces")
     n_groups = max(math.ceil(numbered.count() / packing.group_items), 1)
     items = numbered.where(F.col("length").between(1, packing.capacity)).selectExpr(
         f"{item} AS item", "bigint(length) AS length", f"pmod(xxhash64({item}), {n_groups}) AS part"

@@ -24,7 +24,7 @@ from riskframe.models.training import training_matrix
 from riskframe.models.tree_nodes import Node, read_nodes
 from riskframe.sources.scratch import workspace
 
-N_COMPOSED_EXAMPLES = 12_000
+N_EXAMPLES = 12_000
 CALIBRATION_PARTS = 4
 WHOLE_TEXT = "make_valid_utf8(coalesce(text, ''))"
 
@@ -79,7 +79,7 @@ class PiiDetector:
         return cls(margin, {kind: _threshold(rows) for kind, rows in levels.items()})
 
     @classmethod
-    def from_formats(cls, spark: SparkSession, n_examples: int = N_COMPOSED_EXAMPLES) -> PiiDetector:
+    def from_formats(cls, spark: SparkSession, n_examples: int = N_EXAMPLES) -> PiiDetector:
         """A detector trained on composed sentences, for a corpus without annotations."""
         return cls.fit(composed_examples(spark, n_examples))
 

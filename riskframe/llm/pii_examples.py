@@ -50,7 +50,12 @@ PATTERNS = [
     ),
     ("card", ["37############L", "34## ###### ####L"], ANYWHERE + BY_CARD, ENDINGS),
     # A mistyped card number fails its check, but gives away nearly as much.
-    ("card", ["################", "#### #### #### ####"], ANYWHERE + BY_CARD + AFTER_NUMBER, ENDINGS),
+    (
+        "card",
+        ["################", "#### #### #### ####"],
+        ANYWHERE + BY_CARD + AFTER_NUMBER,
+        ENDINGS,
+    ),
     (None, ["################", "####-####-####-####", "##########"], BY_NUMBER, ENDINGS),
     (None, ["978##########", "1############", "N#################"], ANYWHERE + BY_NUMBER, ENDINGS),
     (None, ["N###############", "N## ### ####", "N#########"], ANYWHERE, UNITS),
@@ -92,7 +97,7 @@ def composed_examples(spark: SparkSession, n_examples: int) -> DataFrame:
     fields = ("kind", "formats", "befores", "afters")
     patterns = array_literal(
         (dict(zip(fields, pattern, strict=True)) for pattern in PATTERNS),
-        "struct<kind: string, formats: array<string>, befores: array<string>, afters: array<string>>",
+        "struct<kind string, formats array<string>, befores array<string>, afters array<string>>",
     )
     filled = f"""array_join(transform(split({pick("pattern.formats", "format")}, ''), (_sign, _i) ->
         CASE _sign WHEN '#' THEN string({draw(10, "_i")})

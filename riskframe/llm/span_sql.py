@@ -51,5 +51,5 @@ def replaced(text: str, spans: str, replacement: str) -> str:
     up_to_span = f"concat({cut('_wide', '_reach[_i]', '_span.start')}, {replacement})"
     parts = f"transform(_spans, (_span, _i) -> IF(_span.start < _reach[_i], '', {up_to_span}))"
     whole = f"concat(array_join({parts}, ''), substring({text}, element_at(_reach, -1) + 1))"
-    bound = let("_spans", by_start, let("_reach", reach("_spans"), let("_wide", widened(text), whole)))
-    return f"IF(size({spans}) > 0, {bound}, {text})"
+    bound = let("_reach", reach("_spans"), let("_wide", widened(text), whole))
+    return f"IF(size({spans}) > 0, {let('_spans', by_start, bound)}, {text})"

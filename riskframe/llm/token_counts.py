@@ -52,8 +52,8 @@ def tokens_in_first(n_chars: Column | int) -> Column:
 def chars_within(budget: Column | int) -> Column:
     """The length of the longest prefix that encodes to at most ``budget`` tokens, 0 at least."""
     budget = F.greatest(F.lit(budget), F.lit(0))
-    fits = F.transform(PREFIX_TOKENS, lambda count: count <= budget)
-    from_end = F.when(total_tokens() <= budget, 1).otherwise(F.array_position(F.reverse(fits), True))
+    fits = F.transform(F.reverse(PREFIX_TOKENS), lambda count: count <= budget)
+    from_end = F.when(total_tokens() <= budget, 1).otherwise(F.array_position(fits, True))
     return (F.size(PREFIX_TOKENS) - from_end).cast("int")
 
 

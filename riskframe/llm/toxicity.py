@@ -82,7 +82,7 @@ class Lexicon:
         return cls({row.word: row.log_odds for row in words}, math.log(other_toxic / other_clean))
 
     def scan(self, text: str) -> tuple[int, list[tuple[int, int, float]]]:
-        """The number of words, and each maximal segment as ``(start, end, score)`` in characters."""
+        """The number of words, and all maximal segments ``(start, end, score)`` in characters."""
         parts = WORD.split(_folded(text))
         words, log_odds = parts[1::2], self.log_odds
         gains = [(place, log_odds[word]) for place, word in enumerate(words) if word in log_odds]
@@ -151,7 +151,8 @@ class ToxicityModel:
         """
         scan = unused_name(docs, "scan")
         segments = _with_surprise(F.col(scan), self.chance)
-        score = 1 / (1 + F.exp(-self.intercept - self.slope * _evidence(segments, self.significance)))
+        evidence = _evidence(segments, self.significance)
+        score = 1 / (1 + F.exp(-self.intercept - self.slope * evidence))
         added = {
             "score": score,
             "predicted": (score >= 0.5).cast("int"),
@@ -240,7 +241,7 @@ def _evidence(segments: Column, significance: float) -> Column:
 
 
 def _fit_logistic(scans: DataFrame) -> tuple[float, float]:
-    """Platt scaling on a histogram. Its softened labels keep the fit finite for clean separation."""
+    """Platt scaling on a histogram. Its softened labels keep a perfect separation finite."""
     histogram = scans.groupBy(F.round("evidence", 2), "toxic").count()
     evidence, toxic, count = np.array(sorted(histogram.collect())).T
     n_toxic, n_clean = count @ toxic, count @ (1 - toxic)

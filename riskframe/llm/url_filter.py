@@ -84,7 +84,7 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict")
     with workspace(spark, "url-rules") as store:
         examples = store(examples.distinct().withColumn("example", F.monotonically_increasing_id()))
-        n_urls, n_blocked = examples.selectExpr("count(1)", f"count_if(verdict = '{BLOCK}')").first()
+        n_urls, n_blocked = examples.count(), examples.where(F.col("verdict") == BLOCK).count()
         needed = max(math.ceil(mining.min_support * n_urls), mining.min_urls)
         used = examples.select("example", "verdict", F.explode_outer(url_tokens()).alias("token"))
         frequent = store(_frequent_tokens(used, needed, n_blocked / max(n_urls, 1)))
@@ -124,9 +124,9 @@ def judge_urls(
     """Rows ``(page_id, host, path, rule, verdict, mined_rule, confidence)``, one per page.
 
     The list decides where it has a ``rule``. Elsewhere the best mined rule does, and a URL that no
-    rule fits is allowed, as is a null or empty one. Without ``mined_rules``, the list's own verdicts
-    on these pages are the labels from which rules are mined. A repeated row counts once, a null id
-    is an id like any other, other columns are ignored, and an empty table gives no rows.
+    rule fits is allowed, as is a null or empty one. Without ``mined_rules``, the list's own
+    verdicts on these pages are the labels from which rules are mined. A repeated row counts once, a
+    null id is an id like any other, other columns are ignored, and an empty table gives no rows.
     """
     pages = pages.select("page_id", "url")
     if mined_rules is None:
@@ -168,8 +168,8 @@ def _simplest(rules: DataFrame) -> DataFrame:
     shortened = rules.selectExpr(
         "*", "explode(transform(tokens, _token -> array_remove(tokens, _token))) AS fewer"
     )
-    simpler = rules.selectExpr("tokens AS fewer", "verdict", "confidence AS simpler_confidence")
-    needless = shortened.join(simpler, ["fewer", "verdict"]).where("simpler_confidence >= confidence")
+    simpler = rules.selectExpr("tokens AS fewer", "verdict", "confidence AS reached")
+    needless = shortened.join(simpler, ["fewer", "verdict"]).where("reached >= confidence")
     return rules.join(needless, ["tokens", "verdict"], "left_anti")
 
 

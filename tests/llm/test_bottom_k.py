@@ -55,7 +55,8 @@ def test_odd_rows_and_the_exact_threshold(spark):
     def counting(prefix, n_shingles):
         return " ".join(f"{prefix}{number}" for number in range(n_shingles + 4))
 
-    texts = [None, None, "", " \t\n", "A b", "a\x0bB", "a b ", "a\xa0b", "É", "é", "x " * 9, "x " * 5]
+    texts = [None, None, "", " \t\n", "A b", "a\x0bB", "a b ", "a\xa0b", "É", "é"]
+    texts += ["x " * 9, "x " * 5]
     texts += [counting("p", 100), counting("p", 85), counting("q", 100), counting("q", 84)]
     texts += [counting("long", 60_000), counting("long", 59_000)]
     rows = [*enumerate(texts), (12, texts[12]), (None, "a b")]

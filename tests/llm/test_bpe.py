@@ -28,8 +28,8 @@ def test_tricky_texts_encode_as_the_library_does(vocabulary, byte_tokenizer, tri
 
 def test_a_shared_prefix_is_visited_once():
     nodes = WordTrie(pa.array(["tea", "to", "te", "ten"])).depth_first()
-    visits = [(depth, chr(byte), bool(ends)) for depth, byte, ends in nodes]
-    assert visits == [(1, "t", False), (2, "e", True), (3, "a", True), (3, "n", True), (2, "o", True)]
+    visits = [(depth, chr(byte), ends_word) for depth, byte, ends_word in nodes]
+    assert visits == [(1, "t", 0), (2, "e", 1), (3, "a", 1), (3, "n", 1), (2, "o", 1)]
 
 
 def test_odd_rows_make_the_round_trip(spark, vocabulary, byte_tokenizer):

@@ -66,7 +66,7 @@ def test_the_trees_add_what_strict_rules_miss_and_spare_look_alikes(spark, detec
         "phone: 2125550187": "phone: [PHONE]",
     }
     harmless = ["order 2125550187", "on 2021-03-14 at 12:30:45", "Version 2.0, ISBN 9783161484100"]
-    harmless += ["tracking id 9400111899223197", "1 250 000 people", "root@localhost", "pi is 3.14159"]
+    harmless += ["tracking id 9400111899223197", "1 250 000 people", "root@localhost", "3.14159"]
     expected = enumerate([*redactions.values(), *harmless])
     assert_rows(detector.redact(documents(spark, [*redactions, *harmless])), expected)
 
@@ -96,7 +96,8 @@ def test_the_query_reports_every_document(spark, data_dir, detector, monkeypatch
     found = queries.personal_data_spans(spark, data_dir).toPandas().set_index("doc_id")
     docs = pd.read_parquet(f"{data_dir}/documents.parquet")
     for doc_id, text in zip(docs.doc_id, docs.text):
-        base, row = ["{kind}:{start}:{end}".format(**s) for s in plain_spans(text)], found.loc[doc_id]
+        row = found.loc[doc_id]
+        base = ["{kind}:{start}:{end}".format(**span) for span in plain_spans(text)]
         assert list(row[:4]) == [sum(s.startswith(kind) for s in base) for kind in PLAIN_RULES]
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert set(base) <= set(row.spans.split(","))

@@ -16,7 +16,7 @@ def test_every_prefix_has_the_count_of_its_own_encoding(vocabulary, byte_tokeniz
         assert counts.tolist() == counts_by_reencoding(byte_tokenizer, text), repr(text)
 
 
-def test_truncation_finds_the_longest_prefix_although_counts_fall(spark, vocabulary, byte_tokenizer):
+def test_truncation_is_longest_although_counts_can_fall(spark, vocabulary, byte_tokenizer):
     text = "We'll discuss internationalization  😀\n\nlater"
     counts = counts_by_reencoding(byte_tokenizer, text)
     assert counts != sorted(counts)

@@ -26,7 +26,8 @@ MUCH_COPIED = filler(random.Random(2), 77) + INSULTS
 def model(spark):
     chance = random.Random(0)
     clean = [filler(chance, 80) for _ in range(400)]
-    toxic = [chance.sample(filler(chance, 77) + chance.choices(INSULTS, k=3), 80) for _ in range(80)]
+    insulting = (filler(chance, 77) + chance.choices(INSULTS, k=3) for _ in range(80))
+    toxic = [chance.sample(words, 80) for words in insulting]
     texts = map(" ".join, clean + toxic + [MUCH_COPIED] * 200)
     labels = [(doc_id, int(doc_id >= 400)) for doc_id in range(680)] + [(0, None), (None, 1)]
     docs = with_clashes(documents(spark, texts), "toxic", "family")
