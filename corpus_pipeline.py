@@ -8,14 +8,18 @@ columns of ``docs``. Null and empty texts pass through every stage, and so does
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.bottom_k import drop_near_duplicates
-from riskframe.llm.packing import pack
+from riskframe.llm.packing import assemble_sequences, pack
 from riskframe.llm.pii import PiiDetector
 from riskframe.llm.queries import corpus_table, document_pieces, toxicity_model
+from riskframe.session import get_session
 from riskframe.sources.scratch import materialize
+from riskframe.sources.tables import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +41,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Rows ``(doc_id, piece, start, length, token_ids, sequence_id, offset)`` for every row."""
+    """Rows ``(doc_id, piece, start, length, tokens, sequence_id, offset)`` for every row."""
     return pack(document_pieces(docs))
 
 
@@ -55,3 +59,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the table ``sequences``, one row per training sequence, from a data folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir")
+    parser.add_argument("output_dir")
+    args = parser.parse_args()
+    packed = run(get_session("corpus pipeline"), args.data_dir)
+    write_table(assemble_sequences(packed), args.output_dir, "sequences")
+
+
+if __name__ == "__main__":
+    main()
