@@ -102,7 +102,7 @@ def boosted(spark: SparkSession, args: Arguments) -> None:
 
 
 def boosted_csv(spark: SparkSession, args: Arguments) -> None:
-    """Boost on an exported feature table until the cross-validated AUC stalls, and score everyone."""
+    """Boost on an exported feature table until the AUC stalls, and score everyone."""
     run_csv_job(spark, args.csv_dir, args.output_dir, ValidationSettings(args.max_rounds))
 
 
@@ -163,7 +163,7 @@ def make_parser() -> argparse.ArgumentParser:
 
     for sub in command(load, "csv_dir", "data_dir"), command(infer, "csv_dir", "output_dir"):
         sub.add_argument("--multi-line", action="store_true", help="quoted text holds line breaks")
-        sub.add_argument("--max-rows", type=int, help="rows to take of each source, for a trial run")
+        sub.add_argument("--max-rows", type=int, help="rows per source, for a trial run")
     command(parse, "csv_dir", "output_dir")
     sub = command(build, "data_dir", "features_dir")
     sub.add_argument("--refreshable", action="store_true", help="keep what a later merge needs")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 
 def let(name: str, value: str, body: str) -> str:
-    """``body`` with ``name`` bound to ``value``, which is computed once however often it is used."""
+    """``body`` with ``name`` bound to ``value``, which is computed only once."""
     return f"transform(array({value}), {name} -> {body})[0]"
 
 

@@ -138,10 +138,11 @@ def cut_points(df: DataFrame, column: str) -> list:
 
 def with_block(df: DataFrame, column: str, cuts: Sequence) -> DataFrame:
     """Add the number of sorted cut points that each value reaches, by an unrolled binary search."""
+    value_type = df.schema[column].dataType.simpleString()
     blocked = df.selectExpr("*", f"0 AS {BLOCK}")
     for bit in reversed(range(len(cuts).bit_length())):
         step = 1 << bit
-        probed = array_literal(cuts[step - 1 :: 2 * step], df.schema[column].dataType.simpleString())
+        probed = array_literal(cuts[step - 1 :: 2 * step], value_type)
         reached = f"{quoted(column)} >= get({probed}, shiftright({BLOCK}, {bit + 1}))"
         blocked = blocked.withColumn(BLOCK, F.expr(f"{BLOCK} + IF({reached}, {step}, 0)"))
     return blocked

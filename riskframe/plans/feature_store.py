@@ -51,7 +51,7 @@ class FeatureStore:
         return self.table.read()
 
     def dictionary(self, history: str) -> DataFrame:
-        """Rows ``(column_name, category, code)`` behind a refreshable table's current mode codes."""
+        """Rows ``(column_name, category, code)`` behind a refreshable table's mode codes."""
         folder = self.table.folder_of(self._commits_since_build()[-1])
         return self.spark.read.parquet(table_path(folder, history + DICTIONARY_SUFFIX))
 

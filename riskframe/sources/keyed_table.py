@@ -57,7 +57,11 @@ class KeyedTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], retained_commits: int | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        retained_commits: int | None = None,
     ):
         self.spark = spark
         self.path = path

@@ -54,8 +54,8 @@ def _write_history_features(
         summaries = {name: store(rows) for name, rows in recipe.summarize(histories).items()}
         keys = union_all(summary.select(recipe.key) for summary in summaries.values()).distinct()
         codes = recipe.dictionaries(summaries)
-        features = store(recipe.build_from_summaries(store(keys), summaries, codes, entities.columns))
-        write_table(features.orderBy(recipe.key), folder, HISTORY_FEATURES)
+        features = recipe.build_from_summaries(store(keys), summaries, codes, entities.columns)
+        write_table(store(features).orderBy(recipe.key), folder, HISTORY_FEATURES)
 
 
 def pinned_model(stream: DataFrame, folder: str, fit: Callable[[], BoostedModel]) -> BoostedModel:

@@ -29,11 +29,15 @@ def test_whatever_columns_the_files_hold_are_rolled_up(spark, tmp_path):
         *("sk_id_curr", "target", "branch", "total_prev_loan_amt", "shop"),
         *("fee", "note", "fee_bavg", "days_late"),
     )
-    expected = [(1, 1, "north", 10, "1", 10, "severe", None, 1.5), (2, None, "7", *[None] * 4, 4, None)]
+    expected = [
+        (1, 1, "north", 10, "1", 10, "severe", None, 1.5),
+        (2, None, "7", None, None, None, None, 4, None),
+    ]
     assert_rows(features, expected)
     report = pd.read_parquet(tmp_path / "out" / "source_columns.parquet")
     previous = report[report.table_name == "previous_application"].set_index("column_name")
-    assert dict(previous.data_type) == {"sk_id_curr": "double", "amt_credit": "double", "shop": "string"}
+    types = {"sk_id_curr": "double", "amt_credit": "double", "shop": "string"}
+    assert dict(previous.data_type) == types
     assert set(previous.n_rows) == {3}
 
 
