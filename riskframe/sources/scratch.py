@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -20,6 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints; MLlib is pointed at it too.
 
     Only a local session, whose one machine runs every task, may fall back on a temporary folder.
+    That one is made here, and goes when the program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -27,6 +30,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors reach")
         folder = tempfile.mkdtemp(prefix="riskframe-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
