@@ -44,8 +44,8 @@ def top_inner_products(
     """Rows ``(query_id, rank, vec_id, score)``: each query's ``k`` best candidates, or all it has.
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query never finds
-    its own id, and ties go to the smaller id. Integer vectors give exact ``bigint`` scores, others
-    doubles. Each side of a tile holds about ``tile_values`` components.
+    its own id, and ties go to the smaller id. Integer vectors give exact scores, which must fit a
+    ``bigint``; others give doubles. Each side of a tile holds about ``tile_values`` components.
 
     A repeated row counts once. Rows with a null id, a null vector, or a null or non-finite
     component take no part. Shorter vectors are padded with zeros. An empty table gives no rows.
