@@ -38,8 +38,12 @@ def count_few_levels(
     return {name: counts for name, counts in found.items() if len(counts) <= limit}
 
 
-def number_levels(distinct: DataFrame) -> DataFrame:
-    """Entries ``(column_name, category, code)`` for distinct rows ``(column_name, category)``."""
+def number_levels(levels: DataFrame) -> DataFrame:
+    """Entries ``(column_name, category, code)`` for the distinct rows of ``levels``."""
+    return _numbered(materialize(levels.select("column_name", "category").distinct(), "levels"))
+
+
+def _numbered(distinct: DataFrame) -> DataFrame:
     cuts = ordering.cut_points(distinct, "category")
     ordered = ordering.by_value(distinct, ["column_name"], "category", cuts)
     numbered = ordered.running_sums({"position": "1L"}).rows
@@ -81,7 +85,7 @@ class Dictionary:
             large = [name for name in columns if name not in inline]
             if not large:
                 return cls(sizes, inline, None)
-            entries = number_levels(distinct.where(F.col("column_name").isin(large)))
+            entries = _numbered(distinct.where(F.col("column_name").isin(large)))
             stored = materialize(entries, "dictionary")
         return cls(sizes | _sizes(stored), inline, stored)
 
