@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from riskframe.llm.pretokenizer import Words
 from riskframe.llm.trie import WordTrie
 from riskframe.llm.vocabulary import LastTokens, Vocabulary, last_tokens
-from riskframe.llm.workers import batch_column, text_column
+from riskframe.llm.workers import batch_column, text_column, unused_name
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -41,13 +41,31 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     text, and bytes that form no character become U+FFFD.
     """
     spark = encoded.sparkSession
-    by_id = map(vocabulary.token_bytes.get, range(max(vocabulary.token_bytes) + 2))
-    spellings = spark.sparkContext.broadcast(pa.array(by_id, pa.binary()).fill_null(b""))
+    spellings = spark.sparkContext.broadcast(_spellings(vocabulary))
     ids = F.coalesce(F.col("token_ids"), F.array())
-    text = batch_column(spark, ids, lambda lists: [_spelled(lists, spellings.value)], "string")
+    text = batch_column(spark, ids, lambda lists: _spelled(lists, spellings.value), "string")
     return encoded.withColumn("decoded", text)
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, in one Python worker, to prove an encoding lossless.
+
+    Adds ``tokens``, the ids as little-endian unsigned 32-bit integers, and ``decoded``.
+    """
+    spark, both = docs.sparkSession, unused_name(docs, "both")
+    shared = spark.sparkContext.broadcast(vocabulary)
+    spellings = spark.sparkContext.broadcast(_spellings(vocabulary))
+
+    def there_and_back(texts: pa.StringArray) -> Iterator[tuple[bytes, str]]:
+        encodings = encode_texts(texts.tolist(), shared.value)
+        decoded = _spelled(pa.array(encodings, pa.list_(pa.int32())), spellings.value)
+        return zip((ids.astype("<u4").tobytes() for ids in encodings), decoded, strict=True)
+
+    result = text_column(spark, there_and_back, "struct<tokens: binary, decoded: string>")
+    added = {name: F.col(both)[name] for name in ("tokens", "decoded")}
+    return docs.withColumn(both, result).withColumns(added).drop(both)
+
+
 def encode_texts(texts: Sequence[str], vocabulary: Vocabulary) -> list[np.ndarray]:
     """The token ids of each text of a batch."""
     split = [vocabulary.special_pattern.split(text) for text in texts]
@@ -78,10 +96,16 @@ def _walk(trie: WordTrie, path: LastTokens) -> Iterator[list[int]]:
             yield path.encoding()
 
 
+def _spellings(vocabulary: Vocabulary) -> pa.BinaryArray:
+    """The bytes of each id. A last, empty entry stands for every id that the vocabulary lacks."""
+    by_id = map(vocabulary.token_bytes.get, range(max(vocabulary.token_bytes) + 2))
+    return pa.array(by_id, pa.binary()).fill_null(b"")
+
+
 def _spelled(lists: pa.ListArray, spellings: pa.BinaryArray) -> list[str]:
-    """The last spelling is empty, and stands for every id that the vocabulary lacks."""
     unknown = len(spellings) - 1
-    ids = lists.values.fill_null(-1).to_numpy()
+    ids = lists.flatten().fill_null(-1).to_numpy()
     tokens = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-    joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, tokens), b"")
+    offsets = pc.subtract(lists.offsets, lists.offsets[0])
+    joined = pc.binary_join(pa.ListArray.from_arrays(offsets, tokens), b"")
     return [data.decode(errors="replace") for data in joined.tolist()]

@@ -96,7 +96,7 @@ def _search(distinct: DataFrame, search: CosineSearch, store: Store) -> DataFram
     entry = batch_column(
         spark,
         F.col("embedding"),
-        lambda batch: [_index_entries(batch, quantizer.value, search.min_cosine)],
+        lambda batch: _index_entries(batch, quantizer.value, search.min_cosine),
         "struct<home: int, in_core: boolean, code: binary, error: float, visits: array<int>>",
     )
     index = store(distinct.withColumn("entry", entry).select(*distinct.columns, "entry.*"))

@@ -7,12 +7,8 @@ in the environment variable ``TOKENIZER_DIR``.
 
 from __future__ import annotations
 
-import hashlib
 import os
-from collections.abc import Callable
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,7 +20,7 @@ from riskframe.llm.pii import PiiDetector
 from riskframe.llm.pii_candidates import KINDS
 from riskframe.llm.toxicity import ToxicityModel
 from riskframe.llm.vocabulary import Vocabulary, read_tokenizer_file
-from riskframe.llm.workers import batch_column
+from riskframe.llm.word_tokenizer import ID_BYTES
 from riskframe.sources import files
 from riskframe.sources.scratch import scratch_folder
 from riskframe.sources.tables import table_path
@@ -54,13 +50,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Every document encoded and decoded again: its token count, and digests of both forms."""
     vocabulary = Vocabulary.load(spark, _tokenizer_path(tokenizer_dir, BYTE_TOKENIZER))
-    encoded = bpe.encode(corpus_table(spark, data_dir, "documents"), vocabulary)
-    digest = _ids_digest(spark, lambda ids: hashlib.sha256(ids).hexdigest(), "string")
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.round_trip(corpus_table(spark, data_dir, "documents"), vocabulary).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        digest.alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        f"length(tokens) DIV {ID_BYTES} AS n_tokens",
+        "sha2(tokens, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -157,20 +151,10 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 def _tokenizer_path(tokenizer_dir: str | None, name: str) -> str:
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder that holds {name}")
+        raise ValueError(f"pass tokenizer_dir, or set TOKENIZER_DIR to the folder of {name}")
     return files.child(folder, name)
 
 
-def _ids_digest(spark: SparkSession, digest: Callable, result_type: str) -> Column:
-    """A digest of ``token_ids`` as little-endian unsigned 32-bit integers."""
-
-    def digests(lists: pa.ListArray) -> list[list]:
-        ids = lists.values.to_numpy().astype("<u4")
-        return [[digest(ids[start:end]) for start, end in pairwise(lists.offsets.to_numpy())]]
-
-    return batch_column(spark, F.col("token_ids"), digests, result_type)
-
-
 NEAREST_VECTORS_SQL = """
 WITH whole AS (
     SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
@@ -180,7 +164,8 @@ WITH whole AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM whole q JOIN whole c ON q.vec_id % 100 = 0 AND q.vec_id != c.vec_id
 )
-SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
+SELECT query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank,
     vec_id, score
 FROM scored
 QUALIFY rank <= 10

@@ -19,7 +19,8 @@ from pyspark.sql.types import DataType
 from riskframe.sources import files
 from riskframe.sources.scratch import scratch_folder
 
-BATCH_BYTES = 8 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 PACKAGE = Path(__file__).resolve().parents[1]
 ARCHIVE_NAME = "riskframe-workers.zip"
 
@@ -39,16 +40,27 @@ def ship_library(spark: SparkSession) -> None:
 
 
 def batch_column(
-    spark: SparkSession, source: Column, compute: Callable[[pa.Array], Iterable], result_type: str
+    spark: SparkSession,
+    source: Column,
+    compute: Callable[[pa.Array], Iterable],
+    result_type: str,
+    batch_bytes: int = BATCH_BYTES,
 ) -> Column:
-    """A column computed from Arrow batches. ``compute`` yields a batch's results in parts."""
+    """A column computed from a non-null text or array column, one value for each row.
+
+    ``compute`` gets whole rows, at most ``batch_bytes`` of them plus one. Unless the session names
+    a size for Arrow batches, it is given that size too: their buffers lie outside the JVM's heap.
+    """
     ship_library(spark)
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for values in compute(batch):
-                yield pa.array(values, arrow_type)
+            for rows in _slices(batch, batch_bytes):
+                yield pa.array(compute(rows), arrow_type)
+        pa.default_memory_pool().release_unused()
 
     # The mark only stops Catalyst from copying a costly call into every filter that reads it.
     return F.arrow_udf(evaluate, result_type).asNondeterministic()(source)
@@ -60,18 +72,8 @@ def text_column(
     result_type: str,
     batch_bytes: int = BATCH_BYTES,
 ) -> Column:
-    """A column computed from ``text``, with null read as empty and broken UTF-8 as U+FFFD.
-
-    ``compute`` gets whole texts, at most ``batch_bytes`` of them plus one, and returns one value
-    for each.
-    """
-
-    def in_slices(texts: pa.StringArray) -> Iterator[Iterable]:
-        slice_of_text = np.cumsum(pc.binary_length(texts).to_numpy()) // batch_bytes
-        starts = np.flatnonzero(np.diff(slice_of_text, prepend=-1))
-        return (compute(texts[start:end]) for start, end in pairwise([*starts, len(texts)]))
-
-    return batch_column(spark, whole_text("text"), in_slices, result_type)
+    """A :func:`batch_column` of the :func:`whole_text` of the column ``text``."""
+    return batch_column(spark, whole_text("text"), compute, result_type, batch_bytes)
 
 
 def whole_text(column: str) -> Column:
@@ -85,3 +87,13 @@ def unused_name(df: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name += "_"
     return name
+
+
+def _slices(batch: pa.Array, batch_bytes: int) -> Iterator[pa.Array]:
+    if pa.types.is_list(batch.type):
+        sizes = pc.list_value_length(batch).to_numpy() * batch.type.value_type.byte_width
+    else:
+        sizes = pc.binary_length(batch).to_numpy()
+    slice_of_row = (np.cumsum(sizes) - sizes) // batch_bytes
+    starts = np.flatnonzero(np.diff(slice_of_row, prepend=-1))
+    return (batch[start:end] for start, end in pairwise([*starts, len(batch)]))

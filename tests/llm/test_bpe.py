@@ -42,6 +42,13 @@ def test_odd_rows_make_the_round_trip(spark, vocabulary, byte_tokenizer):
     assert_rows(bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary), [])
 
 
+def test_the_fused_round_trip_takes_odd_rows_too(spark, vocabulary):
+    docs = with_clashes(documents(spark, [None, "", "a", "a"]), "both", "tokens")
+    expected = [("mine", b"", "")] * 2 + [("mine", struct.pack("<I", 64), "a")] * 2
+    assert_rows(bpe.round_trip(docs, vocabulary).drop("doc_id", "text"), expected)
+    assert_rows(bpe.round_trip(documents(spark, []), vocabulary), [])
+
+
 def test_any_ids_decode_as_the_library_does(spark, vocabulary, byte_tokenizer):
     lists = [[], [50256, 262], [447], [447, 262, 251], [262, 99_999, 262], list(range(300))]
     expected = [(byte_tokenizer.decode(ids, skip_special_tokens=False),) for ids in lists]
