@@ -27,6 +27,7 @@ from riskframe.llm.product_quantizer import SUBSPACE_WIDTH, ProductQuantizer, un
 from riskframe.llm.vectors import FINITE_EMBEDDING, as_matrix
 from riskframe.llm.workers import batch_column
 from riskframe.sources.scratch import Store, materialize, workspace
+from riskframe.sources.tables import local_table
 
 SAMPLE_ROWS_PER_LIST = 8
 ROUNDING_MARGIN = 1e-4
@@ -91,7 +92,7 @@ def _search(distinct: DataFrame, search: CosineSearch, store: Store) -> DataFram
     spark = distinct.sparkSession
     n_vectors, width = distinct.selectExpr("count(1)", "max(size(embedding))").first()
     if not n_vectors:
-        return spark.createDataFrame([], TILE_SCHEMA)
+        return local_table(spark, [], TILE_SCHEMA)
     quantizer = spark.sparkContext.broadcast(_fit(distinct, n_vectors, width, search))
     entry = batch_column(
         spark,
@@ -131,7 +132,7 @@ def _index_entries(
 def _core_links(index: DataFrame) -> DataFrame:
     """The totals have one row per list, and the sample bounds the number of lists."""
     core = index.where("in_core")
-    totals = core.groupBy("home").agg(F.sum("weight").alias("total"), F.min("leader").alias("first"))
+    totals = core.groupBy("home").agg(F.expr("sum(weight) AS total"), F.expr("min(leader) first"))
     return core.join(F.broadcast(totals), "home").selectExpr("leader", "total - weight", "first")
 
 
@@ -180,7 +181,7 @@ def _link_tile(tile: pa.Table, quantizer: ProductQuantizer, min_cosine: float) -
 
 
 def _rescaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """Doubles, each row scaled by a power of two so that its squares neither vanish nor overflow."""
+    """Doubles, each row scaled by a power of two so that its squares stay within range."""
     matrix = as_matrix(vectors, width).astype(np.float64)
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
     return np.ldexp(matrix, -exponents)
