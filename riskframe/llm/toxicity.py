@@ -181,7 +181,7 @@ def _examples(docs: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
         lambda texts: [shingle_hashes(t)[:1].sum() for t in texts.cast(pa.binary()).tolist()],
         "bigint",
     )
-    examples = store(labelled.select("toxic", "text", F.xxhash64(family, "toxic").alias("family")))
+    examples = store(labelled.withColumn("family", F.xxhash64(family, "toxic")))
     sizes = examples.groupBy("family").count().where("count > 1")
     return lookup_join(examples, sizes, "family").selectExpr(
         "toxic", "text", f"pmod(family, {N_FOLDS}) AS fold", "1 / coalesce(count, 1) AS weight"
