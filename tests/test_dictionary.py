@@ -55,3 +55,8 @@ def test_a_column_at_the_level_limit_is_kept_and_one_above_is_not(spark):
     df = spark.range(12).selectExpr("string(id % 4) AS above", "string(id % 3) AS at")
     counts = count_few_levels(melt_levels(df, df.columns), df.columns, limit=3)
     assert counts == {"at": {"0": 4, "1": 4, "2": 4}}
+
+
+def test_a_repeated_level_is_numbered_once(spark):
+    levels = melt_levels(table(spark, "kind string", zip("baba")), ["kind"])
+    assert_rows(number_levels(levels), [("kind", "a", 0), ("kind", "b", 1)])
