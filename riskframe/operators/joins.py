@@ -14,6 +14,9 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 ROW_OVERHEAD_BYTES = 32
 HOT_KEY_ROWS = 250_000
 MAX_HOT_KEYS = 10_000
+BLOOM_ROW_BYTES = ROW_OVERHEAD_BYTES + 16
+# With three bits for each, so many keys in a 64-bit word let about 6% of other keys pass.
+BLOOM_KEYS_PER_WORD = 10
 
 
 def suffix_clashes(taken: Iterable[str], added: Iterable[str], suffix: str) -> list[str]:
@@ -40,14 +43,18 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def key_filter(entities: DataFrame, key: str | list[str]) -> Callable[[DataFrame], DataFrame]:
-    """A step that spares a later join with ``entities`` the rows that cannot match.
+    """A step that spares a later join with ``entities`` rows that cannot match.
 
-    Few keys are broadcast, and filter a table before it is shuffled. With many, filtering would
-    take a shuffle of its own, so the step does nothing and the join drops those rows itself.
+    Few keys are broadcast, and filter a table before it is shuffled. About ten times as many fit
+    the same space as a Bloom filter, which lets some other rows pass. With still more, filtering
+    would take a shuffle of its own, so the step does nothing. The join drops whatever is left.
     """
     keys = entities.select(key)
     if fits_broadcast(keys):
         return lambda table: table.join(F.broadcast(keys), key, "left_semi")
+    n_words = BROADCAST_BYTES // BLOOM_ROW_BYTES
+    if keys.count() <= n_words * BLOOM_KEYS_PER_WORD:
+        return _bloom_filter(keys, n_words)
     return lambda table: table
 
 
@@ -84,3 +91,14 @@ def salted_join(facts: DataFrame, lookup: DataFrame, on: str, fact_keys: DataFra
         "*", "explode(sequence(0, coalesce(_ways, 1) - 1)) AS _salt"
     )
     return salted.drop("_ways").join(copies.drop("_ways"), [on, "_salt"], "left").drop("_salt")
+
+
+def _bloom_filter(keys: DataFrame, n_words: int) -> Callable[[DataFrame], DataFrame]:
+    """Each key sets three bits in one of ``n_words`` words. Both sides are hashed as one type."""
+    typed = (f"try_cast({quoted(name)} AS {data_type})" for name, data_type in keys.dtypes)
+    hashed = f"xxhash64({', '.join(typed)})"
+    word = f"pmod(shiftright({hashed}, 18), {n_words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (0, 6, 12))
+    words = keys.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    may_match = F.expr(f"_word = {word} AND _bits = (_bits | {bits})")
+    return lambda table: table.join(F.broadcast(words), may_match, "left_semi")

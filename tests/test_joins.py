@@ -47,3 +47,12 @@ def test_key_filter_drops_rows_early_only_if_that_is_cheap(spark, monkeypatch):
     assert joins.key_filter(entities, "id")(history).count() == 3
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     assert joins.key_filter(entities, "id")(history) is history
+
+
+def test_keys_too_many_to_broadcast_still_filter_without_losing_a_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100 * joins.BLOOM_ROW_BYTES)
+    entities = spark.range(-500, 500).selectExpr("int(id) AS id", "'card' AS kind")
+    history = spark.range(-10_000, 10_000).selectExpr("id", "'card' AS kind", "-id AS owed")
+    kept = joins.key_filter(entities, ["id", "kind"])(history)
+    assert_rows(kept.join(entities, ["id", "kind"]), [(i, "card", -i) for i in range(-500, 500)])
+    assert kept.count() < 3_000 and "SortMergeJoin" not in physical_plan(kept)
