@@ -41,6 +41,9 @@ class ToxicitySettings:
     needs ``min_log_odds``, and a likelihood-ratio statistic of ``min_g`` (15.1 is p = 0.0001).
     The model holds the ``max_words`` surest of them, which bounds what is broadcast. A passage is
     significant if chance yields one as good with a probability of at most ``significance``.
+
+    Of more than ``max_examples`` labelled documents, about that many are drawn evenly to learn
+    from. So few labels can be broadcast, and the corpus is then scanned but never shuffled.
     """
 
     prior_count: float = 1.0
@@ -48,6 +51,7 @@ class ToxicitySettings:
     min_g: float = 15.1
     max_words: int = 200_000
     significance: float = 0.01
+    max_examples: int = 400_000
 
 
 @dataclass(frozen=True)
@@ -114,7 +118,7 @@ class ToxicityModel:
     def fit(
         cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()
     ) -> ToxicityModel:
-        """Learn from every document that ``labels``, rows of ``(doc_id, toxic)``, marks 0 or 1.
+        """Learn from the documents that ``labels``, rows of ``(doc_id, toxic)``, marks 0 or 1.
 
         Near copies share one vote, or the ordinary words of a much copied toxic text would become
         toxic. The calibration scans each document with a lexicon that has seen neither it nor its
@@ -123,7 +127,7 @@ class ToxicityModel:
         """
         spark = docs.sparkSession
         with workspace(spark, "toxicity") as store:
-            examples = _examples(docs, labels, store)
+            examples = _examples(docs, _drawn_labels(labels, settings.max_examples), store)
             counts = store(_word_counts(examples))
             held_out = [None, *range(N_FOLDS)]
             fits = (partial(Lexicon.fit, _without_fold(counts, f), settings) for f in held_out)
@@ -172,10 +176,15 @@ def _folded(text: str) -> str:
     return text.replace("İ", "I").lower()
 
 
+def _drawn_labels(labels: DataFrame, max_examples: int) -> DataFrame:
+    """One label per document. The draw is blind to the class, so the share of toxic ones holds."""
+    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return known.where(f"pmod(xxhash64(doc_id), {max(known.count(), 1)}) < {max_examples}")
+
+
 def _examples(docs: DataFrame, labels: DataFrame, store: Store) -> DataFrame:
     """Labelled texts with ``fold`` and ``weight``. Those of one smallest shingle are a family."""
-    known = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = lookup_join(docs.select("doc_id", "text"), known, "doc_id").dropna(subset="toxic")
+    labelled = lookup_join(docs.select("doc_id", "text"), labels, "doc_id").dropna(subset="toxic")
     family = text_column(
         docs.sparkSession,
         lambda texts: [shingle_hashes(t)[:1].sum() for t in texts.cast(pa.binary()).tolist()],

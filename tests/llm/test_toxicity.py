@@ -6,7 +6,7 @@ import pytest
 
 from riskframe.llm import queries
 from riskframe.llm.segments import ExtremeValueLaw, maximal_segments
-from riskframe.llm.toxicity import ToxicityModel
+from riskframe.llm.toxicity import ToxicityModel, ToxicitySettings
 from tests.llm.support import documents, with_clashes
 from tests.support import assert_rows, pairwise_auc, rows_of, table
 
@@ -23,7 +23,7 @@ MUCH_COPIED = filler(random.Random(2), 77) + INSULTS
 
 
 @pytest.fixture(scope="module")
-def model(spark):
+def labelled(spark):
     chance = random.Random(0)
     clean = [filler(chance, 80) for _ in range(400)]
     insulting = (filler(chance, 77) + chance.choices(INSULTS, k=3) for _ in range(80))
@@ -31,7 +31,12 @@ def model(spark):
     texts = map(" ".join, clean + toxic + [MUCH_COPIED] * 200)
     labels = [(doc_id, int(doc_id >= 400)) for doc_id in range(680)] + [(0, None), (None, 1)]
     docs = with_clashes(documents(spark, texts), "toxic", "family")
-    return ToxicityModel.fit(docs, table(spark, LABELS, labels))
+    return docs, table(spark, LABELS, labels)
+
+
+@pytest.fixture(scope="module")
+def model(labelled):
+    return ToxicityModel.fit(*labelled)
 
 
 def best_segments_by_recursion(scores, offset=0):
@@ -68,6 +73,12 @@ def test_the_words_of_a_much_copied_text_do_not_become_toxic(model):
     assert model.lexicon.log_odds.keys() & MUCH_COPIED == set(INSULTS) and model.lexicon.other < 0
 
 
+def test_a_bounded_draw_of_the_labels_learns_the_same_words_less_surely(labelled, model):
+    drawn = ToxicityModel.fit(*labelled, ToxicitySettings(max_examples=300)).lexicon.log_odds
+    assert drawn.keys() & MUCH_COPIED == set(INSULTS)
+    assert all(drawn[word] < model.lexicon.log_odds[word] for word in INSULTS)
+
+
 def test_every_passage_of_a_very_long_text_is_located(spark, model):
     gap = " ".join(filler(random.Random(1), 30_000))
     planted = ["Grok, blarg w1 snerk grok", "SNERK grok blarg blarg"]
