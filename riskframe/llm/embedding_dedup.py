@@ -65,8 +65,9 @@ def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSear
     """
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding").where("vec_id IS NOT NULL")
     with workspace(vectors.sparkSession, "near-vectors") as store:
-        copies = store(_with_leaders(rows))
-        found = _search(copies.where("vec_id = leader").drop("vec_id"), search, store)
+        usable = _usable(rows)
+        copies = store(_exact_copies(usable))
+        found = _search(usable, copies.where("vec_id = leader"), search, store)
         totals = found.groupBy("leader").agg(F.sum("n_links").alias("n_links"))
         counts = copies.join(store(totals), "leader", "left").selectExpr(
             "vec_id", "coalesce(n_links, 0) + weight - 1 AS n_links"
@@ -76,24 +77,35 @@ def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSear
         return materialize(with_components(counted, "vec_id", links, store), "classes")
 
 
-def _with_leaders(rows: DataFrame) -> DataFrame:
-    """Usable vectors with the smallest id among their exact copies, and the number of those."""
-    usable = (
-        rows.where(f"{FINITE_EMBEDDING} AND exists(embedding, x -> x != 0)")
-        .dropDuplicates(["vec_id"])
-        .withColumn("digest", F.expr("struct(xxhash64(embedding), xxhash64(1, embedding))"))
-    )
+def _usable(rows: DataFrame) -> DataFrame:
+    """The vectors that have a direction, each with a ``digest`` that stands in for it."""
+    digest = "struct(size(embedding) AS width, xxhash64(embedding), xxhash64(1, embedding))"
+    usable = rows.where(f"{FINITE_EMBEDDING} AND exists(embedding, x -> x != 0)")
+    return usable.withColumn("digest", F.expr(digest))
+
+
+def _exact_copies(usable: DataFrame) -> DataFrame:
+    """Rows ``(digest, vec_id, leader, weight)``: the first of equal vectors, and their number."""
+    once = usable.groupBy("vec_id").agg(F.min("digest").alias("digest"))
     totals = {"leader": "min(vec_id)", "weight": "count(1)"}
-    return with_group_totals(usable, "digest", "vec_id", totals).drop("digest")
+    return with_group_totals(once, "digest", "vec_id", totals)
+
 
+def _vectors_of(usable: DataFrame, leaders: DataFrame) -> DataFrame:
+    """The rows of ``leaders``, each with its ``embedding``."""
+    identity = ["vec_id", "digest"]
+    return usable.join(leaders, identity).dropDuplicates(identity).drop(*identity)
 
-def _search(distinct: DataFrame, search: CosineSearch, store: Store) -> DataFrame:
+
+def _search(usable: DataFrame, leaders: DataFrame, search: CosineSearch, store: Store) -> DataFrame:
     """Rows of ``TILE_SCHEMA``: parts of each vector's link count, and links that span classes."""
-    spark = distinct.sparkSession
-    n_vectors, width = distinct.selectExpr("count(1)", "max(size(embedding))").first()
+    spark = usable.sparkSession
+    n_vectors, width = leaders.selectExpr("count(1)", "max(digest.width)").first()
     if not n_vectors:
         return local_table(spark, [], TILE_SCHEMA)
-    quantizer = spark.sparkContext.broadcast(_fit(distinct, n_vectors, width, search))
+    sample = _sample(usable, leaders, n_vectors, search.sample_rows)
+    quantizer = spark.sparkContext.broadcast(_fit(sample, n_vectors, width, search))
+    distinct = _vectors_of(usable, leaders)
     entry = batch_column(
         spark,
         F.col("embedding"),
@@ -104,11 +116,18 @@ def _search(distinct: DataFrame, search: CosineSearch, store: Store) -> DataFram
     return store(_tile_links(index, quantizer, search).union(_core_links(index)))
 
 
-def _fit(distinct: DataFrame, n_vectors: int, width: int, search: CosineSearch) -> ProductQuantizer:
-    drawn = distinct.select(F.pmod(F.xxhash64("leader"), F.lit(n_vectors)).alias("draw"), "*")
-    sample = drawn.where(F.col("draw") < search.sample_rows).orderBy("draw", "leader")
-    vectors = sample.limit(search.sample_rows).toArrow()["embedding"]
-    units = unit_rows(_rescaled(vectors, SUBSPACE_WIDTH * math.ceil(width / SUBSPACE_WIDTH)))
+def _sample(usable: DataFrame, leaders: DataFrame, n_vectors: int, size: int) -> pa.ChunkedArray:
+    """At most ``size`` distinct vectors, in an order that only their ids decide."""
+    numbered = leaders.withColumn("draw", F.pmod(F.xxhash64("leader"), F.lit(n_vectors)))
+    drawn = numbered.where(F.col("draw") < size).orderBy("draw", "leader").limit(size)
+    sample = _vectors_of(usable, F.broadcast(drawn)).toArrow()
+    return sample.sort_by([("draw", "ascending"), ("leader", "ascending")])["embedding"]
+
+
+def _fit(
+    sample: pa.ChunkedArray, n_vectors: int, width: int, search: CosineSearch
+) -> ProductQuantizer:
+    units = unit_rows(_rescaled(sample, SUBSPACE_WIDTH * math.ceil(width / SUBSPACE_WIDTH)))
     n_lists = min(math.isqrt(n_vectors), math.ceil(len(units) / SAMPLE_ROWS_PER_LIST))
     return ProductQuantizer.fit(units, n_lists, search.min_cosine, search.recall)
 
