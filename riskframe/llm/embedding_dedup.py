@@ -2,8 +2,9 @@
 
 Every distinct vector is filed in one inverted list with a code of its residual, and visits the
 nearest few lists. There, table lookups give its distance to each coded member. A pair survives
-unless that distance rules it out even with the member's quantization error, and the survivors are
-judged by their exact cosine. So only the choice of lists can lose a link.
+unless that distance rules it out even with the quantization errors, and the survivors are judged by
+their exact cosine. So only the choice of lists can lose a link. A visitor travels as one byte per
+component, and whole vectors are fetched for the survivors alone.
 
 Lists are cut into tiles of bounded size, and a tile reports link counts and components, never
 pairs. Members within half the linking angle of their centroid form the list's core. They are all
@@ -23,14 +24,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskframe.llm.groups import TileGroups, dealt, with_components, with_group_totals
-from riskframe.llm.product_quantizer import SUBSPACE_WIDTH, ProductQuantizer, unit_rows
+from riskframe.llm.product_quantizer import (
+    SUBSPACE_WIDTH,
+    ProductQuantizer,
+    rounded_to_bytes,
+    unit_rows,
+)
 from riskframe.llm.vectors import FINITE_EMBEDDING, as_matrix
 from riskframe.llm.workers import batch_column
+from riskframe.operators.joins import key_filter
 from riskframe.sources.scratch import Store, materialize, workspace
 from riskframe.sources.tables import local_table
 
 SAMPLE_ROWS_PER_LIST = 8
 ROUNDING_MARGIN = 1e-4
+TILE = ["list", "block", "lot"]
+ENTRY_TYPE = """struct<home: int, in_core: boolean, visits: array<int>,
+    code: binary, error: float, rounded: binary, rounding_error: float>"""
+SURVIVOR_SCHEMA = "list int, block bigint, lot bigint, leader bigint, visiting boolean"
 TILE_SCHEMA = "leader bigint, n_links bigint, smallest bigint"
 
 
@@ -110,10 +121,10 @@ def _search(usable: DataFrame, leaders: DataFrame, search: CosineSearch, store:
         spark,
         F.col("embedding"),
         lambda batch: _index_entries(batch, quantizer.value, search.min_cosine),
-        "struct<home: int, in_core: boolean, code: binary, error: float, visits: array<int>>",
+        ENTRY_TYPE,
     )
     index = store(distinct.withColumn("entry", entry).select(*distinct.columns, "entry.*"))
-    return store(_tile_links(index, quantizer, search).union(_core_links(index)))
+    return store(_tile_links(index, quantizer, search, store).union(_core_links(index)))
 
 
 def _sample(usable: DataFrame, leaders: DataFrame, n_vectors: int, size: int) -> pa.ChunkedArray:
@@ -145,7 +156,9 @@ def _index_entries(
     visited[:, 0] = ~in_core
     codes, errors = quantizer.encode(units, home)
     visits = map(np.extract, visited, probes.astype(np.int32))
-    return zip(home.tolist(), in_core, map(bytes, codes), errors.tolist(), visits, strict=True)
+    rounded, lost = rounded_to_bytes(units)
+    compact = (map(bytes, codes), errors.tolist(), map(bytes, rounded), lost.tolist())
+    return zip(home.tolist(), in_core, visits, *compact, strict=True)
 
 
 def _core_links(index: DataFrame) -> DataFrame:
@@ -155,41 +168,75 @@ def _core_links(index: DataFrame) -> DataFrame:
     return core.join(F.broadcast(totals), "home").selectExpr("leader", "total - weight", "first")
 
 
-def _tile_links(index: DataFrame, quantizer: Broadcast, search: CosineSearch) -> DataFrame:
-    """Pair every block of a list's members with every lot of its visitors."""
-    members = index.selectExpr("*", "home AS list", "false AS visiting")
-    sides = members.union(index.selectExpr("*", "explode(visits)", "true")).drop("visits")
+def _tile_links(
+    index: DataFrame, quantizer: Broadcast, search: CosineSearch, store: Store
+) -> DataFrame:
+    """Screen every tile by its codes, then form it again from the survivors' whole vectors."""
+    screened = _tiles(index, search.tile_rows).groupBy(TILE).applyInArrow(
+        lambda tile: _screen_tile(tile, quantizer.value, search.min_cosine), SURVIVOR_SCHEMA
+    )
+    survivors = store(screened)
+    whole = index.select("leader", "weight", "home", "in_core", "embedding")
+    reranked = survivors.join(whole.transform(key_filter(survivors, "leader")), "leader")
+    return reranked.groupBy(TILE).applyInArrow(
+        lambda tile: _link_tile(tile, search.min_cosine), TILE_SCHEMA
+    )
+
+
+def _tiles(index: DataFrame, tile_rows: int) -> DataFrame:
+    """Pair every block of a list's members with every lot of its visitors.
+
+    A member's ``code`` is that of its residual, and a visitor's is its rounded direction.
+    """
+    known = ["leader", "home", "in_core"]
+    members = index.selectExpr(*known, "code", "error", "home AS list", "false AS visiting")
+    visitors = index.selectExpr(*known, "rounded", "rounding_error", "explode(visits)", "true")
+    sides = members.union(visitors)
     shapes = sides.groupBy("list").agg(
-        F.ceil(F.count_if(~F.col("visiting")) / search.tile_rows).alias("n_blocks"),
-        F.ceil(F.count_if("visiting") / search.tile_rows).alias("n_lots"),
+        F.ceil(F.count_if(~F.col("visiting")) / tile_rows).alias("n_blocks"),
+        F.ceil(F.count_if("visiting") / tile_rows).alias("n_lots"),
     )
     sized = sides.join(F.broadcast(shapes.where("n_blocks > 0 AND n_lots > 0")), "list")
     blocked = dealt(sized, "leader", "block", "n_blocks", to_all="visiting")
-    tiles = dealt(blocked, "leader", "lot", "n_lots", to_all="NOT visiting")
-    return tiles.groupBy("list", "block", "lot").applyInArrow(
-        lambda tile: _link_tile(tile, quantizer.value, search.min_cosine), TILE_SCHEMA
-    )
+    return dealt(blocked, "leader", "lot", "n_lots", to_all="NOT visiting")
 
 
-def _link_tile(tile: pa.Table, quantizer: ProductQuantizer, min_cosine: float) -> pa.Table:
-    ids, weights, homes, in_core, errors, visiting = (
-        tile[name].to_numpy()
-        for name in ("leader", "weight", "home", "in_core", "error", "visiting")
+def _meetings(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of the members, those of the visitors, and a mask of their pairs that count."""
+    ids, homes, in_core, visiting = (
+        tile[name].to_numpy() for name in ("leader", "home", "in_core", "visiting")
     )
     members, visitors = np.flatnonzero(~visiting), np.flatnonzero(visiting)
-    vectors, this_list = _rescaled(tile["embedding"], quantizer.width), tile["list"][0].as_py()
-    codes = np.frombuffer(b"".join(tile["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
-
-    reach = math.sqrt(2 - 2 * min_cosine) + errors[members, None]
-    estimates = quantizer.squared_distances(unit_rows(vectors[visitors]), this_list, codes[members])
     # Two members outside the core meet twice in their own list; one of these meetings counts.
-    counts = (homes[visitors] != this_list) | (ids[visitors] < ids[members, None])
-    close = (estimates <= reach**2 + ROUNDING_MARGIN) & (counts | in_core[members, None])
+    counts = (homes[visitors] != tile["list"][0].as_py()) | (ids[visitors] < ids[members, None])
+    return members, visitors, counts | in_core[members, None]
+
+
+def _screen_tile(tile: pa.Table, quantizer: ProductQuantizer, min_cosine: float) -> pa.Table:
+    """The rows for which the looked-up distances leave a link possible."""
+
+    def codes_of(rows: np.ndarray, code_type: type, width: int) -> np.ndarray:
+        joined = b"".join(tile["code"].take(rows).to_pylist())
+        return np.frombuffer(joined, code_type).reshape(-1, width)
+
+    members, visitors, counts = _meetings(tile)
+    units = unit_rows(codes_of(visitors, np.int8, quantizer.width).astype(np.float32))
+    codes = codes_of(members, np.uint8, len(quantizer.codebooks))
+    estimates = quantizer.squared_distances(units, tile["list"][0].as_py(), codes)
+    errors = tile["error"].to_numpy()
+    reach = math.sqrt(2 - 2 * min_cosine) + errors[members, None] + errors[visitors]
+    close = counts & (estimates <= reach**2 + ROUNDING_MARGIN)
+    survivors = np.concatenate([members[close.any(axis=1)], visitors[close.any(axis=0)]])
+    return tile.select([*TILE, "leader", "visiting"]).take(survivors)
+
 
-    rows, columns = close.any(axis=1), close.any(axis=0)
-    members, visitors, lengths = members[rows], visitors[columns], np.linalg.norm(vectors, axis=1)
+def _link_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+    members, visitors, counts = _meetings(tile)
+    ids, weights = tile["leader"].to_numpy(), tile["weight"].to_numpy()
+    vectors = _rescaled(tile["embedding"])
+    lengths = np.linalg.norm(vectors, axis=1)
     cosines = vectors[members] @ vectors[visitors].T / np.outer(lengths[members], lengths[visitors])
-    linked = close[np.ix_(rows, columns)] & (cosines >= min_cosine)
+    linked = counts & (cosines >= min_cosine)
 
     n_links, groups = np.zeros(len(ids), np.int64), TileGroups(len(ids))
     n_links[members], n_links[visitors] = linked @ weights[visitors], weights[members] @ linked
@@ -199,7 +246,7 @@ def _link_tile(tile: pa.Table, quantizer: ProductQuantizer, min_cosine: float) -
     return found.filter(n_links > 0)
 
 
-def _rescaled(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+def _rescaled(vectors: pa.Array | pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Doubles, each row scaled by a power of two so that its squares stay within range."""
     matrix = as_matrix(vectors, width).astype(np.float64)
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))

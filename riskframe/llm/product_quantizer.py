@@ -8,7 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-SUBSPACE_WIDTH = 8
+# Wider subspaces lose so much that looked-up distances cannot rule out all of a long list.
+SUBSPACE_WIDTH = 4
 CODEWORDS = 256
 ROWS_PER_CODEWORD = 32
 KMEANS_ROUNDS = 8
@@ -76,6 +77,12 @@ def unit_rows(vectors: np.ndarray) -> np.ndarray:
     return np.divide(vectors, lengths, out=np.zeros_like(vectors), where=lengths > 0)
 
 
+def rounded_to_bytes(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each direction as one signed byte per component, and how far the rounding has moved it."""
+    rounded = np.rint(127 * units / np.abs(units).max(axis=1, keepdims=True))
+    return rounded.astype(np.int8), np.sqrt(_squares(units - unit_rows(rounded)))
+
+
 def _sufficient_probes(
     sample: np.ndarray, centroids: np.ndarray, min_cosine: float, recall: float
 ) -> int:

@@ -5,7 +5,7 @@ import pytest
 
 from riskframe.llm import queries
 from riskframe.llm.embedding_dedup import CosineSearch, near_duplicate_vectors
-from riskframe.llm.product_quantizer import ProductQuantizer, unit_rows
+from riskframe.llm.product_quantizer import ProductQuantizer, rounded_to_bytes, unit_rows
 from tests.llm.support import components, with_clashes
 from tests.support import assert_rows, table
 
@@ -58,6 +58,13 @@ def test_lookup_distances_err_by_no_more_than_the_stored_error():
     assert (np.abs(looked_up - exact) <= errors[:, None] + 1e-3).all() and errors.mean() < 0.6
 
 
+def test_rounding_to_bytes_moves_a_direction_by_the_stored_error():
+    units = unit_rows(np.random.default_rng(3).standard_cauchy(size=(500, 64)))
+    rounded, errors = rounded_to_bytes(units)
+    moved = np.linalg.norm(units - unit_rows(rounded.astype(float)), axis=1)
+    assert moved == pytest.approx(errors) and errors.max() < 0.03
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 0.0]]
     rows = [*enumerate(unusable), (10, [1e200, 0.0]), (11, [1e-200]), (11, [1e-200]), (None, [1.0])]
