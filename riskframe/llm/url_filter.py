@@ -28,15 +28,16 @@ URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 class Mining:
     """What a rule needs: a share and a number of the labelled URLs, and a share of being right.
 
-    FP-growth lists every subset of a frequent combination. So a URL is mined by the ``max_tokens``
-    of its frequent tokens that tell most about the verdict, which bounds the number of rules by
-    ``2 ** max_tokens / min_support``. Matching always sees all tokens.
+    FP-growth lists every subset of a frequent combination. So a URL with more than
+    ``basket_tokens`` frequent tokens fills several baskets, those that tell most about the verdict
+    side by side. Every token is mined, at a cost linear in their number, but a combination is
+    proposed only from within baskets. Support and confidence are always those of whole URLs.
     """
 
     min_support: float = 0.005
     min_urls: int = 5
     min_confidence: float = 0.95
-    max_tokens: int = 10
+    basket_tokens: int = 10
 
 
 def with_url_parts(pages: DataFrame) -> DataFrame:
@@ -86,20 +87,12 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
         examples = store(examples.distinct().withColumn("example", F.monotonically_increasing_id()))
         n_urls, n_blocked = examples.count(), examples.where(F.col("verdict") == BLOCK).count()
         needed = max(math.ceil(mining.min_support * n_urls), mining.min_urls)
-        used = examples.select("example", "verdict", F.explode_outer(url_tokens()).alias("token"))
+        used = _token_rows(examples, "example", "verdict")
         frequent = store(_frequent_tokens(used, needed, n_blocked / max(n_urls, 1)))
-        growth = FPGrowth(
-            # Half a URL less, so that rounding cannot raise the count that is needed.
-            minSupport=min((needed - 0.5) / max(n_urls, 1), 1.0),
-            minConfidence=mining.min_confidence,
-            numPartitions=int(spark.conf.get("spark.sql.shuffle.partitions")),
-        )
-        model = growth.fit(store(_transactions(used, frequent, mining.max_tokens)))
-        rules = model.associationRules.selectExpr(
-            "sort_array(antecedent) AS tokens", "consequent[0] AS verdict", "confidence", "support"
-        )
-        rules = _simplest(store(rules.where(F.col("verdict").isin(ALLOW, BLOCK))))
-        return materialize(_with_anchor(rules, frequent), "url-rules")
+        baskets = store(_baskets(used, frequent, mining.basket_tokens))
+        proposed = _simplest(store(_basket_rules(baskets, needed, mining.min_confidence)))
+        rules = _recounted(store(_with_anchor(proposed, frequent)), used, n_urls)
+        return materialize(rules.where(F.col("confidence") >= mining.min_confidence), "url-rules")
 
 
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -107,15 +100,10 @@ def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
 
     The best is the most confident, then the best supported; between equals, blocking wins.
     """
-    index = rules.selectExpr("anchor", "struct(confidence, support, verdict, tokens) AS mined")
-    tokens = pages.select("page_id", "url", url_tokens().alias("tokens"))
-    probes = tokens.withColumn("token", F.explode_outer("tokens"))
-    applies = "token = anchor AND forall(mined.tokens, _token -> array_contains(tokens, _token))"
-    return (
-        probes.join(F.broadcast(index) if fits_broadcast(index) else index, F.expr(applies), "left")
-        .groupBy("page_id", "url")
-        .agg(F.max("mined").alias("mined"))
-    )
+    pages = pages.selectExpr("page_id", "url", "struct(page_id, xxhash64(url) AS digest) AS page")
+    fitting = _fitting_rules(_token_rows(pages, "page"), rules)
+    best = fitting.groupBy("page").agg(F.max("mined").alias("mined"))
+    return pages.dropDuplicates(["page"]).join(best, "page", "left").drop("page")
 
 
 def judge_urls(
@@ -146,21 +134,77 @@ def _url_part(group: int) -> Column:
     return F.regexp_extract(F.coalesce("url", F.lit("")), URL_PARTS, group)
 
 
+def _token_rows(urls: DataFrame, *identity: str) -> DataFrame:
+    """Rows ``(*identity, token)``. The URL stays behind, or a long one would cost its square."""
+    return urls.select(*identity, F.explode(url_tokens()).alias("token"))
+
+
+def _fitting_rules(used: DataFrame, rules: DataFrame) -> DataFrame:
+    """From token rows, the rows ``(*identity, anchor, mined)`` of each rule that a URL satisfies.
+
+    A URL is first reduced to the tokens that some rule names. They take less room than the index.
+    """
+    identity = [name for name in used.columns if name != "token"]
+    index = rules.selectExpr("anchor", "struct(confidence, support, verdict, tokens) AS mined")
+    named = rules.select(F.explode("tokens").alias("token")).distinct()
+    if fits_broadcast(index):
+        index, named = F.broadcast(index), F.broadcast(named)
+    return (
+        used.join(named, "token")
+        .groupBy(identity)
+        .agg(F.collect_set("token").alias("tokens"))
+        .withColumn("anchor", F.explode("tokens"))
+        .join(index, "anchor")
+        .where("size(array_except(mined.tokens, tokens)) = 0")
+        .select(*identity, "anchor", "mined")
+    )
+
+
 def _frequent_tokens(used: DataFrame, needed: int, blocked_share: float) -> DataFrame:
     """Rows ``(token, n_urls, lean)``; the lean grows with a token's chi-square against verdicts."""
     surplus = F.sum((F.col("verdict") == BLOCK).cast("int")) - F.count("*") * blocked_share
     return (
-        used.dropna(subset="token")
-        .groupBy("token")
+        used.groupBy("token")
         .agg(F.count("*").alias("n_urls"), (surplus * surplus / F.count("*")).alias("lean"))
         .where(F.col("n_urls") >= needed)
     )
 
 
-def _transactions(used: DataFrame, frequent: DataFrame, max_tokens: int) -> DataFrame:
-    ranked = "sort_array(collect_list(struct(lean, token)) FILTER (WHERE lean >= 0), false).token"
-    items = F.expr(f"array_append(slice({ranked}, 1, {max_tokens}), verdict) AS items")
-    return lookup_join(used, frequent, "token").groupBy("example", "verdict").agg(items)
+def _baskets(used: DataFrame, frequent: DataFrame, basket_tokens: int) -> DataFrame:
+    """Each URL's frequent tokens, by falling lean, in arrays ``items`` that end in its verdict."""
+    return (
+        lookup_join(used, frequent, "token")
+        .dropna(subset="lean")
+        .groupBy("example", "verdict")
+        .agg(F.expr("sort_array(collect_list(struct(lean, token)), false).token AS ranked"))
+        .selectExpr("*", f"explode(sequence(1, size(ranked), {basket_tokens})) AS start")
+        .selectExpr(f"array_append(slice(ranked, start, {basket_tokens}), verdict) AS items")
+    )
+
+
+def _basket_rules(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
+    """FP-growth's rules that end in a verdict and hold in at least ``needed`` baskets."""
+    growth = FPGrowth(
+        # Half a basket less, so that rounding cannot raise the count that is needed.
+        minSupport=min((needed - 0.5) / max(baskets.count(), 1), 1.0),
+        minConfidence=min_confidence,
+        numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+    )
+    rules = growth.fit(baskets).associationRules.selectExpr(
+        "sort_array(antecedent) AS tokens", "consequent[0] AS verdict", "confidence", "support"
+    )
+    return rules.where(F.col("verdict").isin(ALLOW, BLOCK))
+
+
+def _recounted(rules: DataFrame, used: DataFrame, n_urls: int) -> DataFrame:
+    """The rules with their confidence and support among whole URLs, as matching will see them."""
+    n_right = F.count_if(F.col("verdict") == F.col("mined.verdict"))
+    return (
+        _fitting_rules(used, rules)
+        .groupBy("anchor", "mined")
+        .agg((n_right / F.count("*")).alias("confidence"), (n_right / n_urls).alias("support"))
+        .select("anchor", "mined.tokens", "mined.verdict", "confidence", "support")
+    )
 
 
 def _simplest(rules: DataFrame) -> DataFrame:

@@ -75,11 +75,39 @@ def test_a_frequent_url_of_very_many_tokens_does_not_blow_up(spark):
     long_path = "/".join(map("".join, itertools.product("abcdefghij", repeat=3)))
     rows = [(f"http://x.test/{long_path}/{number}", "block") for number in range(10)]
     rules = mine_rules(table(spark, LABELLED, rows))
-    assert rules.count() == Mining.max_tokens
+    every_token = ["host:x", "host:test", *(f"path:{word}" for word in long_path.split("/"))]
+    assert_rows(rules.select("tokens"), [([token],) for token in every_token])
     pages = table(spark, PAGES, [(1, rows[0][0])])
     assert_rows(judge_urls(pages, {}, rules).select("verdict"), [("block",)])
 
 
+def test_confidence_counts_urls_whose_tokens_lie_in_different_baskets(spark):
+    # Made-up paths: "a" and "b" share a basket in blocked URLs, but "z" parts them in allowed ones.
+    sizes = {"block": {"a/b": 10, "y": 30}, "allow": {"a/b/z": 6, "a": 8, "b": 8, "z": 30}}
+    rows = [
+        (f"http://1/{path}/{number}", verdict)
+        for verdict, paths in sizes.items()
+        for path, size in paths.items()
+        for number in range(size)
+    ]
+
+    def pair_rules(min_confidence):
+        mining = Mining(min_confidence=min_confidence, basket_tokens=2)
+        rules = mine_rules(table(spark, LABELLED, rows), mining)
+        return rules.where("size(tokens) = 2").drop("anchor")
+
+    assert_rows(pair_rules(0.6), [(["path:a", "path:b"], "block", 10 / 16, 10 / len(rows))])
+    assert_rows(pair_rules(0.9), [])
+
+
+def test_a_very_long_url_is_matched_to_its_end(spark):
+    words = map("".join, itertools.product("abcdefghij", repeat=5))
+    long_url = f"http://free.test/{'/'.join(words)}/pills"
+    rules = mine_rules(table(spark, LABELLED, [*labelled_urls(0, 400), (long_url, "block")]))
+    judged = judge_urls(table(spark, PAGES, [(1, long_url)]), {}, rules)
+    assert_rows(judged.select("verdict", "mined_rule"), [("block", "host:free path:pills")])
+
+
 def test_odd_rows_and_an_empty_table(spark):
     rows = [(1, None), (2, ""), (3, "http://net/fr/"), (3, "http://net/fr/"), (None, "x")]
     pages = with_clashes(table(spark, PAGES, rows), "verdict", "host", "tokens")
