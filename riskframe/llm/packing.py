@@ -28,7 +28,8 @@ class Packing:
 
     A task packs about ``group_items`` items. A bin is final from ``nearly_full`` of the capacity
     on. Of the other bins a group passes on its emptiest, as many as leave room for ``fan_in``
-    groups in one task; the rest are final too.
+    groups in one task; the rest are final too. That forgoes next to nothing: two bins merge only
+    if one is at most half full, and best fit leaves no more than one such bin in a group.
     """
 
     capacity: int = 2048

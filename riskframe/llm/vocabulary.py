@@ -21,6 +21,7 @@ from riskframe.llm.pretokenizer import character_kinds
 from riskframe.sources import files
 
 MEMO_ENTRIES = 300_000
+MEMO_KEY_LENGTH = 4_000_000
 
 # Bytes that a tokenizer file spells as themselves. The others take code points from 256 on.
 PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -131,14 +132,19 @@ def last_tokens(vocabulary: Vocabulary) -> LastTokens:
 
 
 class Memo(dict):
-    """Results of a function by argument. It starts afresh when it is full."""
+    """Results of a function by argument. It starts afresh when it is full.
+
+    The keys' total length is bounded too, since a script without spaces makes words of paragraphs.
+    """
 
     def __init__(self, compute: Callable):
-        self._compute = compute
+        self._compute, self._key_length = compute, 0
 
     def __missing__(self, key):
-        if len(self) >= MEMO_ENTRIES:
+        if len(self) >= MEMO_ENTRIES or self._key_length >= MEMO_KEY_LENGTH:
             self.clear()
+            self._key_length = 0
+        self._key_length += len(key)
         value = self[key] = self._compute(key)
         return value
 

@@ -8,6 +8,7 @@ import pytest
 
 from riskframe.llm import queries
 from riskframe.llm.packing import Packing, assemble_sequences, best_fit, cut_into_pieces, pack
+from riskframe.llm.vocabulary import MEMO_KEY_LENGTH, Memo
 from tests.llm.support import documents, with_clashes
 from tests.llm.test_bpe import ids_of
 from tests.support import assert_rows, rows_of, table
@@ -42,6 +43,21 @@ def test_pieces_hold_the_tokens_that_the_library_gives(spark, request, tricky_te
     assert_rows(cut_into_pieces(docs, tokenizer, end_id=0, capacity=8), expected)
 
 
+def test_very_long_words_cannot_fill_a_workers_memory():
+    memo, length = Memo(len), MEMO_KEY_LENGTH // 10
+    for byte in range(50):
+        assert memo[bytes([byte]) * length] == length
+        assert 0 < sum(map(len, memo)) <= MEMO_KEY_LENGTH
+
+
+def test_best_fit_leaves_at_most_one_bin_half_empty():
+    chance = random.Random(0)
+    for _ in range(200):
+        lengths = [chance.randint(1, 100) for _ in range(40)]
+        bins, _ = best_fit(lengths, capacity=100)
+        assert (pd.Series(lengths).groupby(bins).sum() <= 50).sum() <= 1
+
+
 def test_merging_residual_bins_recovers_what_small_groups_waste(spark):
     chance = random.Random(0)
     lengths = [chance.randint(1, 12) for _ in range(600)]
