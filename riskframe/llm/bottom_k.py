@@ -35,6 +35,7 @@ TILE_SHINGLES = 1_000_000
 # What a document counts towards a tile besides its shingles, since it meets every other one there.
 DOCUMENT_LOAD = 2_000
 NO_VALUE = np.iinfo(np.int64).max
+DIGEST_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -71,12 +72,13 @@ def near_duplicates(
     """Rows ``(doc_id, n_shingles, component_id, kept)``, one per document, from whole texts.
 
     ``component_id`` is the smallest id reachable over links, and that document is the one kept.
-    A null or wordless text has no shingles and links with nothing. A repeated row counts once, a
-    row without an id is left out, other columns are ignored, and an empty table gives no rows.
+    A null or wordless text has no shingles and links with nothing. A repeated row counts once, and
+    of different texts under one id, the one with the most shingles stands for it. A row without an
+    id is left out, other columns are ignored, and an empty table gives no rows.
     """
     docs = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     with workspace(docs.sparkSession, "near-duplicates") as store:
-        sketches = store(_sketches(docs, similarity))
+        sketches = _one_text_per_id(store(_sketches(docs, similarity)), store)
         copies = store(_exact_copies(sketches))
         leaders = sketches.join(copies, "doc_id", "left_anti")
         members = store(_neighbourhoods(_inverted_lists(leaders, store), tile_shingles, store))
@@ -97,7 +99,8 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sketch(text: bytes) -> tuple:
         hashes = shingle_hashes(text, similarity.shingle_words)
-        return len(hashes), hashlib.sha256(text).digest()[:16], hashes[: similarity.sketch_size]
+        digest = hashlib.sha256(text).digest()[:DIGEST_BYTES]
+        return len(hashes), digest, hashes[: similarity.sketch_size]
 
     result = text_column(
         docs.sparkSession,
@@ -112,6 +115,18 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
+def _one_text_per_id(sketches: DataFrame, store: Store) -> DataFrame:
+    """Ids with several texts are rare, and are found without shuffling any sketch."""
+    rank = F.struct("n_shingles", "digest")
+    contested = store(
+        sketches.groupBy(F.col("doc_id").alias("owner"))
+        .agg(F.min(rank).alias("least"), F.max(rank).alias("most"))
+        .where("least != most")
+    )
+    gives_way = (F.col("doc_id") == F.col("owner")) & (rank != F.col("most"))
+    return sketches if contested.isEmpty() else sketches.join(contested, gives_way, "left_anti")
+
+
 def _exact_copies(sketches: DataFrame) -> DataFrame:
     """Links ``(doc_id, leader)`` from every later copy of a text to its first."""
     texts = sketches.where("n_shingles > 0").select("doc_id", "digest")
@@ -154,10 +169,12 @@ def _neighbourhoods(postings: DataFrame, tile_shingles: int, store: Store) -> Da
 
 def _contents(members: DataFrame, docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Rows ``(doc_id, text, sketch, slack)`` of just the documents in some neighbourhood."""
-    only_members = key_filter(members, "doc_id")
+    only_members, identity = key_filter(members, "doc_id"), ["doc_id", "digest"]
     texts = only_members(docs).select("doc_id", whole_text("text").cast("binary").alias("text"))
-    wanted = sketches.select("doc_id", "sketch", "slack").join(members, "doc_id", "left_semi")
-    return texts.join(wanted.dropDuplicates(["doc_id"]), "doc_id").dropDuplicates(["doc_id"])
+    texts = texts.withColumn("digest", F.unhex(F.sha2("text", 256)).substr(1, DIGEST_BYTES))
+    wanted = sketches.select(*identity, "sketch", "slack").join(members, "doc_id", "left_semi")
+    matched = texts.join(wanted.dropDuplicates(identity), identity)
+    return matched.dropDuplicates(identity).drop("digest")
 
 
 def _verified_links(

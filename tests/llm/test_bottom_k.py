@@ -64,6 +64,13 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert_rows(near_duplicates(docs, Similarity(85)), brute_force(enumerate(texts), 85))
 
 
+def test_the_longest_text_stands_for_an_id_that_has_several(spark):
+    words = [f"w{number}" for number in range(100)]
+    longest = [(1, " ".join(words)), (2, " ".join(words[:95])), (3, "short one")]
+    docs = table(spark, DOCUMENTS, [(1, None), (2, ""), (2, "short one"), *longest])
+    assert_rows(near_duplicates(docs), brute_force(longest, 80))
+
+
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     rows = [(1, "same"), (1, "same"), (2, "SAME"), (3, None), (4, None)]
     kept = drop_near_duplicates(with_clashes(table(spark, DOCUMENTS, rows), "kept"))
