@@ -11,14 +11,14 @@ import math
 import string
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.sql_text import array_literal
 from riskframe.operators.joins import fits_broadcast, lookup_join
-from riskframe.sources.scratch import materialize, workspace
+from riskframe.sources.scratch import Store, materialize, workspace
 
 ALLOW, BLOCK = "allow", "block"
 URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
@@ -26,18 +26,11 @@ URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 
 @dataclass(frozen=True)
 class Mining:
-    """What a rule needs: a share and a number of the labelled URLs, and a share of being right.
-
-    FP-growth lists every subset of a frequent combination. So a URL with more than
-    ``basket_tokens`` frequent tokens fills several baskets, those that tell most about the verdict
-    side by side. Every token is mined, at a cost linear in their number, but a combination is
-    proposed only from within baskets. Support and confidence are always those of whole URLs.
-    """
+    """What a rule needs: a share and a number of the labelled URLs, and a share of being right."""
 
     min_support: float = 0.005
     min_urls: int = 5
     min_confidence: float = 0.95
-    basket_tokens: int = 10
 
 
 def with_url_parts(pages: DataFrame) -> DataFrame:
@@ -78,6 +71,9 @@ def url_tokens() -> Column:
 def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Rows ``(anchor, tokens, verdict, confidence, support)`` from rows of ``url`` and ``verdict``.
 
+    These are all rules that meet ``mining`` on whole URLs, of any length, except those that are no
+    more confident than a rule with a token less.
+
     ``anchor`` is the rarest of the rule's tokens. A repeated row counts once, rows with any other
     verdict than allow or block are ignored, and too few rows give no rules.
     """
@@ -85,14 +81,19 @@ def mine_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     examples = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", "verdict")
     with workspace(spark, "url-rules") as store:
         examples = store(examples.distinct().withColumn("example", F.monotonically_increasing_id()))
-        n_urls, n_blocked = examples.count(), examples.where(F.col("verdict") == BLOCK).count()
+        n_urls = examples.count()
         needed = max(math.ceil(mining.min_support * n_urls), mining.min_urls)
         used = _token_rows(examples, "example", "verdict")
-        frequent = store(_frequent_tokens(used, needed, n_blocked / max(n_urls, 1)))
-        baskets = store(_baskets(used, frequent, mining.basket_tokens))
-        proposed = _simplest(store(_basket_rules(baskets, needed, mining.min_confidence)))
-        rules = _recounted(store(_with_anchor(proposed, frequent)), used, n_urls)
-        return materialize(rules.where(F.col("confidence") >= mining.min_confidence), "url-rules")
+        frequent = store(_frequent_tokens(used, needed))
+        by_size = _grow_patterns(_whole_paths(used, frequent), needed, store)
+        rules = (
+            reduce(DataFrame.unionByName, by_size)
+            .where(F.col("confidence") >= mining.min_confidence)
+            .where("confidence > reached")
+            .select("items", "verdict", "confidence", (F.col("n_right") / n_urls).alias("support"))
+        )
+        rules = _spelled_out(rules, frequent, len(by_size))
+        return materialize(_with_anchor(rules, frequent), "url-rules")
 
 
 def match_rules(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -160,61 +161,113 @@ def _fitting_rules(used: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def _frequent_tokens(used: DataFrame, needed: int, blocked_share: float) -> DataFrame:
-    """Rows ``(token, n_urls, lean)``; the lean grows with a token's chi-square against verdicts."""
-    surplus = F.sum((F.col("verdict") == BLOCK).cast("int")) - F.count("*") * blocked_share
+def _frequent_tokens(used: DataFrame, needed: int) -> DataFrame:
+    """Rows ``(token, n_urls, item)``. Tokens of exactly the same URLs are mined as one ``item``.
+
+    They are known by a 128-bit digest of their URLs, and the first of them names the item.
+    """
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "example")) for half in range(2)))
+    item = F.min("token").over(Window.partitionBy("n_urls", "digest"))
     return (
         used.groupBy("token")
-        .agg(F.count("*").alias("n_urls"), (surplus * surplus / F.count("*")).alias("lean"))
+        .agg(F.count("*").alias("n_urls"), digest.alias("digest"))
         .where(F.col("n_urls") >= needed)
+        .select("token", "n_urls", item.alias("item"))
     )
 
 
-def _baskets(used: DataFrame, frequent: DataFrame, basket_tokens: int) -> DataFrame:
-    """Each URL's frequent tokens, by falling lean, in arrays ``items`` that end in its verdict."""
+def _whole_paths(used: DataFrame, frequent: DataFrame) -> DataFrame:
+    """Each URL as a path ``(verdict, stem, rest, n_right, n_wrong)`` towards either verdict.
+
+    A path counts URLs that hold the pattern ``stem``, empty at first, and can extend it by the
+    items of ``rest``. Those go from rare to common, so that the paths' ends are often equal.
+    """
     return (
-        lookup_join(used, frequent, "token")
-        .dropna(subset="lean")
-        .groupBy("example", "verdict")
-        .agg(F.expr("sort_array(collect_list(struct(lean, token)), false).token AS ranked"))
-        .selectExpr("*", f"explode(sequence(1, size(ranked), {basket_tokens})) AS start")
-        .selectExpr(f"array_append(slice(ranked, start, {basket_tokens}), verdict) AS items")
+        lookup_join(used, frequent.where("token = item"), "token")
+        .dropna(subset="item")
+        .groupBy("example", F.col("verdict").alias("label"))
+        .agg(F.expr("sort_array(collect_list(struct(n_urls, item))).item AS rest"))
+        .withColumn("verdict", F.explode(F.lit([ALLOW, BLOCK])))
+        .selectExpr(
+            "verdict",
+            "CAST(array() AS array<string>) AS stem",
+            "rest",
+            "int(label = verdict) AS n_right",
+            "int(label != verdict) AS n_wrong",
+        )
     )
 
 
-def _basket_rules(baskets: DataFrame, needed: int, min_confidence: float) -> DataFrame:
-    """FP-growth's rules that end in a verdict and hold in at least ``needed`` baskets."""
-    growth = FPGrowth(
-        # Half a basket less, so that rounding cannot raise the count that is needed.
-        minSupport=min((needed - 0.5) / max(baskets.count(), 1), 1.0),
-        minConfidence=min_confidence,
-        numPartitions=int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+def _grow_patterns(paths: DataFrame, needed: int, store: Store) -> list[DataFrame]:
+    """FP-growth: for each size, rows ``(verdict, items, n_right, n_wrong, confidence, reached)``.
+
+    ``reached`` is the best confidence with an item less. All conditional pattern bases of one size
+    are one table of paths. A pattern stops growing only where nothing that contains it can be a
+    rule: it is too rare, it is never wrong, or one of its items spares it no wrong URL. MLlib's
+    FP-growth knows only the first, and would list every subset of the words of a URL template.
+    """
+    by_size = []
+    while True:
+        paths = _summed(paths, "verdict", "stem", "rest")
+        steps = (
+            store(paths.withColumn("path", F.monotonically_increasing_id()))
+            .selectExpr("* EXCEPT (rest)", "posexplode(rest) AS (place, item)")
+            .withColumn("items", F.expr("array_append(stem, item)"))
+        )
+        grown = _summed(steps, "verdict", "items").where(F.col("n_right") >= needed)
+        grown = grown.withColumn("confidence", F.expr("n_right / (n_right + n_wrong)"))
+        grown = _sharper(grown, by_size[-1]) if by_size else grown.withColumn("reached", F.lit(0.0))
+        by_size.append(store(grown))
+        growing = by_size[-1].where("n_wrong > 0").select("verdict", "items")
+        if growing.isEmpty():
+            return by_size
+        paths = _conditional_paths(steps, growing)
+
+
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(*(F.sum(n).alias(n) for n in ("n_right", "n_wrong")))
+
+
+def _sharper(patterns: DataFrame, shorter: DataFrame) -> DataFrame:
+    """The patterns that would be wrong more often without any one item, with ``reached`` added."""
+    shortened = patterns.selectExpr(
+        "*", "explode(transform(items, _item -> array_remove(items, _item))) AS fewer"
     )
-    rules = growth.fit(baskets).associationRules.selectExpr(
-        "sort_array(antecedent) AS tokens", "consequent[0] AS verdict", "confidence", "support"
+    simpler = shorter.selectExpr(
+        "items AS fewer", "verdict", "n_wrong AS n_wrong_before", "confidence AS reached"
+    )
+    return (
+        shortened.join(simpler, ["fewer", "verdict"])
+        .where("n_wrong < n_wrong_before")
+        .groupBy(*patterns.columns)
+        .agg(F.count("*").alias("n_useful"), F.max("reached").alias("reached"))
+        .where("n_useful = size(items)")
+        .drop("n_useful")
     )
-    return rules.where(F.col("verdict").isin(ALLOW, BLOCK))
 
 
-def _recounted(rules: DataFrame, used: DataFrame, n_urls: int) -> DataFrame:
-    """The rules with their confidence and support among whole URLs, as matching will see them."""
-    n_right = F.count_if(F.col("verdict") == F.col("mined.verdict"))
+def _conditional_paths(steps: DataFrame, growing: DataFrame) -> DataFrame:
+    """The paths of each growing pattern, with just the items by which its siblings grow."""
+    if fits_broadcast(growing):
+        growing = F.broadcast(growing)
     return (
-        _fitting_rules(used, rules)
-        .groupBy("anchor", "mined")
-        .agg((n_right / F.count("*")).alias("confidence"), (n_right / n_urls).alias("support"))
-        .select("anchor", "mined.tokens", "mined.verdict", "confidence", "support")
+        steps.join(growing, ["verdict", "items"], "left_semi")
+        .groupBy("path", "verdict", "stem", "n_right", "n_wrong")
+        .agg(F.expr("sort_array(collect_list(struct(place, item))).item AS rest"))
+        .selectExpr("*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (place, item)")
+        .withColumn("stem", F.expr("array_append(stem, item)"))
+        .withColumn("rest", F.expr("slice(rest, place + 2, size(rest))"))
     )
 
 
-def _simplest(rules: DataFrame) -> DataFrame:
-    """Drop each rule that is no more confident than one with a token less."""
-    shortened = rules.selectExpr(
-        "*", "explode(transform(tokens, _token -> array_remove(tokens, _token))) AS fewer"
-    )
-    simpler = rules.selectExpr("tokens AS fewer", "verdict", "confidence AS reached")
-    needless = shortened.join(simpler, ["fewer", "verdict"]).where("reached >= confidence")
-    return rules.join(needless, ["tokens", "verdict"], "left_anti")
+def _spelled_out(rules: DataFrame, frequent: DataFrame, longest: int) -> DataFrame:
+    """Replace ``items`` by sorted ``tokens``, with a rule for every choice of a token per item."""
+    tokens = [f"token_{place}" for place in range(longest)]
+    for place, token in enumerate(tokens):
+        choices = frequent.select("item", F.col("token").alias(token))
+        rules = rules.withColumn("item", F.get("items", place)).join(choices, "item", "left")
+    spelled = F.sort_array(F.array_compact(F.array(*tokens)))
+    return rules.select(spelled.alias("tokens"), "verdict", "confidence", "support")
 
 
 def _with_anchor(rules: DataFrame, frequent: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from riskframe.llm import queries
 from riskframe.llm.url_filter import Mining, judge_urls, mine_rules, with_listed_verdict
 from tests.llm.support import with_clashes
@@ -62,6 +64,52 @@ def test_mined_rules_are_those_that_counting_all_combinations_gives(spark):
     assert_rows(mine_rules(labelled, Mining(0.08, min_confidence=0.7)).drop("anchor"), expected)
 
 
+@pytest.mark.parametrize("min_confidence", [0.6, 0.95])
+def test_urls_of_many_frequent_tokens_give_all_rules_that_counting_gives(spark, min_confidence):
+    # Made-up paths of 11 to 15 words: some everywhere, some always together, some by chance.
+    chance, rows, counts = random.Random(0), [], Counter()
+    for number in range(120):
+        words = [*"abcdef", *chance.choice(["ghijk", "jklmn"])]
+        words += [word for word in "wxyz" if chance.random() < 0.6]
+        bad = {"g", "w", "x"} <= set(words) or chance.random() < 0.15
+        verdict = "block" if bad else "allow"
+        rows.append((f"http://1/{'/'.join(words)}/{number}", verdict))
+        tokens = [f"path:{word}" for word in words]
+        for size in range(1, len(tokens) + 1):
+            counts.update(itertools.product(itertools.combinations(tokens, size), [verdict, "any"]))
+    sure = {
+        (tokens, verdict): n / counts[tokens, "any"]
+        for (tokens, verdict), n in counts.items()
+        if verdict != "any" and n >= 5 and n / counts[tokens, "any"] >= min_confidence
+    }
+    expected = [
+        (list(tokens), verdict, confidence, counts[tokens, verdict] / len(rows))
+        for (tokens, verdict), confidence in sure.items()
+        if all(
+            sure.get((fewer, verdict), 0) < confidence
+            for fewer in itertools.combinations(tokens, len(tokens) - 1)
+        )
+    ]
+    assert max(len(tokens) for tokens, *_ in expected) > 3
+    rules = mine_rules(table(spark, LABELLED, rows), Mining(min_confidence=min_confidence))
+    assert_rows(rules.drop("anchor"), expected)
+
+
+def test_the_words_of_a_long_template_hide_no_rule(spark):
+    # Made-up URLs. Each template word also has a URL of its own, so no two have the same URLs.
+    template = ["".join(letters) for letters in itertools.product("abcdef", repeat=2)]
+    sources = [
+        (f"blog.x.example.com/en/?{'&'.join(template)}", "block", 20),
+        (f"www.x.example.com/en/?{'&'.join(template)}", "allow", 5),
+        ("blog.x.example.com/de/?", "allow", 100),
+        *((f"www.x.example.com/de/?{word}", "allow", 1) for word in template),
+    ]
+    rows = [(f"http://{url}={n}", verdict) for url, verdict, size in sources for n in range(size)]
+    rules = mine_rules(table(spark, LABELLED, rows))
+    judged = judge_urls(table(spark, PAGES, [(1, "http://blog.y.example.org/en/1")]), {}, rules)
+    assert_rows(judged.select("verdict", "mined_rule"), [("block", "host:blog path:en")])
+
+
 def test_mined_rules_judge_unseen_urls_unless_the_list_does(spark):
     rules = mine_rules(table(spark, LABELLED, labelled_urls(0, 400)))
     urls, verdicts = zip(*labelled_urls(1, 200))
@@ -81,8 +129,8 @@ def test_a_frequent_url_of_very_many_tokens_does_not_blow_up(spark):
     assert_rows(judge_urls(pages, {}, rules).select("verdict"), [("block",)])
 
 
-def test_confidence_counts_urls_whose_tokens_lie_in_different_baskets(spark):
-    # Made-up paths: "a" and "b" share a basket in blocked URLs, but "z" parts them in allowed ones.
+def test_confidence_counts_every_url_that_holds_the_tokens(spark):
+    # Made-up paths: "a" and "b" stand alone in blocked URLs, but beside "z" in allowed ones.
     sizes = {"block": {"a/b": 10, "y": 30}, "allow": {"a/b/z": 6, "a": 8, "b": 8, "z": 30}}
     rows = [
         (f"http://1/{path}/{number}", verdict)
@@ -92,7 +140,7 @@ def test_confidence_counts_urls_whose_tokens_lie_in_different_baskets(spark):
     ]
 
     def pair_rules(min_confidence):
-        mining = Mining(min_confidence=min_confidence, basket_tokens=2)
+        mining = Mining(min_confidence=min_confidence)
         rules = mine_rules(table(spark, LABELLED, rows), mining)
         return rules.where("size(tokens) = 2").drop("anchor")
 
