@@ -99,7 +99,7 @@ def candidates(text: str) -> str:
     described = f"""transform(concat({", ".join(proposals)}), _span -> named_struct(
         'kind', _span.kind, 'start', _span.start, 'end', _span.end,
         'features', {let("_before", before, let("_after", after, features))}))"""
-    worth_a_look = rf"{text} RLIKE r'[0-9@(\[]' OR contains({text}, ' dot ')"
+    worth_a_look = rf"{text} RLIKE r'[0-9@(\[]' OR contains(lower({text}), ' dot ')"
     return f"IF({worth_a_look}, {let('_wide', widened(text), described)}, array())"
 
 

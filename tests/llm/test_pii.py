@@ -71,6 +71,12 @@ def test_the_trees_add_what_strict_rules_miss_and_spare_look_alikes(spark, detec
     assert_rows(detector.redact(documents(spark, [*redactions, *harmless])), expected)
 
 
+def test_a_spelled_address_is_redacted_in_any_case_without_digits_or_brackets(spark, detector):
+    addresses = ["JOHN AT EXAMPLE DOT COM", "john AT example DOT com", "John At Example Dot Com"]
+    docs = documents(spark, [f"write to {address} today" for address in addresses])
+    assert_rows(detector.redact(docs), enumerate(["write to [EMAIL] today"] * len(addresses)))
+
+
 def test_accuracy_on_sentences_that_were_not_trained_on(spark, detector):
     unseen = composed_examples(spark, 14_000).subtract(composed_examples(spark, 12_000))
     rows = rows_of(detector.find(unseen.toDF("text", "truth")).drop("text"))
