@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from riskframe.llm.word_tokenizer import ID_BYTES, id_bytes, text_encoder
-from riskframe.llm.workers import ship_library, text_column, unused_name
+from riskframe.llm.workers import text_column, unused_name
 from riskframe.sources.scratch import materialize
+from riskframe.sources.shipping import ship_library
 
 
 @dataclass(frozen=True)

@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegralType
 
 from riskframe.llm.groups import dealt
 from riskframe.llm.vectors import FINITE_EMBEDDING, as_matrix
-from riskframe.llm.workers import ship_library
+from riskframe.sources.shipping import ship_library
 
 TILE_VALUES = 2**21
 SCORES_AT_ONCE = 2**21

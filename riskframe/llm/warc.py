@@ -27,10 +27,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from riskframe.llm.warc_records import BLANK_LINE, Archive, Record, compress_record, parse_fields
-from riskframe.llm.workers import BATCH_BYTES, ship_library
+from riskframe.llm.workers import BATCH_BYTES
 from riskframe.operators.joins import lookup_join
 from riskframe.sources import files
 from riskframe.sources.scratch import workspace
+from riskframe.sources.shipping import ship_library
 
 BUFFER_BYTES = 1024 * 1024
 NO_URL = "about:blank"

@@ -1,6 +1,7 @@
 """Building small tables, and comparing results with plain Python or DuckDB."""
 
 import math
+import uuid
 from collections.abc import Iterable
 from contextlib import contextmanager
 from numbers import Number
@@ -102,3 +103,14 @@ def _same(found, wanted) -> bool:
     if isinstance(found, float) and isinstance(wanted, Number):
         return math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return False
+
+
+def jobs_of(spark, action, *arguments) -> list[int]:
+    """The Spark jobs that a call runs."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action(*arguments)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return context.statusTracker().getJobIdsForGroup(group)
