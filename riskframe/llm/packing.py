@@ -58,7 +58,7 @@ def cut_into_pieces(
 
     def pieces_of(texts: pa.StringArray) -> list[list[bytes]]:
         encode, end = text_encoder(description.value), id_bytes([end_id])
-        documents = (encode(text) + end for text in texts.cast(pa.binary()).tolist())
+        documents = (ids + end for ids in encode(texts).tolist())
         return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
 
     return (

@@ -6,13 +6,16 @@ import json
 import re
 import struct
 from collections.abc import Callable, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from riskframe.llm.vocabulary import Memo, byte_alphabet
 
+Encoder = Callable[[pa.StringArray], pa.BinaryArray]
+
 ID_BYTES = 4
 
 # The settings of word-end BPE: lower case, words without their white space, spelled in bytes.
@@ -34,10 +37,11 @@ def id_bytes(ids: Sequence[int]) -> bytes:
 
 
 @lru_cache(maxsize=1)
-def text_encoder(description: str) -> Callable[[bytes], bytes]:
-    """From UTF-8 text to its :func:`id_bytes`, without special tokens, truncation or padding.
+def text_encoder(description: str) -> Encoder:
+    """From texts to the :func:`id_bytes` of each, without special tokens, truncation or padding.
 
-    Word-end BPE never looks across white space, so there each word is encoded once and memorized.
+    Word-end BPE never looks across white space. So there Arrow cuts a batch's distinct words into
+    the parts within which tokens merge, and each distinct part is encoded once and memorized.
     """
     tokenizer, settings = Tokenizer.from_str(description), json.loads(description)
     tokenizer.no_truncation()
@@ -52,22 +56,40 @@ def text_encoder(description: str) -> Callable[[bytes], bytes]:
         or (settings["pre_tokenizer"] or {}).get("pretokenizers") != PRETOKENIZERS
         or any(token["normalized"] or re.search(r"\s", token["content"]) for token in added)
     ):
-        return encode_whole
+        return partial(_each, encode_whole)
 
-    unusual = re.compile("|".join([r"[^\x00-\xff]", *(re.escape(t["content"]) for t in added)]))
+    # Latin-1 is already composed, and its classes are the same in every Unicode version. Only its
+    # two spaces beyond ASCII are none to Arrow's patterns.
+    beyond_latin = r"[^\x00-\x84\x86-\x9f\xa1-\xff]"
+    unusual = "|".join([beyond_latin, *(re.escape(token["content"]) for token in added)])
     spelling = {byte: character for character, byte in byte_alphabet().items()}
-    model, split = tokenizer.model, regex.compile(WORD_PATTERN).findall
+    tokenize = tokenizer.model.tokenize
 
-    def encode_part(part: str) -> bytes:
-        tokens = model.tokenize(part.encode().decode("latin-1").translate(spelling))
+    def encode_part(part: bytes) -> bytes:
+        tokens = tokenize(part.decode("latin-1").translate(spelling))
         return id_bytes([token.id for token in tokens])
 
-    def encode_word(word: bytes) -> bytes:
-        """Latin-1 is already composed, and its classes are the same in every Unicode version."""
-        text = word.decode()
-        if unusual.search(text):
-            return encode_whole(word)
-        return b"".join(map(parts.__getitem__, split(text.lower())))
+    known_parts, known_words = Memo(encode_part), Memo(encode_whole)
+
+    def encode_words(words: pa.StringArray) -> pa.BinaryArray:
+        is_unusual = pc.match_substring_regex(words, unusual)
+        usual = pc.utf8_lower(pc.if_else(is_unusual, "", words))
+        parts = pc.replace_substring_regex(usual, WORD_PATTERN, r" \0")
+        ids = _by_word(partial(_each, known_parts.__getitem__), parts)
+        others = _each(known_words.__getitem__, words.filter(is_unusual))
+        return pc.replace_with_mask(ids, is_unusual, others)
+
+    return partial(_by_word, encode_words)
+
+
+def _each(encode: Callable[[bytes], bytes], texts: pa.StringArray) -> pa.BinaryArray:
+    as_bytes = texts.cast(pa.binary()).to_numpy(zero_copy_only=False)
+    return pa.array(list(map(encode, as_bytes)), pa.binary())
+
 
-    parts, words = Memo(encode_part), Memo(encode_word)
-    return lambda text: b"".join(map(words.__getitem__, text.split()))
+def _by_word(encode: Encoder, texts: pa.StringArray) -> pa.BinaryArray:
+    """The joined ids of each text's words. ``encode`` is given every distinct word once."""
+    words = pc.ascii_split_whitespace(texts)
+    distinct = words.values.dictionary_encode()
+    ids = encode(distinct.dictionary).take(distinct.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"")

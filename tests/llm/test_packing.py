@@ -4,11 +4,13 @@ import struct
 import zlib
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from riskframe.llm import queries
 from riskframe.llm.packing import Packing, assemble_sequences, best_fit, cut_into_pieces, pack
 from riskframe.llm.vocabulary import MEMO_KEY_LENGTH, Memo
+from riskframe.llm.word_tokenizer import id_bytes, text_encoder
 from tests.llm.support import documents, with_clashes
 from tests.llm.test_bpe import ids_of
 from tests.support import assert_rows, rows_of, table
@@ -43,6 +45,21 @@ def test_pieces_hold_the_tokens_that_the_library_gives(spark, request, tricky_te
     assert_rows(cut_into_pieces(docs, tokenizer, end_id=0, capacity=8), expected)
 
 
+def test_batches_treat_every_latin_character_as_the_library_does(word_tokenizer):
+    texts = [f"{c} A{c}b{c}{c}'S '{c}1{c}!'ll" for c in map(chr, range(0x180))]
+    encode = text_encoder(word_tokenizer.to_str())
+    for batch in (texts, [""], ["\u0100"], []):
+        expected = [id_bytes(ids_of(word_tokenizer, text)) for text in batch]
+        assert encode(pa.array(["skipped", *batch])[1:]).tolist() == expected
+
+
+def test_python_sees_each_distinct_part_of_a_batch_once(word_tokenizer, monkeypatch):
+    asked = []
+    monkeypatch.setattr(Memo, "__missing__", lambda _, part: asked.append(part) or b"")
+    text_encoder.__wrapped__(word_tokenizer.to_str())(pa.array(["Word word, WORD."] * 100))
+    assert sorted(filter(None, asked)) == [b",", b".", b"word"]
+
+
 def test_very_long_words_cannot_fill_a_workers_memory():
     memo, length = Memo(len), MEMO_KEY_LENGTH // 10
     for byte in range(50):
