@@ -114,3 +114,13 @@ def test_assembled_rows_keep_nulls_and_declare_categoricals(spark):
     df = table(spark, "id int, y int, x double, code int", [(1, 1, None, 2), (2, 0, 0.5, 0)])
     expected = [(1, 1, [0, 1], 2, [None, 2], [1]), (2, 0, [1, 0], 1, [0.5, 0], [1])]
     assert_rows(assemble(df, "id", "y", ["code"]), expected)
+
+
+@pytest.mark.parametrize("left_out", [[], ["income", "rare"], ["kind", "same", "remark"]])
+def test_compact_and_packed_rows_expand_to_exactly_the_transformed_ones(spark, left_out):
+    preparation = Preparation.fit(table(spark, SCHEMA, ROWS), exclude=["id", *left_out])
+    odd = [(10, -1e300, None, "unseen", "", None), (11, *[None] * 5)]
+    rows = table(spark, SCHEMA, ROWS + odd)
+    expected = sorted(preparation.transform(rows, ["id"]).collect())
+    for form in (preparation.compact, preparation.packed):
+        assert sorted(preparation.expand(form(rows, ["id"]), ["id"]).collect()) == expected
